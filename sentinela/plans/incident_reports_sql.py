@@ -208,3 +208,39 @@ SEARCH_MUNICIPALITY_SQL = _over_cleaned(
     "CANTIDAD, FECHA, ANIO, MES, DIA_SEMANA, HORA_INT, FRANJA_HORARIA FROM cleaned "
     "WHERE contains(upper(MUNICIPIO), 'BOGOTÁ')"
 )
+
+
+def _profile_row(column: str) -> str:
+    text = column != "CANTIDAD"
+    filled = f"{column} IS NOT NULL" + (f" AND regexp_replace({column}, '\\s', '', 'g') <> ''" if text else "")
+    if column == "FECHA_HECHO":
+        invalid = (
+            f"{filled} AND (NOT regexp_full_match(FECHA_HECHO, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') "
+            "OR TRY_CAST(FECHA_HECHO AS DATE) IS NULL)"
+        )
+    elif column == "HORA_HECHO":
+        hour = "substr(trim(HORA_HECHO), 1, 2)"
+        invalid = (
+            f"{filled} AND (NOT regexp_full_match({hour}, ' *[+-]?[0-9]+ *') "
+            f"OR coalesce(TRY_CAST(trim({hour}) AS INTEGER) NOT BETWEEN 0 AND 23, TRUE))"
+        )
+    elif column == "CANTIDAD":
+        invalid = "CANTIDAD IS NOT NULL AND CANTIDAD < 1"
+    else:
+        invalid = "FALSE"
+    blank = f"{column} IS NOT NULL AND regexp_replace({column}, '\\s', '', 'g') = ''" if text else "FALSE"
+    return (
+        f"SELECT '{column}' AS COLUMNA, CAST(count(*) AS BIGINT) AS TOTAL, "
+        f"CAST(count(*) FILTER (WHERE {column} IS NULL) AS BIGINT) AS NULOS, "
+        f"CAST(count(*) FILTER (WHERE {blank}) AS BIGINT) AS VACIOS, "
+        f"CAST(count(*) FILTER (WHERE {invalid}) AS BIGINT) AS INVALIDOS FROM incident_reports"
+    )
+
+
+INCIDENT_QUALITY_PROFILE_SQL = "\nUNION ALL\n".join(
+    _profile_row(c)
+    for c in [
+        "DEPARTAMENTO", "MUNICIPIO", "FECHA_HECHO", "HORA_HECHO", "GENERO",
+        "GRUPO_ETARIO", "ARMA_MEDIO", "ZONA", "CANTIDAD",
+    ]
+)

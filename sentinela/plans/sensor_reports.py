@@ -266,3 +266,23 @@ def publish_readings(spark: SparkSession, folder: str) -> DataFrame:
     target = new_folder(spark, "publish_readings")
     publish_message_files(encode_events(read_table(spark, folder, READINGS_TABLE), fields=EVENT_FIELDS), target)
     return spark.read.parquet(target)
+
+
+# --- the streaming job ---------------------------------------------------------
+
+
+def stream_monitor(spark: SparkSession, folder: str) -> DataFrame:
+    """Run the monitor's three queries over the landed topic; report rows per output.
+
+    The same ``start_monitor`` runs in production on a Kafka stream with
+    processing-time triggers until any query stops.
+    """
+    from sentinela.streaming.jobs import monitor_summary, start_monitor
+
+    root = new_folder(spark, "stream_monitor")
+    queries = start_monitor(
+        message_stream(spark, folder), root, aggregate_trigger=AVAILABLE_NOW, alert_trigger=AVAILABLE_NOW,
+        suffix="_" + uuid.uuid4().hex[:8],
+    )
+    run_to_end(*queries)
+    return monitor_summary(spark, root, message_stream(spark, folder))
