@@ -28,8 +28,12 @@ def _any_null(columns: list[str]) -> Column:
 
 
 def drop_incomplete(df: DataFrame, required: list[str] = REQUIRED_COLUMNS) -> DataFrame:
-    """Drop rows where any required column is null; empty strings stay."""
-    return df.dropna(how="any", subset=required)
+    """Drop rows where any required column is null; empty strings stay.
+
+    Written as ``IS NOT NULL`` conjuncts rather than ``dropna`` so that the
+    predicates reach the Parquet reader as pushed filters.
+    """
+    return df.where(reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in required]))
 
 
 def fill_missing_labels(

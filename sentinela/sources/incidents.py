@@ -63,6 +63,8 @@ def read_incident_csv(
             .option("multiLine", multiline)
             .option("quote", '"')
             .option("escape", '"')
+            .option("ignoreLeadingWhiteSpace", False)
+            .option("ignoreTrailingWhiteSpace", False)
             .option("mode", "PERMISSIVE")
             .csv(path)
         )
