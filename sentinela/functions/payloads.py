@@ -8,20 +8,40 @@ from pyspark.sql import types as T
 
 from sentinela.schemas import EVENT_SCHEMA
 
-# Text that ends with the closing brace of an object, blanks allowed after it.
-_ENDS_WITH_OBJECT = r"\}\s*$"
+# Column that receives the raw text of a record Jackson could not fully parse.
+CORRUPT_RECORD = "_corrupt_record"
+# Blanks JSON allows after the closing brace of an object.
+JSON_BLANKS = " \t\r\n"
 
 
-def well_formed_object(text: Column) -> Column:
+def _closes_object(text: Column) -> Column:
+    return F.rtrim(text, F.lit(JSON_BLANKS)).endswith("}")
+
+
+def well_formed_object(text: Column, parse_flagged: Column | None = None) -> Column:
     """True when ``text`` is valid UTF-8 holding exactly one JSON object.
 
     Null, empty, truncated and non-object payloads (arrays, numbers, ``null``)
-    and text with bytes after the object give false.
+    and text with bytes after the object give false. ``parse_flagged`` may
+    carry the parser's corrupt-record flag; rows it clears skip the second
+    syntax check, which then runs only on the few flagged rows.
     """
-    return F.coalesce(
-        F.is_valid_utf8(text) & F.json_object_keys(text).isNotNull() & text.rlike(_ENDS_WITH_OBJECT),
-        F.lit(False),
-    )
+    syntax = F.json_object_keys(text).isNotNull()
+    if parse_flagged is not None:
+        syntax = ~parse_flagged | syntax
+    return F.coalesce(F.is_valid_utf8(text) & _closes_object(text) & syntax, F.lit(False))
+
+
+def parse_flagged(text: Column, schema: T.StructType = EVENT_SCHEMA) -> Column:
+    """``from_json`` of ``text`` with an extra corrupt-record field set on parse failures."""
+    flagged_schema = T.StructType(list(schema.fields) + [T.StructField(CORRUPT_RECORD, T.StringType())])
+    return F.from_json(text, flagged_schema, {"columnNameOfCorruptRecord": CORRUPT_RECORD})
+
+
+def payload_fields(text: Column, parsed: Column, schema: T.StructType = EVENT_SCHEMA) -> list[Column]:
+    """The payload fields of a ``parse_flagged`` result, all null unless the text is well formed."""
+    ok = well_formed_object(text, parsed[CORRUPT_RECORD].isNotNull())
+    return [F.when(ok, parsed[f.name]).alias(f.name) for f in schema.fields]
 
 
 def decode_payload(value: Column, schema: T.StructType = EVENT_SCHEMA) -> Column:
@@ -29,12 +49,11 @@ def decode_payload(value: Column, schema: T.StructType = EVENT_SCHEMA) -> Column
 
     A field takes the member of exactly its name; a missing member, JSON
     null or a value of the wrong type gives null for that field only. When
-    the value is not one well-formed object every field is null.
+    the value is not one well-formed object every field is null. The JSON
+    is parsed once; Jackson's corrupt-record column tells clean rows apart.
     """
     text = value.cast("string")
-    parsed = F.from_json(text, schema)
-    nulls = F.struct(*[F.lit(None).cast(f.dataType).alias(f.name) for f in schema.fields])
-    return F.when(well_formed_object(text), parsed).otherwise(nulls)
+    return F.struct(*payload_fields(text, parse_flagged(text, schema), schema))
 
 
 def encode_payload(fields: list[str]) -> Column:

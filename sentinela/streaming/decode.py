@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sentinela.functions.payloads import decode_payload, encode_key, encode_payload, well_formed_object
+from sentinela.functions.payloads import encode_key, encode_payload, parse_flagged, payload_fields, well_formed_object
 from sentinela.schemas import ALERT_LEVELS, EVENT_FIELDS, EVENT_KEY, RECORD_TIME
 
 
@@ -16,13 +16,16 @@ def decode_messages(messages: DataFrame, keep: list[str] | tuple[str, ...] = ())
     ``keep`` carries envelope columns such as ``partition`` and ``offset``
     after the record time.
     """
-    payload = decode_payload(F.col("value"))
-    return messages.select(
+    # Parse once into a column, then pick the fields: the JSON is read a single time per record.
+    text = F.col("value").cast("string")
+    parsed = messages.select(
         F.col("key").cast("string").alias(EVENT_KEY),
         F.col("timestamp").alias(RECORD_TIME),
         *[F.col(c) for c in keep],
-        payload.alias("_payload"),
-    ).select(EVENT_KEY, RECORD_TIME, *keep, *[F.col(f"_payload.{f}").alias(f) for f in EVENT_FIELDS])
+        text.alias("_text"),
+        parse_flagged(text).alias("_parsed"),
+    )
+    return parsed.select(EVENT_KEY, RECORD_TIME, *keep, *payload_fields(F.col("_text"), F.col("_parsed")))
 
 
 def encode_events(events: DataFrame, key: str = "tipo_evento", fields: list[str] = EVENT_FIELDS) -> DataFrame:
