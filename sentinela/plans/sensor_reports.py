@@ -22,6 +22,7 @@ from sentinela.sources.tables import read_table
 from sentinela.streaming import windows as W
 from sentinela.streaming.decode import (
     decode_messages,
+    drop_redeliveries,
     encode_events,
     key_payload_mismatch,
     malformed_messages,
@@ -194,7 +195,7 @@ def stream_type_window_update(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_dedup_type_window(spark: SparkSession, folder: str) -> DataFrame:
     """Per-minute event-type statistics counting each redelivered record once."""
-    unique = message_stream(spark, folder).dropDuplicates(["key", "value", "timestamp"])
+    unique = drop_redeliveries(message_stream(spark, folder))
     agg = W.type_window(decode_messages(unique), watermark=WATERMARK_DELAY)
     return replay_complete(spark, "stream_dedup_type_window", agg)
 

@@ -55,3 +55,24 @@ def risk_alerts(events: DataFrame, levels: list[str] = ALERT_LEVELS) -> DataFram
 def is_alert(levels: list[str] = ALERT_LEVELS):
     """Column: true when the event's risk level is exactly one of ``levels``."""
     return F.coalesce(F.col("nivel_riesgo").isin(levels), F.lit(False))
+
+
+def drop_redeliveries(
+    messages: DataFrame,
+    keys: tuple[str, ...] = ("key", "value", "timestamp"),
+    *,
+    salt_buckets: int = 16,
+    record_id: tuple[str, ...] = ("partition", "offset"),
+) -> DataFrame:
+    """Keep one record per (key, value, record time) over the whole stream.
+
+    Copies of one record all hash to the same task, so a record redelivered
+    very many times would load a single task. The first pass deduplicates
+    within ``salt_buckets`` buckets drawn from the record id, spreading the
+    copies over that many tasks; the second pass sees at most one copy per
+    bucket. Both passes keep state for every distinct record (two nulls
+    compare equal), as exact deduplication over an unbounded stream must.
+    """
+    salt = F.pmod(F.xxhash64(*[F.col(c) for c in record_id]), F.lit(salt_buckets))
+    first = messages.withColumn("_salt", salt).dropDuplicates([*keys, "_salt"]).drop("_salt")
+    return first.dropDuplicates(list(keys))

@@ -108,3 +108,13 @@ def test_encode_key_null_when_empty(spark):
     assert got == [bytearray(b"HURTO_PERSONA"), None, None]
     payload = json.loads(encode_events(df).first()["value"])
     assert set(payload) == set(EVENT_FIELDS) and payload["sensor_id"] is None
+
+
+def test_drop_redeliveries_with_a_hot_group_of_copies(spark):
+    from sentinela.streaming.decode import drop_redeliveries
+
+    hot = json.dumps(GOOD)
+    values = [hot] * 500 + [json.dumps({**GOOD, "sensor_id": i}) for i in range(20)] + [None, None, ""]
+    messages = _messages(spark, values)
+    got = drop_redeliveries(messages).select("key", "value", "timestamp")
+    assert got.count() == messages.select("key", "value", "timestamp").distinct().count() == 23
