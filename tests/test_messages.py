@@ -114,7 +114,7 @@ def test_drop_redeliveries_with_a_hot_group_of_copies(spark):
     from sentinela.streaming.decode import drop_redeliveries
 
     hot = json.dumps(GOOD)
-    values = [hot] * 500 + [json.dumps({**GOOD, "sensor_id": i}) for i in range(20)] + [None, None, ""]
+    values = [hot] * 500 + [json.dumps({**GOOD, "sensor_id": i}) for i in range(100, 120)] + [None, None, ""]
     messages = _messages(spark, values)
     got = drop_redeliveries(messages).select("key", "value", "timestamp")
     assert got.count() == messages.select("key", "value", "timestamp").distinct().count() == 23
