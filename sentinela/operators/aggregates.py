@@ -171,3 +171,18 @@ def approx_distinct_by(
     """
     keys = [keys] if isinstance(keys, str) else list(keys)
     return df.groupBy(*keys).agg(F.approx_count_distinct(value, rsd).alias(name))
+
+
+def spelling_variants(df: DataFrame, columns: list[str], key, *, name: str = "TOTAL") -> DataFrame:
+    """Each distinct spelling of ``columns`` with its count, grouped under a matching key.
+
+    ``key`` maps a text column to the key that groups spellings read as the
+    same value. The columns are stacked (one row per column and value), so
+    the table scan happens once; the variant count per key is a window over
+    the aggregated spellings only.
+    """
+    pairs = F.explode(F.array(*[F.struct(F.lit(c).alias("COLUMNA"), F.col(c).alias("VARIANTE")) for c in columns]))
+    stacked = df.select(pairs.alias("_v")).select("_v.COLUMNA", "_v.VARIANTE").where(F.col("VARIANTE").isNotNull())
+    counts = stacked.groupBy("COLUMNA", "VARIANTE").agg(_rows().alias(name)).withColumn("CLAVE", key(F.col("VARIANTE")))
+    variants = F.count(F.lit(1)).over(Window.partitionBy("COLUMNA", "CLAVE"))
+    return counts.withColumn("VARIANTES", variants).select("COLUMNA", "CLAVE", "VARIANTE", name, "VARIANTES")

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sentinela.functions.labels import plain_upper
 from sentinela.operators import aggregates as agg
 from sentinela.operators.cleaning import (
     clean_incidents,
@@ -88,6 +89,16 @@ def sample_incidents(spark: SparkSession, folder: str, fraction: float = 0.01, s
     return cleaned_incidents(spark, folder).sample(withReplacement=False, fraction=fraction, seed=seed)
 
 
+def place_name_variants(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw department and municipality spellings grouped by a case-, blank- and accent-free key.
+
+    One row per spelling with its count and the number of spellings sharing
+    its key: the raw material for a cleaning dictionary.
+    """
+    raw = read_incidents(spark, folder)
+    return agg.spelling_variants(raw, ["DEPARTAMENTO", "MUNICIPIO"], plain_upper)
+
+
 # --- shares and counts ---------------------------------------------------------
 
 

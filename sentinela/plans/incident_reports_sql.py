@@ -244,3 +244,17 @@ INCIDENT_QUALITY_PROFILE_SQL = "\nUNION ALL\n".join(
         "GRUPO_ETARIO", "ARMA_MEDIO", "ZONA", "CANTIDAD",
     ]
 )
+
+PLACE_NAME_VARIANTS_SQL = """
+SELECT COLUMNA, CLAVE, VARIANTE, CAST(TOTAL AS BIGINT) AS TOTAL,
+       CAST(count(*) OVER (PARTITION BY COLUMNA, CLAVE) AS BIGINT) AS VARIANTES
+FROM (
+  SELECT COLUMNA, VARIANTE, regexp_replace(upper(strip_accents(trim(VARIANTE))), '\\s+', ' ', 'g') AS CLAVE,
+         count(*) AS TOTAL
+  FROM (SELECT 'DEPARTAMENTO' AS COLUMNA, DEPARTAMENTO AS VARIANTE FROM incident_reports
+        UNION ALL
+        SELECT 'MUNICIPIO' AS COLUMNA, MUNICIPIO AS VARIANTE FROM incident_reports)
+  WHERE VARIANTE IS NOT NULL
+  GROUP BY COLUMNA, VARIANTE
+)
+"""

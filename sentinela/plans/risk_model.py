@@ -15,7 +15,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sentinela.schemas import RISK_LEVELS
+from sentinela.functions.labels import canonical_risk
 from sentinela.sources.messages import read_messages
 from sentinela.sources.tables import read_table
 from sentinela.streaming.decode import decode_messages
@@ -32,8 +32,7 @@ FAULT_TEMPERATURE = -999.0
 
 def normalized_risk(column: str = "nivel_riesgo") -> Column:
     """Risk label in canonical spelling (trimmed, upper case, no accent), else null."""
-    text = F.translate(F.upper(F.trim(F.col(column))), "ÁÉÍÓÚ", "AEIOU")
-    return F.when(text.isin(RISK_LEVELS), text)
+    return canonical_risk(F.col(column))
 
 
 def risk_features(events: DataFrame) -> DataFrame:

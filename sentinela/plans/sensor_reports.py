@@ -230,6 +230,16 @@ def approx_temperature_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     return replay_complete(spark, "approx_temperature_quantiles", agg)
 
 
+def sensor_fault_readings(spark: SparkSession, folder: str) -> DataFrame:
+    """Per sensor: faulty (-999.0) and missing temperatures, missing humidity and the fault share."""
+    return replay_complete(spark, "sensor_fault_readings", W.sensor_faults(decoded_stream(spark, folder)))
+
+
+def risk_level_spelling_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Per risk-level spelling sent by producers: events and the canonical level it stands for."""
+    return replay_complete(spark, "risk_level_spelling_audit", W.risk_spellings(decoded_stream(spark, folder)))
+
+
 def sensor_daily_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Per UTC day and sensor: events, alerts and temperature range and mean."""
     agg = W.daily_sensor_summary(decoded_stream(spark, folder))

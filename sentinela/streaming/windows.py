@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sentinela.functions.calendar import epoch_day
+from sentinela.functions.labels import canonical_risk
 from sentinela.functions.numeric import percent_half_up
 from sentinela.schemas import ALERT_LEVELS, RECORD_TIME, WINDOW_SIZE
 from sentinela.streaming.decode import is_alert
@@ -156,3 +157,40 @@ def latest_by_key(
     return events.where(F.col(key).isNotNull()).groupBy(key).agg(latest).select(
         key, *[F.col(f"_latest.{c}").alias(c) for c in order + values]
     )
+
+
+def sensor_faults(events: DataFrame, fault_value: float = -999.0) -> DataFrame:
+    """Per sensor: events, fault-value and missing temperatures, missing humidity, fault share.
+
+    A temperature is missing when the payload lacks it, sends null or sends
+    text; ``PORCENTAJE_FALLA`` is the share of events with a faulty or
+    missing temperature, rounded half up.
+    """
+    temp = F.col("temperatura")
+    return (
+        events.groupBy("sensor_id")
+        .agg(
+            F.count(F.lit(1)).alias(COUNT),
+            F.count_if(temp == F.lit(fault_value)).alias("temp_falla"),
+            F.count_if(temp.isNull()).alias("temp_ausente"),
+            F.count_if(F.col("humedad").isNull()).alias("humedad_ausente"),
+        )
+        .withColumn(
+            "PORCENTAJE_FALLA", percent_half_up(F.col("temp_falla") + F.col("temp_ausente"), F.col(COUNT))
+        )
+    )
+
+
+def risk_spellings(events: DataFrame) -> DataFrame:
+    """Per risk-level spelling as sent: events, the level it stands for, and whether it is canonical."""
+    canonical = canonical_risk(F.col("nivel_riesgo"))
+    return (
+        events.groupBy("nivel_riesgo")
+        .agg(F.count(F.lit(1)).alias(COUNT))
+        .select(
+            "nivel_riesgo",
+            canonical.alias("nivel_canonico"),
+            F.coalesce(F.col("nivel_riesgo") == canonical, F.lit(False)).alias("es_canonico"),
+            COUNT,
+        )
+    )

@@ -118,3 +118,26 @@ def test_drop_redeliveries_with_a_hot_group_of_copies(spark):
     messages = _messages(spark, values)
     got = drop_redeliveries(messages).select("key", "value", "timestamp")
     assert got.count() == messages.select("key", "value", "timestamp").distinct().count() == 23
+
+
+def test_sensor_faults_and_risk_spellings(spark):
+    from sentinela.streaming.windows import risk_spellings, sensor_faults
+
+    payloads = [
+        {**GOOD, "temperatura": -999.0},
+        {**GOOD, "temperatura": None},
+        {**GOOD, "temperatura": "N/A", "humedad": None},
+        {k: v for k, v in GOOD.items() if k != "temperatura"},
+        {**GOOD, "nivel_riesgo": "alto"},
+        {**GOOD, "nivel_riesgo": "CRÍTICO"},
+        {**GOOD, "nivel_riesgo": " ALTO"},
+        {**GOOD, "nivel_riesgo": "Critico"},
+    ]
+    events = decode_messages(_messages(spark, [json.dumps(p) for p in payloads]))
+    faults = sensor_faults(events).first().asDict()
+    assert faults == {"sensor_id": 17, "total_eventos": 8, "temp_falla": 1, "temp_ausente": 3,
+                      "humedad_ausente": 1, "PORCENTAJE_FALLA": 50.0}
+    spellings = {r["nivel_riesgo"]: (r["nivel_canonico"], r["es_canonico"], r["total_eventos"])
+                 for r in risk_spellings(events).collect()}
+    assert spellings == {"ALTO": ("ALTO", True, 4), "alto": ("ALTO", False, 1), "CRÍTICO": ("CRITICO", False, 1),
+                         " ALTO": ("ALTO", False, 1), "Critico": ("CRITICO", False, 1)}

@@ -176,6 +176,8 @@ def test_sensor_latest_ignores_late_records(spark, scratch):
         (S.stream_alert_sink, lambda e: risk_alerts(e)),
         (S.stream_decode_messages, lambda e: e),
         (S.stream_type_window_update, lambda e: W.type_window(e)),
+        (S.sensor_fault_readings, lambda e: W.sensor_faults(e)),
+        (S.risk_level_spelling_audit, lambda e: W.risk_spellings(e)),
     ],
     ids=lambda x: getattr(x, "__name__", ""),
 )
