@@ -141,3 +141,54 @@ def test_sensor_faults_and_risk_spellings(spark):
                  for r in risk_spellings(events).collect()}
     assert spellings == {"ALTO": ("ALTO", True, 4), "alto": ("ALTO", False, 1), "CRÍTICO": ("CRITICO", False, 1),
                          " ALTO": ("ALTO", False, 1), "Critico": ("CRITICO", False, 1)}
+
+
+def _python_malformed(value) -> bool:
+    if value is None or len(value) == 0:
+        return True
+    try:
+        return not isinstance(json.loads(bytes(value).decode("utf-8")), dict)
+    except (UnicodeDecodeError, ValueError):
+        return True
+
+
+def test_malformed_messages_match_python_parser(spark, sf001):
+    from sentinela.sources.messages import read_messages
+
+    messages = read_messages(spark, sf001)
+    expected = {(r["partition"], r["offset"]) for r in messages.collect() if _python_malformed(r["value"])}
+    got = {(r["partition"], r["offset"]) for r in malformed_messages(messages).collect()}
+    assert got == expected and len(got) > 0
+
+
+def _python_field(value, kind):
+    if kind == "int":
+        ok = isinstance(value, int) and not isinstance(value, bool) and -(2**31) <= value < 2**31
+        return value if ok else None
+    if kind == "long":
+        return value if isinstance(value, int) and not isinstance(value, bool) else None
+    if kind == "float":
+        return float(value) if isinstance(value, (int, float)) and not isinstance(value, bool) else None
+    return value if isinstance(value, str) else None
+
+
+def test_decoded_fields_match_python_parser(spark, sf001):
+    from sentinela.sources.messages import read_messages
+
+    kinds = {f.name: {"IntegerType()": "int", "LongType()": "long", "FloatType()": "float"}.get(str(f.dataType), "str")
+             for f in EVENT_SCHEMA.fields}
+    messages = read_messages(spark, sf001)
+    decoded = {(r["partition"], r["offset"]): r for r in decode_messages(messages, keep=("partition", "offset")).collect()}
+    checked = 0
+    for m in messages.collect():
+        got = decoded[(m["partition"], m["offset"])]
+        payload = None if _python_malformed(m["value"]) else json.loads(bytes(m["value"]).decode("utf-8"))
+        for name, kind in kinds.items():
+            want = None if payload is None else _python_field(payload.get(name), kind)
+            have = got[name]
+            if kind == "float" and want is not None and have is not None:
+                assert abs(have - want) <= 1e-6 * max(1.0, abs(want)), (m["offset"], name)
+            else:
+                assert have == want, (m["offset"], name, have, want)
+            checked += 1
+    assert checked == 12 * messages.count()
