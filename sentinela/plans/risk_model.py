@@ -48,7 +48,7 @@ def risk_features(events: DataFrame) -> DataFrame:
     )
 
 
-def risk_pipeline(max_iter: int = 50, reg_param: float = 0.01) -> Pipeline:
+def risk_pipeline(max_iter: int = 20, reg_param: float = 0.01) -> Pipeline:
     """Unfitted pipeline from feature columns and a ``label_text`` column to ``prediccion``."""
     categorical = [f"{PREFIX}{c}" for c in CATEGORICAL]
     numeric = [f"{PREFIX}{c}" for c in NUMERIC]

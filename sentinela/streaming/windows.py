@@ -91,9 +91,14 @@ def alerts_by_department_window(
 
 
 def distinct_sensors_window(
-    events: DataFrame, *, size: str = WINDOW_SIZE, rsd: float = 0.01, watermark: str | None = None
+    events: DataFrame, *, size: str = WINDOW_SIZE, rsd: float = 0.02, watermark: str | None = None
 ) -> DataFrame:
-    """Per window: HyperLogLog++ estimate of distinct non-null sensors."""
+    """Per window: HyperLogLog++ estimate of distinct non-null sensors.
+
+    ``rsd`` 0.02 gives 4,096 registers (3 KB of state per window); up to a
+    few thousand sensors per window the sketch is in its linear-counting
+    range, where the error stays near 1 percent.
+    """
     events = with_watermark(events, watermark)
     return events.groupBy(F.window(RECORD_TIME, size).alias("window")).agg(
         F.approx_count_distinct("sensor_id", rsd).alias("SENSORES")
@@ -101,7 +106,7 @@ def distinct_sensors_window(
 
 
 def temperature_quantiles(
-    events: DataFrame, quantiles: tuple[float, ...] = (0.5, 0.9, 0.99), accuracy: int = 10_000
+    events: DataFrame, quantiles: tuple[float, ...] = (0.5, 0.9, 0.99), accuracy: int = 1_000
 ) -> DataFrame:
     """Approximate temperature quantiles per department (Greenwald-Khanna sketches).
 
