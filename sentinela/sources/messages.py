@@ -8,7 +8,6 @@ every downstream operator runs unchanged on either.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from sentinela.schemas import MESSAGE_SCHEMA, SENSOR_TOPIC
@@ -93,8 +92,3 @@ def publish_kafka(messages: DataFrame, servers: str, topic: str = SENSOR_TOPIC,
     for k, v in options.items():
         writer = writer.option(k, v)
     writer.save()
-
-
-def with_envelope(messages: DataFrame, topic: str = SENSOR_TOPIC) -> DataFrame:
-    """Add a topic column to bare ``key``/``value`` messages."""
-    return messages.withColumn("topic", F.lit(topic))
