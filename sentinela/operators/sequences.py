@@ -12,13 +12,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from sentinela.functions.numeric import percent_half_up
+
 # Offsets per chunk: the most rows one task sorts for the running maximum.
 DEFAULT_CHUNK = 1 << 20
 
 
-def late_records(
+def lag_behind_newest(
     messages: DataFrame,
-    delay_seconds: float = 120.0,
     *,
     chunk_size: int = DEFAULT_CHUNK,
     group: tuple[str, ...] = ("topic", "partition"),
@@ -26,12 +27,13 @@ def late_records(
     time_column: str = "timestamp",
     lag_name: str = "RETRASO_SEGUNDOS",
 ) -> DataFrame:
-    """Records more than ``delay_seconds`` behind the newest earlier record of their partition.
+    """Every record with how far (in seconds) it trails the newest earlier record of its partition.
 
     For each record, M is the greatest ``time_column`` among records of the
-    same ``group`` with a smaller ``order`` value; the record is late when
-    M - time exceeds the delay. The first record of a partition is never
-    late. Exact, with work split into chunks of ``chunk_size`` offsets.
+    same ``group`` with a smaller ``order`` value, and the lag is M - time
+    (negative when the record is the newest so far, null for the first
+    record of a partition). Exact, with work split into chunks of
+    ``chunk_size`` offsets.
     """
     keys = list(group)
     base = messages.select(*keys, order, time_column).withColumn(
@@ -52,9 +54,42 @@ def late_records(
     )
     newest = F.greatest(F.col("_within"), F.col("_carried"))
     lag = (F.unix_micros(newest) - F.unix_micros(F.col(time_column))) / F.lit(1_000_000.0)
+    return within.join(carried, [*keys, "_chunk"], "left").select(*keys, order, time_column, lag.alias(lag_name))
+
+
+def late_records(
+    messages: DataFrame,
+    delay_seconds: float = 120.0,
+    *,
+    chunk_size: int = DEFAULT_CHUNK,
+    lag_name: str = "RETRASO_SEGUNDOS",
+) -> DataFrame:
+    """Records more than ``delay_seconds`` behind the newest earlier record of their partition.
+
+    The first record of a partition is never late.
+    """
+    lagged = lag_behind_newest(messages, chunk_size=chunk_size, lag_name=lag_name)
+    return lagged.where(F.col(lag_name) > F.lit(float(delay_seconds))).select(
+        "partition", "offset", "timestamp", lag_name
+    )
+
+
+def late_rate(
+    messages: DataFrame,
+    delay_seconds: float = 120.0,
+    *,
+    size: str = "1 hour",
+    chunk_size: int = DEFAULT_CHUNK,
+) -> DataFrame:
+    """Per topic partition and record-time window: records, late records and their share.
+
+    Tells how much data a watermark of ``delay_seconds`` would drop, hour by
+    hour, to tune the delay.
+    """
+    lagged = lag_behind_newest(messages, chunk_size=chunk_size, lag_name="_lag")
+    late = F.coalesce(F.col("_lag") > F.lit(float(delay_seconds)), F.lit(False))
     return (
-        within.join(carried, [*keys, "_chunk"], "left")
-        .withColumn(lag_name, lag)
-        .where(F.col(lag_name) > F.lit(float(delay_seconds)))
-        .select("partition", order, time_column, lag_name)
+        lagged.groupBy("topic", "partition", F.window("timestamp", size).alias("window"))
+        .agg(F.count(F.lit(1)).alias("REGISTROS"), F.count_if(late).alias("TARDIOS"))
+        .withColumn("PORCENTAJE", percent_half_up(F.col("TARDIOS"), F.col("REGISTROS")))
     )

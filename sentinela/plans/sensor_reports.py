@@ -15,7 +15,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sentinela.operators.sequences import late_records
+from sentinela.operators.sequences import late_rate, late_records
 from sentinela.schemas import EVENT_FIELDS, RECORD_TIME, WATERMARK_DELAY
 from sentinela.sources.messages import MESSAGE_TABLE, publish_message_files, read_messages, stream_message_files
 from sentinela.sources.tables import read_table
@@ -137,6 +137,11 @@ def late_record_audit(spark: SparkSession, folder: str, delay_seconds: float = 1
     return spark.read.parquet(target)
 
 
+def late_record_rate_by_partition(spark: SparkSession, folder: str, delay_seconds: float = 120.0) -> DataFrame:
+    """Per topic partition and hour of record time: records, records late beyond the delay, share."""
+    return late_rate(read_messages(spark, folder), delay_seconds)
+
+
 # --- alerts --------------------------------------------------------------------
 
 

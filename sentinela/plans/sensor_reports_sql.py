@@ -32,3 +32,20 @@ SELECT struct_pack("start" := make_timestamp(w * 60000000), "end" := make_timest
 FROM (SELECT *, CAST(floor("timestamp" / 60) AS BIGINT) AS w FROM sensor_readings WHERE "timestamp" IS NOT NULL)
 GROUP BY w, tipo_evento
 """
+
+LATE_RECORD_RATE_BY_PARTITION_SQL = """
+SELECT topic, "partition",
+       struct_pack("start" := make_timestamp(h * 3600000000), "end" := make_timestamp((h + 1) * 3600000000))
+         AS "window",
+       CAST(count(*) AS BIGINT) AS REGISTROS,
+       CAST(count(*) FILTER (WHERE epoch_us(newest) - epoch_us("timestamp") > 120000000) AS BIGINT) AS TARDIOS,
+       ((count(*) FILTER (WHERE epoch_us(newest) - epoch_us("timestamp") > 120000000) * 20000 + count(*))
+         // (2 * count(*))) / 100.0 AS PORCENTAJE
+FROM (
+  SELECT topic, "partition", "timestamp", CAST(floor(epoch_us("timestamp") / 3600000000) AS BIGINT) AS h,
+         max("timestamp") OVER (PARTITION BY topic, "partition" ORDER BY "offset"
+                                ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS newest
+  FROM sensor_messages
+)
+GROUP BY topic, "partition", h
+"""
