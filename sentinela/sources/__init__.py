@@ -3,7 +3,9 @@
 from sentinela.sources.incidents import bind_incident_columns, read_incident_csv, read_incidents
 from sentinela.sources.messages import (
     publish_kafka,
+    publish_kafka_stream,
     publish_message_files,
+    publish_message_stream,
     read_messages,
     stream_kafka,
     stream_message_files,
@@ -13,7 +15,9 @@ from sentinela.sources.tables import read_table, table_path
 __all__ = [
     "bind_incident_columns",
     "publish_kafka",
+    "publish_kafka_stream",
     "publish_message_files",
+    "publish_message_stream",
     "read_incident_csv",
     "read_incidents",
     "read_messages",

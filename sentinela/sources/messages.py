@@ -92,3 +92,38 @@ def publish_kafka(messages: DataFrame, servers: str, topic: str = SENSOR_TOPIC,
     for k, v in options.items():
         writer = writer.option(k, v)
     writer.save()
+
+
+def publish_message_stream(
+    messages: DataFrame, folder: str, checkpoint: str, *, trigger: str = "10 seconds", name: str | None = None
+):
+    """Continuously publish a stream of ``key``/``value`` messages to a message folder.
+
+    Runs as an append-mode file sink with its own checkpoint, so every
+    message lands exactly once even across restarts. Returns the running
+    ``StreamingQuery``.
+    """
+    writer = (
+        messages.select("key", "value").writeStream.outputMode("append").format("parquet")
+        .option("path", folder).option("checkpointLocation", checkpoint)
+    )
+    if name:
+        writer = writer.queryName(name)
+    if trigger == "available-now":
+        return writer.trigger(availableNow=True).start()
+    return writer.trigger(processingTime=trigger).start()
+
+
+def publish_kafka_stream(
+    messages: DataFrame, servers: str, checkpoint: str, topic: str = SENSOR_TOPIC, *, trigger: str = "10 seconds",
+    **options: str,
+):
+    """Continuously publish a stream of ``key``/``value`` messages to a Kafka topic."""
+    writer = (
+        messages.select("key", "value").writeStream.format("kafka")
+        .option("kafka.bootstrap.servers", servers).option("topic", topic)
+        .option("checkpointLocation", checkpoint)
+    )
+    for k, v in options.items():
+        writer = writer.option(k, v)
+    return writer.trigger(processingTime=trigger).start()

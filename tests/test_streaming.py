@@ -246,3 +246,19 @@ def test_empty_stream_gives_empty_table(spark, scratch):
     agg = W.type_window(events)
     run_to_end(write_snapshot(agg, f"{scratch}/t", f"{scratch}/c", trigger=AVAILABLE_NOW, name=f"e{uuid.uuid4().hex[:6]}"))
     assert read_or_empty(spark, f"{scratch}/t", agg.schema).count() == 0
+
+
+def test_publish_a_stream_of_readings(spark, sf001, scratch):
+    from sentinela.schemas import EVENT_SCHEMA
+    from sentinela.sources.messages import publish_message_stream
+    from sentinela.streaming.decode import encode_events
+
+    readings = spark.readStream.schema(EVENT_SCHEMA).option("pathGlobFilter", "sensor_readings.parquet").parquet(sf001)
+    query = publish_message_stream(encode_events(readings), f"{scratch}/out", f"{scratch}/ckpt", trigger=AVAILABLE_NOW)
+    run_to_end(query)
+    published = spark.read.parquet(f"{scratch}/out")
+    expected = encode_events(spark.read.parquet(f"{sf001}/sensor_readings.parquet"))
+    assert published.count() == expected.count()
+    decoded = decode_messages(published.withColumns({"timestamp": F.current_timestamp(), "partition": F.lit(0), "offset": F.lit(0)}))
+    typed = spark.read.parquet(f"{sf001}/sensor_readings.parquet")
+    assert decoded.select(*EVENT_SCHEMA.names).exceptAll(typed).count() == 0
