@@ -49,13 +49,18 @@ def stream_kafka(
     *,
     starting_offsets: str = "latest",
     fail_on_data_loss: bool = False,
+    min_partitions: int | None = None,
+    max_offsets_per_trigger: int | None = None,
     **options: str,
 ) -> DataFrame:
     """Subscribe to one Kafka topic; lost offsets are tolerated, not fatal.
 
     Needs the ``spark-sql-kafka-0-10`` package matching the Spark version on
     the classpath. ``startingOffsets`` applies to the first start only; a
-    restarted query resumes from its checkpoint.
+    restarted query resumes from its checkpoint. ``min_partitions`` splits
+    the offset range of a busy topic partition over several tasks (a topic
+    with one partition otherwise feeds one task), and
+    ``max_offsets_per_trigger`` caps the records in one micro-batch.
     """
     reader = (
         spark.readStream.format("kafka")
@@ -64,6 +69,10 @@ def stream_kafka(
         .option("startingOffsets", starting_offsets)
         .option("failOnDataLoss", str(fail_on_data_loss).lower())
     )
+    if min_partitions:
+        reader = reader.option("minPartitions", min_partitions)
+    if max_offsets_per_trigger:
+        reader = reader.option("maxOffsetsPerTrigger", max_offsets_per_trigger)
     for k, v in options.items():
         reader = reader.option(k, v)
     return reader.load()
