@@ -118,6 +118,9 @@ def type_window_with_restart(
             done = [p for p in first.recentProgress if p["numInputRows"] > 0]
             if len(done) >= stop_after_batches:
                 break
+            status = first.status
+            if done and not status["isDataAvailable"] and not status["isTriggerActive"]:
+                break  # the folder ran dry before the stop point
             time.sleep(poll_seconds)
     finally:
         first.stop()

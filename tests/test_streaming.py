@@ -262,3 +262,10 @@ def test_publish_a_stream_of_readings(spark, sf001, scratch):
     decoded = decode_messages(published.withColumns({"timestamp": F.current_timestamp(), "partition": F.lit(0), "offset": F.lit(0)}))
     typed = spark.read.parquet(f"{sf001}/sensor_readings.parquet")
     assert decoded.select(*EVENT_SCHEMA.names).exceptAll(typed).count() == 0
+
+
+def test_restart_when_stop_point_is_beyond_the_data(spark, scratch):
+    folder = _many_batches(scratch, n=2)
+    got = type_window_with_restart(spark, folder, f"{scratch}/r", stop_after_batches=5)
+    expected = W.type_window(decode_messages(spark.read.parquet(folder)))
+    assert same_multiset(rows(got.collect()), rows(expected.collect()))
