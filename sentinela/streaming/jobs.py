@@ -1,14 +1,16 @@
 """Long-running streaming jobs over the sensor topic.
 
-``start_monitor`` is the production job: one decoded stream feeds the
-event-type window, the department window and the risk alerts, each a named
-query with its own checkpoint folder under a root the caller supplies, so
-every query resumes where it stopped after a restart or a lost driver.
+``start_monitor`` is the production job: a landing query decodes the topic
+once into typed events, which feed the event-type window, the department
+window and the risk alerts. Each is a named query with its own checkpoint
+folder under a root the caller supplies, so every query resumes where it
+stopped after a restart or a lost driver.
 """
 
 from __future__ import annotations
 
 import time
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,6 +30,8 @@ from sentinela.streaming.sinks import (
 )
 
 MONITOR_QUERIES = ("tipo_evento_ventana", "departamento_ventana", "alertas_riesgo")
+# Query that lands the decoded events the monitor queries read.
+LANDING = "eventos"
 
 
 def start_monitor(
@@ -39,16 +43,29 @@ def start_monitor(
     watermark: str = WATERMARK_DELAY,
     suffix: str = "",
 ) -> list[StreamingQuery]:
-    """Start the three monitor queries from one decoded message stream.
-
-    The two window tables are replaced in ``<root>/<query>/table`` at each
-    aggregate trigger (complete mode); alerts are appended to
-    ``<root>/<query>/output`` at each alert trigger. Query names are the
-    entries of ``MONITOR_QUERIES`` plus ``suffix``.
+    """Decode the topic once, then start the three monitor queries on the decoded events.
+
+    A landing query decodes every message exactly once into typed events in
+    ``<root>/eventos/output`` (append mode, at the alert trigger). The two
+    window tables, replaced in ``<root>/<query>/table`` at each aggregate
+    trigger (complete mode), and the alerts, appended to
+    ``<root>/<query>/output`` at each alert trigger, stream from that
+    columnar table and read only the columns they use. Query names are
+    ``eventos`` and the entries of ``MONITOR_QUERIES``, plus ``suffix``.
+    With available-now triggers the landing finishes before the readers start.
     """
-    events = decode_messages(messages)
+    spark = messages.sparkSession
+    decoded = decode_messages(messages)
+    landing = f"{root}/{LANDING}"
+    land = write_append_files(
+        decoded, f"{landing}/output", f"{landing}/checkpoint", trigger=alert_trigger, name=LANDING + suffix
+    )
+    if alert_trigger == AVAILABLE_NOW:
+        run_to_end(land)
+    events = spark.readStream.schema(decoded.schema).parquet(f"{landing}/output")
     by_type, by_dept, alerts = (f"{root}/{q}" for q in MONITOR_QUERIES)
     return [
+        land,
         write_snapshot(
             W.type_window(events, watermark=watermark), f"{by_type}/table", f"{by_type}/checkpoint",
             trigger=aggregate_trigger, name=MONITOR_QUERIES[0] + suffix,
@@ -73,6 +90,7 @@ def monitor_summary(spark: SparkSession, root: str, messages: DataFrame) -> Data
     """Rows in each monitor output: query name and row count, one row per query."""
     events = decode_messages(messages)
     outputs = [
+        (LANDING, f"{root}/{LANDING}/output", events.schema),
         (MONITOR_QUERIES[0], f"{root}/{MONITOR_QUERIES[0]}/table", W.type_window(events).schema),
         (MONITOR_QUERIES[1], f"{root}/{MONITOR_QUERIES[1]}/table", W.department_window(events).schema),
         (MONITOR_QUERIES[2], f"{root}/{MONITOR_QUERIES[2]}/output", risk_alerts(events).schema),
@@ -83,7 +101,7 @@ def monitor_summary(spark: SparkSession, root: str, messages: DataFrame) -> Data
         )
         for name, path, schema in outputs
     ]
-    return parts[0].unionByName(parts[1]).unionByName(parts[2])
+    return reduce(DataFrame.unionByName, parts)
 
 
 def type_window_with_restart(

@@ -269,3 +269,23 @@ def test_restart_when_stop_point_is_beyond_the_data(spark, scratch):
     got = type_window_with_restart(spark, folder, f"{scratch}/r", stop_after_batches=5)
     expected = W.type_window(decode_messages(spark.read.parquet(folder)))
     assert same_multiset(rows(got.collect()), rows(expected.collect()))
+
+
+def test_monitor_decodes_once_and_matches_batch(spark, sf001, scratch):
+    from sentinela.streaming.jobs import LANDING, MONITOR_QUERIES, monitor_summary, start_monitor
+
+    messages = S.message_stream(spark, sf001)
+    queries = start_monitor(messages, scratch, aggregate_trigger=AVAILABLE_NOW, alert_trigger=AVAILABLE_NOW,
+                            suffix=uuid.uuid4().hex[:6])
+    run_to_end(*queries)
+    events = decode_messages(read_messages(spark, sf001))
+    outputs = {
+        LANDING: (f"{scratch}/{LANDING}/output", events),
+        MONITOR_QUERIES[0]: (f"{scratch}/{MONITOR_QUERIES[0]}/table", W.type_window(events)),
+        MONITOR_QUERIES[1]: (f"{scratch}/{MONITOR_QUERIES[1]}/table", W.department_window(events)),
+        MONITOR_QUERIES[2]: (f"{scratch}/{MONITOR_QUERIES[2]}/output", risk_alerts(events)),
+    }
+    for path, expected in outputs.values():
+        assert same_multiset(rows(spark.read.parquet(path).collect()), rows(expected.collect()))
+    counts = {r["CONSULTA"]: r["FILAS"] for r in monitor_summary(spark, scratch, messages).collect()}
+    assert counts[LANDING] == read_messages(spark, sf001).count()
