@@ -14,6 +14,7 @@ from sentinela.operators.cleaning import (
 )
 from sentinela.schemas import CLEANED_COLUMNS, INCIDENT_COLUMNS, INCIDENT_SCHEMA
 
+# Made-up incident rows for the tests, with repeats, nulls, blanks and bad dates and hours.
 ROWS = [
     ("ALTIPLANO CENTRAL", "SAN JOSÉ DE BOGOTÁ", "2024-02-29", "08:10", "MASCULINO", "ADULTOS", "ARMA DE FUEGO", "URBANA", 1),
     ("ALTIPLANO CENTRAL", "SAN JOSÉ DE BOGOTÁ", "2024-02-29", "08:10", "MASCULINO", "ADULTOS", "ARMA DE FUEGO", "URBANA", 1),

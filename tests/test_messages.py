@@ -31,6 +31,7 @@ def _messages(spark, values, keys=None):
     )
 
 
+# A made-up sensor event for the tests.
 GOOD = {
     "sensor_id": 17, "timestamp": 1709546400, "datetime": "2024-03-04 05:00:00", "departamento": "BAHÍA GRANDE",
     "municipio": "EL LORICA", "tipo_evento": "HURTO_PERSONA", "zona": "URBANA", "latitud": 1.684026,

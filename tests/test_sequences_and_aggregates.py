@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import contextlib
 import datetime
+import io
 import random
 
 from pyspark.sql import functions as F
@@ -32,6 +34,7 @@ def _brute_force_late(records, delay):
 
 
 def test_late_records_match_brute_force_across_chunks(spark):
+    # Made-up record times: mostly ascending, with one in ten pushed back by one minute to an hour.
     rnd = random.Random(5)
     base = datetime.datetime(2024, 3, 4, 0, 0)
     records = []
@@ -50,6 +53,7 @@ def test_late_records_match_brute_force_across_chunks(spark):
 
 
 def _incidents(spark, departments):
+    # Made-up incidents: one per department name given.
     data = [(d, "M", "2024-01-01", "10:00", "MASCULINO", None, None, None, 1) for d in departments]
     return clean_incidents(spark.createDataFrame(data, INCIDENT_SCHEMA))
 
@@ -117,12 +121,18 @@ def test_batch_report_equals_standalone_reports(spark, odd):
     assert got == expected
 
 
+def _plan(df) -> str:
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        df.explain("formatted")
+    return out.getvalue()
+
+
 def test_plans_stay_native_and_use_top_k(spark, sf001):
-    plan = R.top_departments(spark, sf001)._jdf.queryExecution().executedPlan().toString()
-    assert "TakeOrderedAndProject" in plan
-    for query in (R.share_by_gender, R.time_band_by_zone, R.top_weapon_per_department):
-        text = query(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    assert "TakeOrderedAndProject" in _plan(R.top_departments(spark, sf001))
+    for query in (R.share_by_gender, R.time_band_by_zone, R.top_weapon_per_department, R.place_name_variants):
+        text = _plan(query(spark, sf001))
         assert "Python" not in text and "ArrowEval" not in text
-    scan = R.count_by_department(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    scan = _plan(R.count_by_department(spark, sf001))
     assert "PushedFilters: [IsNotNull(DEPARTAMENTO), IsNotNull(MUNICIPIO), IsNotNull(GENERO)]" in scan
-    assert "FECHA_HECHO" not in scan.split("ReadSchema:")[1].split("\n")[0]
+    assert "ReadSchema: struct<DEPARTAMENTO:string,MUNICIPIO:string,GENERO:string>" in scan

@@ -181,9 +181,11 @@ def test_sensor_latest_ignores_late_records(spark, scratch):
     ],
     ids=lambda x: getattr(x, "__name__", ""),
 )
-def test_stream_equals_batch_over_whole_table(spark, sf001, query, batch):
-    expected = batch(decode_messages(read_messages(spark, sf001)))
-    assert same_multiset(rows(query(spark, sf001).collect()), rows(expected.collect()))
+@pytest.mark.parametrize("folder_name", ["sf0.01", "odd"])
+def test_stream_equals_batch_over_whole_table(spark, data_root, folder_name, query, batch):
+    folder = f"{data_root}/{folder_name}"
+    expected = batch(decode_messages(read_messages(spark, folder)))
+    assert same_multiset(rows(query(spark, folder).collect()), rows(expected.collect()))
 
 
 def test_dedup_window_law(spark, sf001):
@@ -289,3 +291,21 @@ def test_monitor_decodes_once_and_matches_batch(spark, sf001, scratch):
         assert same_multiset(rows(spark.read.parquet(path).collect()), rows(expected.collect()))
     counts = {r["CONSULTA"]: r["FILAS"] for r in monitor_summary(spark, scratch, messages).collect()}
     assert counts[LANDING] == read_messages(spark, sf001).count()
+
+
+def test_streaming_aggregates_combine_before_the_state_store(spark, sf001):
+    import contextlib
+    import io
+
+    for agg in (
+        W.type_window(S.decoded_stream(spark, sf001), watermark="2 minutes"),
+        W.latest_by_key(S.decoded_stream(spark, sf001, keep=("partition", "offset")), "sensor_id",
+                        ["kafka_timestamp", "partition", "offset"], ["nivel_riesgo"]),
+    ):
+        out = io.StringIO()
+        with contextlib.redirect_stdout(out):
+            agg.explain()
+        plan = out.getvalue()
+        assert "StateStoreSave" in plan
+        assert plan.index("StateStoreSave") < plan.rindex("partial_")
+        assert "Python" not in plan
