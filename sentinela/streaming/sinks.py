@@ -144,5 +144,7 @@ def read_or_empty(spark: SparkSession, path: str, schema) -> DataFrame:
     """Read a Parquet folder written by a sink; an empty DataFrame if nothing was written."""
     try:
         return spark.read.parquet(path)
-    except AnalysisException:
+    except AnalysisException as err:
+        if err.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], schema)
