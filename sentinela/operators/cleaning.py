@@ -23,6 +23,10 @@ from sentinela.schemas import (
 )
 
 
+# Characters that make a text blank when nothing else is left.
+WHITESPACE = " \t\n\r\f\u000b"
+
+
 def _any_null(columns: list[str]) -> Column:
     return reduce(lambda a, b: a | b, [F.col(c).isNull() for c in columns])
 
@@ -105,13 +109,14 @@ def quality_profile(raw: DataFrame) -> DataFrame:
     aggs = [F.count(F.lit(1)).alias("TOTAL")]
     for c in INCIDENT_COLUMNS:
         col = F.col(c)
+        stripped = F.trim(col.cast("string"), F.lit(WHITESPACE))
+        blank = col.isNotNull() & (stripped == "")
+        filled = col.isNotNull() & (stripped != "")
         aggs.append(F.count_if(col.isNull()).alias(f"{c}__NULOS"))
         if c in text_cols:
-            blank = col.isNotNull() & (F.regexp_replace(col, r"\s", "") == "")
             aggs.append(F.count_if(blank).alias(f"{c}__VACIOS"))
         else:
             aggs.append(F.lit(0).cast("long").alias(f"{c}__VACIOS"))
-        filled = col.isNotNull() & (F.regexp_replace(col.cast("string"), r"\s", "") != "")
         if c == "FECHA_HECHO":
             bad = filled & strict_date(col).isNull()
         elif c == "HORA_HECHO":
