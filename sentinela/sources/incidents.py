@@ -14,18 +14,25 @@ from sentinela.sources.tables import read_table
 INCIDENT_TABLE = "incident_reports"
 
 
+def _header_name(name: str) -> str:
+    """Column name as written in a header, without a byte-order mark or surrounding blanks."""
+    return name.lstrip("\ufeff").strip()
+
+
 def bind_incident_columns(df: DataFrame) -> DataFrame:
     """Select the nine incident columns by name with their declared types.
 
+    Names match after dropping a byte-order mark and surrounding blanks.
     Columns missing from ``df`` become null and extra ones are dropped.
     Text stays verbatim; a quantity that is not an integer becomes null.
     """
-    present = set(df.columns)
+    present = {_header_name(c): c for c in df.columns}
     cols = []
     for field in INCIDENT_SCHEMA.fields:
         if field.name in present:
-            c = F.col(field.name)
-            c = c if df.schema[field.name].dataType == field.dataType else c.try_cast(field.dataType)
+            source = present[field.name]
+            c = F.col(f"`{source}`")
+            c = c if df.schema[source].dataType == field.dataType else c.try_cast(field.dataType)
         else:
             c = F.lit(None).cast(field.dataType)
         cols.append(c.alias(field.name))

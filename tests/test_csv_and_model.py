@@ -10,21 +10,19 @@ from sentinela.sources.incidents import read_incident_csv
 
 
 def test_csv_binds_columns_by_header_name(spark, scratch):
+    import os
+
     first = f"{scratch}/a"
     second = f"{scratch}/b"
-    with open(f"{scratch}/a.csv", "w", encoding="utf-8") as fh:
+    os.makedirs(first)
+    os.makedirs(second)
+    with open(f"{first}/part.csv", "w", encoding="utf-8") as fh:
         fh.write("CANTIDAD,HORA_HECHO,MUNICIPIO,DEPARTAMENTO,EXTRA\n")
         fh.write('3,08:10,"BOGOTÁ, D.C.", EL PÁRAMO ,x\n')
         fh.write('x,09:15,"dice ""hola""",,y\n')
-    with open(f"{scratch}/b.csv", "w", encoding="utf-8") as fh:
+    with open(f"{second}/part.csv", "w", encoding="utf-8") as fh:
         fh.write("DEPARTAMENTO,MUNICIPIO,FECHA_HECHO,HORA_HECHO,GENERO,GRUPO_ETARIO,ARMA_MEDIO,ZONA,CANTIDAD\n")
         fh.write("ALTIPLANO CENTRAL,SAN JOSÉ DE BOGOTÁ,2024-03-05,07:00,MASCULINO,ADULTOS,ARMA DE FUEGO,URBANA,1\n")
-    import os
-
-    os.makedirs(first)
-    os.makedirs(second)
-    os.replace(f"{scratch}/a.csv", f"{first}/part.csv")
-    os.replace(f"{scratch}/b.csv", f"{second}/part.csv")
     got = read_incident_csv(spark, [first, second])
     assert got.columns == INCIDENT_COLUMNS
     records = sorted((tuple(r) for r in got.collect()), key=str)
@@ -34,6 +32,20 @@ def test_csv_binds_columns_by_header_name(spark, scratch):
     assert (None, 'dice "hola"', None, "09:15", None, None, None, None, None) in records
 
 
+def test_csv_header_with_byte_order_mark(spark, scratch):
+    import os
+
+    folder = f"{scratch}/bom"
+    os.makedirs(folder)
+    with open(f"{folder}/part.csv", "w", encoding="utf-8-sig") as fh:
+        fh.write("DEPARTAMENTO, MUNICIPIO ,CANTIDAD\n")
+        fh.write("EL PÁRAMO,SANTA ROSA, 2\n")
+        fh.write("EL PÁRAMO,SANTA ROSA,1.5\n")
+    got = [tuple(r) for r in read_incident_csv(spark, folder).collect()]
+    assert got == [("EL PÁRAMO", "SANTA ROSA", None, None, None, None, None, None, 2),
+                   ("EL PÁRAMO", "SANTA ROSA", None, None, None, None, None, None, None)]
+
+
 def _labelled_readings(spark, n=3000):
     # Made-up readings whose risk follows the event type, for a learnable signal.
     rnd = random.Random(3)
