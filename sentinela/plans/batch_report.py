@@ -89,13 +89,18 @@ def stacked_reports(counts: DataFrame) -> DataFrame:
 
 
 def batch_incident_report(spark: SparkSession, folder: str) -> DataFrame:
-    """Run the batch job over the incident table in ``folder``; return the stacked reports.
+    """Run the batch job over the incident table in ``folder``; return the stacked reports."""
+    return run_incident_report(spark, read_incidents(spark, folder))
 
-    Writes ``audit`` (the cleaning audit) and ``reports`` (one folder per
-    report, partitioned by REPORTE) under a new run folder.
+
+def run_incident_report(spark: SparkSession, raw: DataFrame, output: str | None = None) -> DataFrame:
+    """Run the batch job over raw incident rows from any source; return the stacked reports.
+
+    Writes ``audit`` (the cleaning audit), ``counts`` and ``reports`` (one
+    folder per report, partitioned by REPORTE) under ``output``, by default
+    a new run folder below the session's checkpoint folder.
     """
-    run = new_folder(spark, "batch_incident_report")
-    raw = read_incidents(spark, folder)
+    run = output or new_folder(spark, "batch_incident_report")
     cleaning_audit(raw).write.parquet(f"{run}/audit")
     # The grouping-sets result is small (one row per group value); writing it
     # cuts the lineage, so the ten reports never re-scan the incident table.

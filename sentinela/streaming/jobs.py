@@ -83,7 +83,7 @@ def start_monitor(
 
 def run_monitor(messages: DataFrame, root: str, timeout: float | None = None, **options) -> None:
     """Run the monitor until any of its queries stops, then stop the others."""
-    run_until_any_stops(start_monitor(messages, root, **options), timeout)
+    run_until_any_stops(messages.sparkSession, start_monitor(messages, root, **options), timeout)
 
 
 def monitor_summary(spark: SparkSession, root: str, messages: DataFrame) -> DataFrame:

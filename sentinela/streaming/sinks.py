@@ -129,9 +129,8 @@ def run_to_end(*queries: StreamingQuery) -> None:
             raise err
 
 
-def run_until_any_stops(queries: list[StreamingQuery], timeout: float | None = None) -> None:
-    """Wait until one query stops (or fails), then stop them all."""
-    spark = queries[0].sparkSession
+def run_until_any_stops(spark: SparkSession, queries: list[StreamingQuery], timeout: float | None = None) -> None:
+    """Wait until one query stops or fails (or ``timeout`` seconds pass), then stop them all."""
     try:
         spark.streams.awaitAnyTermination(timeout)
     finally:
