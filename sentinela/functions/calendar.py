@@ -20,9 +20,12 @@ def strict_date(text: Column) -> Column:
     """Date of ``yyyy-MM-dd`` text that names a real calendar day, else null.
 
     Unpadded parts, trailing times, other layouts, placeholders and
-    impossible days such as 2024-02-30 all give null.
+    impossible days such as 2024-02-30 all give null. The parsed date must
+    format back to the same text, so a lenient (legacy) parser policy cannot
+    roll an impossible day over into the next month.
     """
-    return F.when(text.rlike(_ISO_DATE), F.try_to_date(text, DATE_PATTERN))
+    parsed = F.try_to_date(text, DATE_PATTERN)
+    return F.when(text.rlike(_ISO_DATE) & (F.date_format(parsed, DATE_PATTERN) == text), parsed)
 
 
 def weekday_number(date: Column) -> Column:

@@ -78,3 +78,14 @@ def test_ratio_half_up_negative_and_zero(spark):
     df = spark.createDataFrame([(-1, 8), (-3, 8), (5, 0), (None, 3)], "n long, d long")
     got = [r[0] for r in df.select(ratio_half_up(F.col("n"), F.col("d"))).collect()]
     assert got == [-12.5, -37.5, None, None]
+
+
+def test_strict_date_under_legacy_parser_policy(spark):
+    df = spark.createDataFrame([("2024-02-30",), ("2024-02-29",), ("2023-13-01",)], "d string")
+    old = spark.conf.get("spark.sql.legacy.timeParserPolicy")
+    try:
+        spark.conf.set("spark.sql.legacy.timeParserPolicy", "LEGACY")
+        got = [r[0] for r in df.select(strict_date(F.col("d"))).collect()]
+    finally:
+        spark.conf.set("spark.sql.legacy.timeParserPolicy", old)
+    assert [None if g is None else str(g) for g in got] == [None, "2024-02-29", None]
