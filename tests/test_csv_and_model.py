@@ -73,3 +73,14 @@ def test_classifier_scores_every_event(spark):
     scored = score_events(model, readings, ["sensor_id", "tipo_evento"])
     assert scored.count() == readings.count()
     assert scored.where("prediccion IS NULL OR probabilidad < 0 OR probabilidad > 1").count() == 0
+
+
+def test_classifier_beats_the_majority_class_on_readings(spark, sf001):
+    from pyspark.sql import functions as F
+
+    from sentinela.plans.risk_model import normalized_risk
+
+    readings = spark.read.parquet(f"{sf001}/sensor_readings.parquet")
+    labelled = readings.withColumn("_known", normalized_risk()).where(F.col("_known").isNotNull())
+    majority = labelled.groupBy("_known").count().agg(F.max("count")).first()[0] / labelled.count()
+    assert held_out_accuracy(readings) > majority + 0.03
