@@ -49,3 +49,152 @@ FROM (
 )
 GROUP BY topic, "partition", h
 """
+
+
+def _int_field(name: str, sql_type: str, low: int, high: int) -> str:
+    path = f"'$.{name}'"
+    return (
+        f"CASE WHEN json_type(obj, {path}) IN ('UBIGINT', 'BIGINT') "
+        f"AND TRY_CAST(json_extract_string(obj, {path}) AS HUGEINT) BETWEEN {low} AND {high} "
+        f"THEN TRY_CAST(json_extract_string(obj, {path}) AS {sql_type}) END AS {name}"
+    )
+
+
+def _float_field(name: str) -> str:
+    path = f"'$.{name}'"
+    return (
+        f"CASE WHEN json_type(obj, {path}) IN ('UBIGINT', 'BIGINT', 'DOUBLE') "
+        f"THEN CAST(CAST(json_extract_string(obj, {path}) AS DOUBLE) AS FLOAT) END AS {name}"
+    )
+
+
+def _text_field(name: str) -> str:
+    path = f"'$.{name}'"
+    return f"CASE WHEN json_type(obj, {path}) = 'VARCHAR' THEN json_extract_string(obj, {path}) END AS {name}"
+
+
+# Every topic record decoded: key as text, record time, the twelve payload fields (null
+# unless the value is valid UTF-8 holding one JSON object and the member has the right type).
+# ``obj`` is the payload text when it is one JSON object, else null.
+DECODED_MESSAGES_SQL = f"""
+SELECT "partition", "offset", "key", "value", "timestamp" AS record_time,
+       TRY(decode("key")) AS event_key, timezone('UTC', "timestamp") AS kafka_timestamp,
+       {_int_field("sensor_id", "INTEGER", -2**31, 2**31 - 1)},
+       {_int_field("timestamp", "BIGINT", -2**63, 2**63 - 1)},
+       {_text_field("datetime")}, {_text_field("departamento")}, {_text_field("municipio")},
+       {_text_field("tipo_evento")}, {_text_field("zona")},
+       {_float_field("latitud")}, {_float_field("longitud")},
+       {_text_field("nivel_riesgo")}, {_float_field("temperatura")}, {_float_field("humedad")}
+FROM (
+  SELECT *, CASE WHEN json_type(CASE WHEN json_valid(txt) THEN txt END) = 'OBJECT' THEN txt END AS obj
+  FROM (SELECT *, TRY(decode("value")) AS txt FROM sensor_messages)
+)
+"""
+
+_EVENT_COLUMNS = (
+    "event_key, kafka_timestamp, sensor_id, timestamp, datetime, departamento, municipio, tipo_evento, zona, "
+    "latitud, longitud, nivel_riesgo, temperatura, humedad"
+)
+
+
+def _over_decoded(body: str) -> str:
+    return f"WITH decoded AS ({DECODED_MESSAGES_SQL})\n{body}"
+
+
+def _window(unit_us: int) -> str:
+    return (
+        f"struct_pack(\"start\" := make_timestamp((epoch_us(kafka_timestamp) // {unit_us}) * {unit_us}), "
+        f"\"end\" := make_timestamp((epoch_us(kafka_timestamp) // {unit_us} + 1) * {unit_us}))"
+    )
+
+
+MINUTE_US = 60_000_000
+HOUR_US = 3_600_000_000
+
+STREAM_DECODE_MESSAGES_SQL = _over_decoded(f"SELECT {_EVENT_COLUMNS} FROM decoded")
+
+STREAM_RISK_ALERTS_SQL = _over_decoded(
+    f"SELECT {_EVENT_COLUMNS} FROM decoded WHERE nivel_riesgo IN ('ALTO', 'CRITICO')"
+)
+
+STREAM_MALFORMED_MESSAGES_SQL = """
+SELECT "partition", "offset", "key", "value", timezone('UTC', "timestamp") AS "timestamp"
+FROM (SELECT *, TRY(decode("value")) AS txt FROM sensor_messages)
+WHERE json_type(CASE WHEN json_valid(txt) THEN txt END) IS DISTINCT FROM 'OBJECT'
+"""
+
+STREAM_KEY_PAYLOAD_MISMATCH_SQL = _over_decoded(
+    'SELECT "partition", "offset", event_key, tipo_evento FROM decoded WHERE event_key IS DISTINCT FROM tipo_evento'
+)
+
+
+def _type_window(unit_us: int, source: str = "decoded") -> str:
+    return (
+        f"SELECT {_window(unit_us)} AS \"window\", tipo_evento, CAST(count(*) AS BIGINT) AS total_eventos, "
+        "avg(CAST(temperatura AS DOUBLE)) AS temp_promedio, avg(CAST(humedad AS DOUBLE)) AS humedad_promedio "
+        f"FROM {source} GROUP BY ALL"
+    )
+
+
+STREAM_TYPE_WINDOW_SQL = _over_decoded(_type_window(MINUTE_US))
+STREAM_TYPE_WINDOW_HOURLY_SQL = _over_decoded(_type_window(HOUR_US))
+STREAM_DEDUP_TYPE_WINDOW_SQL = _over_decoded(
+    _type_window(MINUTE_US, '(SELECT DISTINCT ON ("key", "value", record_time) * FROM decoded)')
+)
+
+STREAM_DEPARTMENT_WINDOW_SQL = _over_decoded(
+    f"SELECT {_window(MINUTE_US)} AS \"window\", departamento, CAST(count(*) AS BIGINT) AS total_eventos, "
+    "avg(CAST(temperatura AS DOUBLE)) AS temp_promedio FROM decoded GROUP BY ALL"
+)
+
+STREAM_SENSOR_WINDOW_SQL = _over_decoded(
+    f"SELECT {_window(MINUTE_US)} AS \"window\", sensor_id, CAST(count(*) AS BIGINT) AS total_eventos, "
+    "avg(CAST(temperatura AS DOUBLE)) AS temp_promedio, avg(CAST(humedad AS DOUBLE)) AS humedad_promedio "
+    "FROM decoded GROUP BY ALL"
+)
+
+STREAM_ALERTS_BY_DEPARTMENT_WINDOW_SQL = _over_decoded(
+    f"SELECT {_window(MINUTE_US)} AS \"window\", departamento, nivel_riesgo, CAST(count(*) AS BIGINT) AS total_alertas "
+    "FROM decoded WHERE nivel_riesgo IN ('ALTO', 'CRITICO') GROUP BY ALL"
+)
+
+STREAM_ALERT_RATE_BY_MUNICIPALITY_SQL = _over_decoded(
+    """SELECT departamento, municipio, CAST(n AS BIGINT) AS total_eventos, CAST(a AS BIGINT) AS total_alertas,
+       ((a * 20000 + n) // (2 * n)) / 100.0 AS PORCENTAJE
+FROM (SELECT departamento, municipio, count(*) AS n,
+             count(*) FILTER (WHERE nivel_riesgo IN ('ALTO', 'CRITICO')) AS a
+      FROM decoded GROUP BY ALL)"""
+)
+
+SENSOR_DAILY_SUMMARY_SQL = _over_decoded(
+    """SELECT CAST(kafka_timestamp AS DATE) AS DIA, sensor_id, CAST(count(*) AS BIGINT) AS total_eventos,
+       CAST(count(*) FILTER (WHERE nivel_riesgo IN ('ALTO', 'CRITICO')) AS BIGINT) AS total_alertas,
+       min(CAST(temperatura AS DOUBLE)) AS temp_min, avg(CAST(temperatura AS DOUBLE)) AS temp_promedio,
+       max(CAST(temperatura AS DOUBLE)) AS temp_max
+FROM decoded GROUP BY ALL"""
+)
+
+STREAM_SENSOR_LATEST_SQL = _over_decoded(
+    """SELECT sensor_id, kafka_timestamp, departamento, municipio, tipo_evento, nivel_riesgo, temperatura, humedad
+FROM (SELECT *, row_number() OVER (PARTITION BY sensor_id
+                                   ORDER BY kafka_timestamp DESC, "partition" DESC, "offset" DESC) AS rn
+      FROM decoded WHERE sensor_id IS NOT NULL)
+WHERE rn = 1"""
+)
+
+SENSOR_FAULT_READINGS_SQL = _over_decoded(
+    """SELECT sensor_id, CAST(n AS BIGINT) AS total_eventos, CAST(f AS BIGINT) AS temp_falla,
+       CAST(m AS BIGINT) AS temp_ausente, CAST(h AS BIGINT) AS humedad_ausente,
+       (((f + m) * 20000 + n) // (2 * n)) / 100.0 AS PORCENTAJE_FALLA
+FROM (SELECT sensor_id, count(*) AS n, count(*) FILTER (WHERE temperatura = -999.0) AS f,
+             count(*) FILTER (WHERE temperatura IS NULL) AS m, count(*) FILTER (WHERE humedad IS NULL) AS h
+      FROM decoded GROUP BY ALL)"""
+)
+
+STREAM_ALERT_SINK_SQL = STREAM_RISK_ALERTS_SQL
+
+STREAM_DEPARTMENT_SNAPSHOT_SINK_SQL = _over_decoded(
+    f"SELECT {_window(MINUTE_US)}.start AS window_start, {_window(MINUTE_US)}.end AS window_end, departamento, "
+    "CAST(count(*) AS BIGINT) AS total_eventos, avg(CAST(temperatura AS DOUBLE)) AS temp_promedio "
+    "FROM decoded GROUP BY ALL"
+)
