@@ -258,3 +258,27 @@ FROM (
   GROUP BY COLUMNA, VARIANTE
 )
 """
+
+
+def _stacked(report: str, sql: str, first: str | None, second: str | None, total: str, share: str | None) -> str:
+    one = f"CAST({first} AS VARCHAR)" if first else "CAST(NULL AS VARCHAR)"
+    two = f"CAST({second} AS VARCHAR)" if second else "CAST(NULL AS VARCHAR)"
+    pct = share or "CAST(NULL AS DOUBLE)"
+    return f"SELECT '{report}' AS REPORTE, {one} AS CLAVE_1, {two} AS CLAVE_2, {total} AS TOTAL, {pct} AS PORCENTAJE FROM ({sql})"
+
+
+# The batch job's ten reports stacked in long form, one statement per report.
+BATCH_INCIDENT_REPORT_SQL = "\nUNION ALL\n".join(
+    [
+        _stacked("dataset_overview", DATASET_OVERVIEW_SQL, None, None, "TOTAL_REGISTROS", None),
+        _stacked("top_departments", TOP_DEPARTMENTS_SQL, "DEPARTAMENTO", None, "TOTAL_HURTOS", None),
+        _stacked("share_by_gender", SHARE_BY_GENDER_SQL, "GENERO", None, "TOTAL", "PORCENTAJE"),
+        _stacked("share_by_age_group", SHARE_BY_AGE_GROUP_SQL, "GRUPO_ETARIO", None, "TOTAL", "PORCENTAJE"),
+        _stacked("share_by_weapon", SHARE_BY_WEAPON_SQL, "ARMA_MEDIO", None, "TOTAL", "PORCENTAJE"),
+        _stacked("share_by_zone", SHARE_BY_ZONE_SQL, "ZONA", None, "TOTAL", "PORCENTAJE"),
+        _stacked("share_by_time_band", SHARE_BY_TIME_BAND_SQL, "FRANJA_HORARIA", None, "TOTAL", "PORCENTAJE"),
+        _stacked("count_by_weekday", COUNT_BY_WEEKDAY_SQL, "DIA_SEMANA", None, "TOTAL", None),
+        _stacked("top_municipalities", TOP_MUNICIPALITIES_SQL, "MUNICIPIO", "DEPARTAMENTO", "TOTAL_HURTOS", None),
+        _stacked("top_gender_weapon", TOP_GENDER_WEAPON_SQL, "GENERO", "ARMA_MEDIO", "TOTAL", None),
+    ]
+)

@@ -198,3 +198,13 @@ STREAM_DEPARTMENT_SNAPSHOT_SINK_SQL = _over_decoded(
     "CAST(count(*) AS BIGINT) AS total_eventos, avg(CAST(temperatura AS DOUBLE)) AS temp_promedio "
     "FROM decoded GROUP BY ALL"
 )
+
+RISK_LEVEL_SPELLING_AUDIT_SQL = _over_decoded(
+    """SELECT nivel_riesgo, canonico AS nivel_canonico, coalesce(nivel_riesgo = canonico, FALSE) AS es_canonico,
+       CAST(n AS BIGINT) AS total_eventos
+FROM (SELECT nivel_riesgo, count(*) AS n,
+             CASE WHEN regexp_replace(upper(strip_accents(trim(nivel_riesgo))), '\\s+', ' ', 'g')
+                       IN ('BAJO', 'MEDIO', 'ALTO', 'CRITICO')
+                  THEN regexp_replace(upper(strip_accents(trim(nivel_riesgo))), '\\s+', ' ', 'g') END AS canonico
+      FROM decoded GROUP BY nivel_riesgo)"""
+)
