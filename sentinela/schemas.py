@@ -1,7 +1,7 @@
 """Schemas, labels and thresholds shared by the batch and streaming jobs.
 
-Column names and category labels are Spanish because they are the data
-contract of the published incident extract and of the sensor topic.
+Column names and category labels are Spanish because that is how the
+published incident extract and the sensor topic name them.
 """
 
 from __future__ import annotations
