@@ -186,3 +186,21 @@ def spelling_variants(df: DataFrame, columns: list[str], key, *, name: str = "TO
     counts = stacked.groupBy("COLUMNA", "VARIANTE").agg(_rows().alias(name)).withColumn("CLAVE", key(F.col("VARIANTE")))
     variants = F.count(F.lit(1)).over(Window.partitionBy("COLUMNA", "CLAVE"))
     return counts.withColumn("VARIANTES", variants).select("COLUMNA", "CLAVE", "VARIANTE", name, "VARIANTES")
+
+
+def label_consistency(df: DataFrame, entity: str, columns: list[str], key, *, name: str = "TOTAL") -> DataFrame:
+    """Per entity: rows, distinct exact spellings of ``columns``, and distinct values after folding.
+
+    ``key`` folds a text column (case, blanks, accents). More spellings than
+    folded values means inconsistent spelling; more than one folded value
+    means the entity really reported different labels. Spellings are
+    counted per entity first (partial aggregation), so the distinct count
+    runs over that small table, never over raw rows.
+    """
+    spelled = df.groupBy(entity, *columns).agg(_rows().alias("_n"))
+    folded = F.struct(*[key(F.col(c)).alias(c) for c in columns])
+    return spelled.groupBy(entity).agg(
+        F.sum("_n").alias(name),
+        _rows().alias("GRAFIAS"),
+        F.count_distinct(folded).alias("LUGARES"),
+    )

@@ -130,6 +130,20 @@ def stream_duplicate_deliveries(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def sensor_place_consistency(spark: SparkSession, folder: str) -> DataFrame:
+    """Per sensor: events, exact spellings of its department and municipality, and distinct places.
+
+    Sensors keep their place, so ``LUGARES`` above 1 flags a moved or
+    misconfigured sensor, and ``GRAFIAS`` above ``LUGARES`` flags a producer
+    spelling the same place in several ways.
+    """
+    from sentinela.functions.labels import plain_upper
+    from sentinela.operators.aggregates import label_consistency
+
+    events = decode_messages(read_messages(spark, folder)).where(F.col("sensor_id").isNotNull())
+    return label_consistency(events, "sensor_id", ["departamento", "municipio"], plain_upper, name="total_eventos")
+
+
 def late_record_audit(spark: SparkSession, folder: str, delay_seconds: float = 120.0) -> DataFrame:
     """Records more than the watermark delay behind their partition, written to a side output."""
     target = new_folder(spark, "late_record_audit")

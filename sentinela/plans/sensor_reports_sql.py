@@ -208,3 +208,12 @@ FROM (SELECT nivel_riesgo, count(*) AS n,
                   THEN regexp_replace(upper(strip_accents(trim(nivel_riesgo))), '\\s+', ' ', 'g') END AS canonico
       FROM decoded GROUP BY nivel_riesgo)"""
 )
+
+SENSOR_PLACE_CONSISTENCY_SQL = _over_decoded(
+    """SELECT sensor_id, CAST(sum(n) AS BIGINT) AS total_eventos, CAST(count(*) AS BIGINT) AS GRAFIAS,
+       CAST(count(DISTINCT {'d': regexp_replace(upper(strip_accents(trim(departamento))), '\\s+', ' ', 'g'),
+                             'm': regexp_replace(upper(strip_accents(trim(municipio))), '\\s+', ' ', 'g')})
+            AS BIGINT) AS LUGARES
+FROM (SELECT sensor_id, departamento, municipio, count(*) AS n FROM decoded WHERE sensor_id IS NOT NULL GROUP BY ALL)
+GROUP BY sensor_id"""
+)
