@@ -254,6 +254,11 @@ def sensor_fault_readings(spark: SparkSession, folder: str) -> DataFrame:
     return replay_complete(spark, "sensor_fault_readings", W.sensor_faults(decoded_stream(spark, folder)))
 
 
+def sensor_clock_skew(spark: SparkSession, folder: str) -> DataFrame:
+    """Per sensor: gap between record time and payload time, mean, largest, and events beyond two minutes."""
+    return replay_complete(spark, "sensor_clock_skew", W.clock_skew(decoded_stream(spark, folder)))
+
+
 def risk_level_spelling_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Per risk-level spelling sent by producers: events and the canonical level it stands for."""
     return replay_complete(spark, "risk_level_spelling_audit", W.risk_spellings(decoded_stream(spark, folder)))

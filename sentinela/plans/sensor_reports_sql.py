@@ -217,3 +217,12 @@ SENSOR_PLACE_CONSISTENCY_SQL = _over_decoded(
 FROM (SELECT sensor_id, departamento, municipio, count(*) AS n FROM decoded WHERE sensor_id IS NOT NULL GROUP BY ALL)
 GROUP BY sensor_id"""
 )
+
+SENSOR_CLOCK_SKEW_SQL = _over_decoded(
+    """SELECT sensor_id, CAST(count(*) AS BIGINT) AS total_eventos, CAST(count(gap) AS BIGINT) AS con_hora,
+       avg(gap) AS DESFASE_MEDIO, max(abs(gap)) AS DESFASE_MAX,
+       CAST(count(*) FILTER (WHERE abs(gap) > 120) AS BIGINT) AS FUERA_DE_TOLERANCIA
+FROM (SELECT sensor_id, epoch_us(kafka_timestamp) / 1000000.0 - "timestamp" AS gap
+      FROM decoded WHERE sensor_id IS NOT NULL)
+GROUP BY sensor_id"""
+)

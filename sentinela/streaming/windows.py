@@ -199,3 +199,25 @@ def risk_spellings(events: DataFrame) -> DataFrame:
             COUNT,
         )
     )
+
+
+def clock_skew(events: DataFrame, tolerance_seconds: float = 120.0) -> DataFrame:
+    """Per sensor: how far record time runs ahead of the payload's own epoch time.
+
+    ``DESFASE`` is record time minus payload time in seconds; events without
+    a payload time are counted but not measured. ``FUERA_DE_TOLERANCIA``
+    counts events whose gap exceeds ``tolerance_seconds`` either way.
+    """
+    gap = F.unix_micros(F.col(RECORD_TIME)) / F.lit(1_000_000.0) - F.col("timestamp")
+    return (
+        events.where(F.col("sensor_id").isNotNull())
+        .withColumn("_gap", gap)
+        .groupBy("sensor_id")
+        .agg(
+            F.count(F.lit(1)).alias(COUNT),
+            F.count("_gap").alias("con_hora"),
+            F.avg("_gap").alias("DESFASE_MEDIO"),
+            F.max(F.abs("_gap")).alias("DESFASE_MAX"),
+            F.count_if(F.abs("_gap") > F.lit(float(tolerance_seconds))).alias("FUERA_DE_TOLERANCIA"),
+        )
+    )
