@@ -12,6 +12,9 @@ from sentinela.schemas import INCIDENT_SCHEMA
 from sentinela.sources.tables import read_table
 
 INCIDENT_TABLE = "incident_reports"
+# Marker the CSV parser returns for an unquoted empty field, which Spark then reads as null;
+# a quoted empty field ("") keeps the parser's empty value and stays an empty string.
+_UNQUOTED_EMPTY = "\u0000"
 
 
 def _header_name(name: str) -> str:
@@ -72,6 +75,8 @@ def read_incident_csv(
             .option("escape", '"')
             .option("ignoreLeadingWhiteSpace", False)
             .option("ignoreTrailingWhiteSpace", False)
+            .option("nullValue", _UNQUOTED_EMPTY)
+            .option("emptyValue", "")
             .option("mode", "PERMISSIVE")
             .csv(path)
         )
