@@ -84,3 +84,15 @@ def test_classifier_beats_the_majority_class_on_readings(spark, sf001):
     labelled = readings.withColumn("_known", normalized_risk()).where(F.col("_known").isNotNull())
     majority = labelled.groupBy("_known").count().agg(F.max("count")).first()[0] / labelled.count()
     assert held_out_accuracy(readings) > majority + 0.03
+
+
+def test_csv_quoted_empty_is_text_and_unquoted_empty_is_null(spark, scratch):
+    import os
+
+    folder = f"{scratch}/empties"
+    os.makedirs(folder)
+    with open(f"{folder}/part.csv", "w", encoding="utf-8") as fh:
+        fh.write("DEPARTAMENTO,MUNICIPIO,FECHA_HECHO,CANTIDAD\n")
+        fh.write('"",,"",\n')
+    got = tuple(read_incident_csv(spark, folder).first())
+    assert got == ("", None, "", None, None, None, None, None, None)
