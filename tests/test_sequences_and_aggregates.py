@@ -136,3 +136,18 @@ def test_plans_stay_native_and_use_top_k(spark, sf001):
     scan = _plan(R.count_by_department(spark, sf001))
     assert "PushedFilters: [IsNotNull(DEPARTAMENTO), IsNotNull(MUNICIPIO), IsNotNull(GENERO)]" in scan
     assert "ReadSchema: struct<DEPARTAMENTO:string,MUNICIPIO:string,GENERO:string>" in scan
+
+
+def test_group_totals_add_up_to_the_cleaned_rows(spark, odd):
+    cleaned = R.clean_incidents_report(spark, odd).count()
+    audit = R.cleaning_audit_report(spark, odd).first()
+    assert audit["REGISTROS_ELIMINADOS"] + audit["REGISTROS_FINALES"] == audit["REGISTROS_INICIALES"]
+    assert audit["REGISTROS_FINALES"] == cleaned
+    assert R.incident_quarantine(spark, odd).count() == audit["REGISTROS_ELIMINADOS"]
+    for query in (
+        R.share_by_gender, R.share_by_age_group, R.share_by_weapon, R.share_by_zone, R.share_by_time_band,
+        R.count_by_weekday, R.count_by_department, R.gender_age_crosstab, R.weighted_count_by_department,
+        R.time_band_by_zone, R.municipality_share_within_department, R.daily_incidents_by_department,
+        R.monthly_trend_by_department, R.weekday_hour_matrix, R.chart_weapon_counts, R.chart_time_band_order,
+    ):
+        assert query(spark, odd).agg(F.sum("TOTAL")).first()[0] == cleaned, query.__name__
