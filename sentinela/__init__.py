@@ -9,6 +9,6 @@ state, over Kafka or a folder of message files.
 
 Every operator is a lazy ``DataFrame -> DataFrame`` function built from
 native Spark expressions, so Catalyst can prune, push down and pipeline it.
+Report functions in ``sentinela.plans`` take a session and a table folder;
+``python -m sentinela`` runs the batch report, the monitor and publishing.
 """
-
-__all__ = ["schemas"]
