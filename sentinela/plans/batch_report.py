@@ -21,8 +21,8 @@ from sentinela.sources.incidents import read_incidents
 from sentinela.workspace import new_folder
 
 # Report name, its grouping keys, whether it carries a share, and its row limit.
+# The dataset overview (rows left after cleaning) comes from the cleaning audit.
 REPORTS = [
-    ("dataset_overview", [], False, None),
     ("top_departments", ["DEPARTAMENTO"], False, 10),
     ("share_by_gender", ["GENERO"], True, None),
     ("share_by_age_group", ["GRUPO_ETARIO"], True, None),
@@ -63,17 +63,29 @@ def _text(c: str) -> Column:
     return F.col(c).cast("string")
 
 
-def stacked_reports(counts: DataFrame) -> DataFrame:
-    """The ten reports cut from the grouping-sets counts, stacked in long form."""
+def stacked_reports(counts: DataFrame, audit: DataFrame) -> DataFrame:
+    """The ten reports, stacked in long form: the overview from the audit, the rest from the counts.
+
+    The audit is a plain global aggregate, so it has its one row even for an
+    empty input, where grouping sets give no grand-total row.
+    """
     columns = _grouping_columns()
-    overall = counts.where(F.col("_set") == _grouping_id([], columns))
-    whole = overall.agg(F.max("TOTAL")).scalar()
-    parts = []
+    cleaned_rows = F.col("REGISTROS_FINALES")
+    whole = audit.select(cleaned_rows).scalar()
+    parts = [
+        audit.select(
+            F.lit("dataset_overview").alias("REPORTE"),
+            F.lit(None).cast("string").alias("CLAVE_1"),
+            F.lit(None).cast("string").alias("CLAVE_2"),
+            cleaned_rows.alias("TOTAL"),
+            F.lit(None).cast("double").alias("PORCENTAJE"),
+        )
+    ]
     for name, keys, with_share, limit in REPORTS:
         rows = counts.where(F.col("_set") == _grouping_id(keys, columns))
         if limit is not None:
             rows = rows.orderBy(F.col("TOTAL").desc(), *[F.col(k).asc_nulls_first() for k in keys]).limit(limit)
-        first = _text(keys[0]) if keys else F.lit(None).cast("string")
+        first = _text(keys[0])
         second = _text(keys[1]) if len(keys) > 1 else F.lit(None).cast("string")
         share = percent_half_up(F.col("TOTAL"), whole) if with_share else F.lit(None).cast("double")
         parts.append(
@@ -107,7 +119,8 @@ def run_incident_report(spark: SparkSession, raw: DataFrame, output: str | None
     report_counts(clean_incidents(raw)).write.parquet(f"{run}/counts")
     counts = spark.read.parquet(f"{run}/counts").persist()
     try:
-        stacked_reports(counts).write.partitionBy("REPORTE").parquet(f"{run}/reports")
+        stacked = stacked_reports(counts, spark.read.parquet(f"{run}/audit"))
+        stacked.write.partitionBy("REPORTE").parquet(f"{run}/reports")
     finally:
         counts.unpersist()
     return spark.read.parquet(f"{run}/reports").select(*STACKED_COLUMNS)

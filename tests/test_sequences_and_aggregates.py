@@ -151,3 +151,10 @@ def test_group_totals_add_up_to_the_cleaned_rows(spark, odd):
         R.monthly_trend_by_department, R.weekday_hour_matrix, R.chart_weapon_counts, R.chart_time_band_order,
     ):
         assert query(spark, odd).agg(F.sum("TOTAL")).first()[0] == cleaned, query.__name__
+
+
+def test_batch_report_of_an_empty_input(spark, scratch):
+    empty = spark.createDataFrame([], INCIDENT_SCHEMA)
+    stacked = B.run_incident_report(spark, empty, f"{scratch}/out")
+    got = [tuple(r) for r in stacked.collect()]
+    assert got == [("dataset_overview", None, None, 0, None)]
