@@ -128,7 +128,16 @@ def rollup_counts(df: DataFrame, keys: list[str], *, name: str = "TOTAL", level:
     a subtotal row from a real null key.
     """
     depth = sum((F.grouping(k) for k in keys[1:]), F.grouping(keys[0]))
-    return df.rollup(*keys).agg(_rows().alias(name), depth.cast("int").alias(level)).select(level, *keys, name)
+    rolled = df.rollup(*keys).agg(_rows().alias(name), depth.cast("int").alias(level)).select(level, *keys, name)
+    # ROLLUP gives no grand-total row for an empty input. Adding a zero grand-total
+    # row and summing again over the small rolled-up result keeps one scan of the
+    # input and always yields that row.
+    zero = df.sparkSession.range(1).select(
+        F.lit(len(keys)).alias(level),
+        *[F.lit(None).cast(df.schema[k].dataType).alias(k) for k in keys],
+        F.lit(0).cast("long").alias(name),
+    )
+    return rolled.unionByName(zero).groupBy(level, *keys).agg(F.sum(name).alias(name))
 
 
 def change_over_previous(

@@ -158,3 +158,17 @@ def test_batch_report_of_an_empty_input(spark, scratch):
     stacked = B.run_incident_report(spark, empty, f"{scratch}/out")
     got = [tuple(r) for r in stacked.collect()]
     assert got == [("dataset_overview", None, None, 0, None)]
+
+
+def test_every_incident_report_runs_on_an_empty_table(spark, scratch):
+    spark.createDataFrame([], INCIDENT_SCHEMA).write.parquet(f"{scratch}/incident_reports.parquet")
+    fixed = {"cleaning_audit_report": 1, "dataset_overview": 1, "incident_quality_profile": 9,
+             "department_municipality_rollup": 1}
+    names = [n for n in dir(R) if not n.startswith("_") and n not in ("cleaned_incidents", "new_folder",
+             "read_incidents", "clean_incidents", "cleaning_audit", "duplicate_rows", "fill_missing_labels",
+             "quality_profile", "quarantine_incidents", "plain_upper") and callable(getattr(R, n))
+             and getattr(getattr(R, n), "__module__", "") == R.__name__]
+    assert len(names) >= 35
+    for name in names:
+        got = getattr(R, name)(spark, scratch).count()
+        assert got == fixed.get(name, 0), name
