@@ -14,6 +14,8 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 # Trigger value meaning "process everything available now, then stop".
 AVAILABLE_NOW = "available-now"
+# Folder inside an update log that holds its compacted snapshots (ignored by log reads).
+BASE_FOLDER = "_base"
 
 
 def _with_trigger(writer: DataStreamWriter, trigger: str) -> DataStreamWriter:
@@ -106,17 +108,59 @@ def write_update_log(
     return _with_trigger(writer, trigger).start()
 
 
+def _latest_rows(log: DataFrame, keys: list[str], rest: list[str]) -> DataFrame:
+    row = F.max_by(F.struct(*[F.col(c) for c in rest]), F.col("batch_id"))
+    return log.groupBy(*keys).agg(row.alias("_row")).select(*keys, *[F.col(f"_row.{c}").alias(c) for c in rest])
+
+
+def _latest_base(spark: SparkSession, table: str, schema: T.StructType) -> tuple[DataFrame | None, int]:
+    """The newest compacted snapshot of an update log and the last batch it covers (-1 if none)."""
+    based = T.StructType(list(schema.fields) + [T.StructField("upto", T.LongType())])
+    bases = read_or_empty(spark, f"{table}/{BASE_FOLDER}", based)
+    upto = bases.agg(F.max("upto")).first()[0]
+    if upto is None:
+        return None, -1
+    return bases.where(F.col("upto") == upto).drop("upto"), upto
+
+
 def read_latest(spark: SparkSession, table: str, keys: list[str], schema: T.StructType) -> DataFrame:
     """Current rows of an update log: for each key, its row from the latest batch.
 
-    ``schema`` is the aggregate's schema; the merge is a partial/final
-    aggregate, so it stays distributed however long the log grows.
+    ``schema`` is the aggregate's schema. When the log has been compacted,
+    only batches after the newest snapshot are read (partition pruning on
+    ``batch_id``) and merged over it. The merge is a partial/final
+    aggregate, so it stays distributed.
     """
     logged = T.StructType(list(schema.fields) + [T.StructField("batch_id", T.LongType())])
     log = read_or_empty(spark, table, logged)
     rest = [c for c in schema.names if c not in keys]
-    row = F.max_by(F.struct(*[F.col(c) for c in rest]), F.col("batch_id"))
-    return log.groupBy(*keys).agg(row.alias("_row")).select(*keys, *[F.col(f"_row.{c}").alias(c) for c in rest])
+    base, upto = _latest_base(spark, table, schema)
+    if base is None:
+        return _latest_rows(log, keys, rest)
+    newer = log.where(F.col("batch_id") > F.lit(upto)).select(*schema.names, "batch_id")
+    return _latest_rows(base.withColumn("batch_id", F.lit(upto)).unionByName(newer), keys, rest)
+
+
+def compact_update_log(spark: SparkSession, table: str, keys: list[str], schema: T.StructType) -> int:
+    """Write the current rows of an update log as a snapshot; return the last batch it covers.
+
+    Later reads merge only the batches after the snapshot. Nothing is deleted:
+    older batch folders stay for audit and can be expired by storage policy.
+    """
+    logged = T.StructType(list(schema.fields) + [T.StructField("batch_id", T.LongType())])
+    upto = read_or_empty(spark, table, logged).agg(F.max("batch_id")).first()[0]
+    if upto is None:
+        return -1
+    # Only batches up to ``upto`` go into the snapshot, even if the stream appends more meanwhile.
+    base, base_upto = _latest_base(spark, table, schema)
+    log = read_or_empty(spark, table, logged).where(F.col("batch_id") <= F.lit(upto))
+    rest = [c for c in schema.names if c not in keys]
+    if base is not None:
+        log = base.withColumn("batch_id", F.lit(base_upto)).unionByName(
+            log.where(F.col("batch_id") > F.lit(base_upto)).select(*schema.names, "batch_id")
+        )
+    _latest_rows(log, keys, rest).write.mode("overwrite").parquet(f"{table}/{BASE_FOLDER}/upto={upto}")
+    return upto
 
 
 def run_to_end(*queries: StreamingQuery) -> None:
