@@ -36,8 +36,10 @@ def write_snapshot(
     """Complete mode: replace the table at ``table`` with the whole aggregate at each trigger.
 
     A retried micro-batch rewrites the same full table, so the result is
-    idempotent. With ``flatten_window`` the window struct becomes
-    ``window_start`` and ``window_end`` columns.
+    idempotent. A reader that lists the folder during a rewrite can find it
+    empty; consumers that need an atomic swap should read between triggers
+    or use a transactional table format. With ``flatten_window`` the window
+    struct becomes ``window_start`` and ``window_end`` columns.
     """
 
     def replace(batch: DataFrame, _epoch: int) -> None:
