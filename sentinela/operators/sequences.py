@@ -9,7 +9,7 @@ from earlier chunks comes from a small per-chunk summary.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sentinela.functions.numeric import percent_half_up
@@ -93,3 +93,47 @@ def late_rate(
         .agg(F.count(F.lit(1)).alias("REGISTROS"), F.count_if(late).alias("TARDIOS"))
         .withColumn("PORCENTAJE", percent_half_up(F.col("TARDIOS"), F.col("REGISTROS")))
     )
+
+
+def activity_bursts(
+    events: DataFrame,
+    key: str,
+    time_column: str,
+    gap_seconds: int,
+    counts: dict[str, Column] | None = None,
+    *,
+    start: str = "INICIO",
+    end: str = "FIN",
+    total: str = "TOTAL",
+) -> DataFrame:
+    """Maximal runs of a key's events no more than ``gap_seconds`` apart, one row per run.
+
+    Events are first combined into one row per key and minute (partial
+    aggregation, so a hot key is reduced map-side). Two events of the same
+    minute are less than a minute apart, so a run never breaks inside a
+    minute when the gap is at least 60 seconds; runs are then found by
+    ordering at most one row per key and minute, a number bounded by the time
+    span rather than by the data volume. ``counts`` adds, per run, the
+    number of events meeting each condition.
+    """
+    if gap_seconds < 60:
+        raise ValueError("gap_seconds must be at least 60 for minute pre-aggregation to be exact")
+    counts = counts or {}
+    ts = F.col(time_column)
+    minute = F.floor(F.unix_micros(ts) / F.lit(60_000_000)).cast("long")
+    buckets = events.where(F.col(key).isNotNull() & ts.isNotNull()).groupBy(key, minute.alias("_minute")).agg(
+        F.min(ts).alias("_first"),
+        F.max(ts).alias("_last"),
+        F.count(F.lit(1)).alias("_n"),
+        *[F.count_if(cond).alias(f"_c_{name}") for name, cond in counts.items()],
+    )
+    ordered = Window.partitionBy(key).orderBy("_minute")
+    gap = F.unix_micros(F.col("_first")) - F.unix_micros(F.lag("_last").over(ordered))
+    starts = buckets.withColumn("_new", F.when(gap.isNull() | (gap > F.lit(gap_seconds * 1_000_000)), 1).otherwise(0))
+    runs = starts.withColumn("_run", F.sum("_new").over(ordered.rowsBetween(Window.unboundedPreceding, 0)))
+    return runs.groupBy(key, "_run").agg(
+        F.min("_first").alias(start),
+        F.max("_last").alias(end),
+        F.sum("_n").alias(total),
+        *[F.sum(f"_c_{name}").alias(name) for name in counts],
+    ).drop("_run")

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from sentinela.functions.labels import plain_upper
 from sentinela.operators.aggregates import label_consistency
-from sentinela.operators.sequences import late_rate, late_records
+from sentinela.operators.sequences import activity_bursts, late_rate, late_records
 from sentinela.schemas import EVENT_FIELDS, RECORD_TIME, WATERMARK_DELAY
 from sentinela.sources.messages import MESSAGE_TABLE, publish_message_files, read_messages, stream_message_files
 from sentinela.sources.tables import read_table
@@ -169,6 +169,19 @@ def stream_alert_sink(spark: SparkSession, folder: str) -> DataFrame:
     return replay_append(spark, "stream_alert_sink", risk_alerts(decoded_stream(spark, folder)))
 
 
+def alert_bursts_by_sensor(spark: SparkSession, folder: str, gap_minutes: int = 10) -> DataFrame:
+    """Bursts of high-risk alerts per sensor: alerts no more than ``gap_minutes`` apart form one burst.
+
+    One row per burst with its first and last alert time, its alerts and how
+    many of them were critical; a long burst marks a sustained incident.
+    """
+    alerts = risk_alerts(decode_messages(read_messages(spark, folder)))
+    return activity_bursts(
+        alerts, "sensor_id", RECORD_TIME, gap_minutes * 60,
+        {"criticas": F.col("nivel_riesgo") == F.lit("CRITICO")}, total="total_alertas",
+    )
+
+
 def stream_alerts_by_department_window(spark: SparkSession, folder: str) -> DataFrame:
     """Alerts per minute, department and risk level, complete mode."""
     alerts = risk_alerts(decoded_stream(spark, folder))

@@ -226,3 +226,23 @@ FROM (SELECT sensor_id, epoch_us(kafka_timestamp) / 1000000.0 - "timestamp" AS g
       FROM decoded WHERE sensor_id IS NOT NULL)
 GROUP BY sensor_id"""
 )
+
+ALERT_BURSTS_BY_SENSOR_SQL = _over_decoded(
+    """SELECT sensor_id, min(kafka_timestamp) AS INICIO, max(kafka_timestamp) AS FIN,
+       CAST(count(*) AS BIGINT) AS total_alertas,
+       CAST(count(*) FILTER (WHERE nivel_riesgo = 'CRITICO') AS BIGINT) AS criticas
+FROM (
+  SELECT *, sum(nueva) OVER (PARTITION BY sensor_id ORDER BY kafka_timestamp
+                             ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS rafaga
+  FROM (
+    SELECT sensor_id, kafka_timestamp, nivel_riesgo,
+           CASE WHEN lag(kafka_timestamp) OVER w IS NULL
+                  OR epoch_us(kafka_timestamp) - epoch_us(lag(kafka_timestamp) OVER w) > 600000000
+                THEN 1 ELSE 0 END AS nueva
+    FROM decoded
+    WHERE sensor_id IS NOT NULL AND nivel_riesgo IN ('ALTO', 'CRITICO')
+    WINDOW w AS (PARTITION BY sensor_id ORDER BY kafka_timestamp)
+  )
+)
+GROUP BY sensor_id, rafaga"""
+)
