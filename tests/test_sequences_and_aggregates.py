@@ -195,3 +195,22 @@ def test_activity_bursts_match_brute_force(spark):
     got = activity_bursts(df, "sensor_id", "t", 600).select("sensor_id", "INICIO", "FIN", "TOTAL").collect()
     assert sorted(tuple(r) for r in got) == sorted(expected)
     assert len(expected) == 5  # sensor 1: three bursts (601 s splits, 600 s does not); sensor 2: two
+
+
+def test_sequence_plans_never_order_a_whole_partition(spark, sf001):
+    from sentinela.operators.sequences import late_records
+    from sentinela.plans import sensor_reports as S
+    from sentinela.sources.messages import read_messages
+
+    late_plan = _plan(late_records(read_messages(spark, sf001)))
+    blocks = [b.splitlines() for b in late_plan.split("\n\n") if ") Window" in b.splitlines()[0]]
+    # Windows over raw records (their input carries the offset) must partition by the offset chunk too.
+    raw = [b for b in blocks if "offset" in b[1]]
+    assert raw
+    for block in raw:
+        partition_keys = block[2].split("], [")[1]
+        assert "_chunk" in partition_keys and "partition" in partition_keys
+    burst_plan = _plan(S.alert_bursts_by_sensor(spark, sf001))
+    assert "partial_count" in burst_plan or "partial_min" in burst_plan
+    first_window = burst_plan.index("Window")
+    assert burst_plan.index("HashAggregate") < first_window
