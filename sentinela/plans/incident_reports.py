@@ -70,12 +70,19 @@ def incident_quarantine(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def incident_quality_profile(spark: SparkSession, folder: str) -> DataFrame:
-    """Nulls, blanks and unparsable values per raw column, in one pass."""
+    """Nulls, blanks and unparsable values per raw column, in one pass.
+
+    Tells how much of each column the reports can trust before reading them.
+    """
     return quality_profile(read_incidents(spark, folder))
 
 
 def duplicate_incident_rows(spark: SparkSession, folder: str) -> DataFrame:
-    """Raw rows occurring more than once, with their number of copies."""
+    """Raw rows occurring more than once, with their number of copies.
+
+    Repeated rows count in every report; this shows how much of a count
+    may come from double filing.
+    """
     return duplicate_rows(read_incidents(spark, folder))
 
 
@@ -200,7 +207,11 @@ def weekday_hour_matrix(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def year_over_year_by_department(spark: SparkSession, folder: str) -> DataFrame:
-    """Yearly rows per department with the previous year's count and the change."""
+    """Yearly rows per department with the previous year's count and the change.
+
+    Only the immediately preceding year counts as previous, so a gap year
+    never produces a misleading change.
+    """
     return agg.change_over_previous(cleaned_incidents(spark, folder), "DEPARTAMENTO", "ANIO")
 
 

@@ -108,23 +108,39 @@ def replay_update(spark: SparkSession, name: str, aggregate: DataFrame, keys: li
 
 
 def stream_decode_messages(spark: SparkSession, folder: str) -> DataFrame:
-    """Every topic record decoded into key, record time and the twelve payload fields."""
+    """Every topic record decoded into key, record time and the twelve payload fields.
+
+    The typed event table every other sensor report starts from; malformed
+    payloads keep their row (with null fields) so nothing is silently lost.
+    """
     return replay_append(spark, "stream_decode_messages", decoded_stream(spark, folder))
 
 
 def stream_malformed_messages(spark: SparkSession, folder: str) -> DataFrame:
-    """Records whose payload is not one JSON object, written to a quarantine folder."""
+    """Records whose payload is not one JSON object, written to a quarantine folder.
+
+    Lets operators see and replay what the producers broke instead of
+    counting it as null events only.
+    """
     return replay_append(spark, "stream_malformed_messages", malformed_messages(message_stream(spark, folder)))
 
 
 def stream_key_payload_mismatch(spark: SparkSession, folder: str) -> DataFrame:
-    """Records whose key differs from the event type in their payload."""
+    """Records whose key differs from the event type in their payload.
+
+    The key drives topic partitioning, so a wrong key routes events
+    unevenly; listing them points at the faulty producer.
+    """
     decoded = decoded_stream(spark, folder, keep=("partition", "offset"))
     return replay_append(spark, "stream_key_payload_mismatch", key_payload_mismatch(decoded))
 
 
 def stream_duplicate_deliveries(spark: SparkSession, folder: str) -> DataFrame:
-    """Groups of records with identical key, payload bytes and record time, delivered twice or more."""
+    """Groups of records with identical key, payload bytes and record time, delivered twice or more.
+
+    Measures at-least-once redelivery, which inflates every count that does
+    not remove it.
+    """
     messages = read_messages(spark, folder)
     return (
         messages.groupBy("key", "value", "timestamp")
@@ -145,7 +161,11 @@ def sensor_place_consistency(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def late_record_audit(spark: SparkSession, folder: str, delay_seconds: float = 120.0) -> DataFrame:
-    """Records more than the watermark delay behind their partition, written to a side output."""
+    """Records more than the watermark delay behind their partition, written to a side output.
+
+    These are the records an append- or update-mode window would drop; the
+    side output keeps them for correction and shows whether the delay fits.
+    """
     target = new_folder(spark, "late_record_audit")
     late_records(read_messages(spark, folder), delay_seconds).write.parquet(target)
     return spark.read.parquet(target)
@@ -160,7 +180,10 @@ def late_record_rate_by_partition(spark: SparkSession, folder: str, delay_second
 
 
 def stream_risk_alerts(spark: SparkSession, folder: str) -> DataFrame:
-    """High and critical risk events, passed on in append mode."""
+    """High and critical risk events, passed on in append mode.
+
+    The feed an on-call team or dispatcher subscribes to.
+    """
     return replay_append(spark, "stream_risk_alerts", risk_alerts(decoded_stream(spark, folder)))
 
 
@@ -202,7 +225,10 @@ def stream_alert_rate_by_municipality(spark: SparkSession, folder: str) -> DataF
 
 
 def stream_type_window(spark: SparkSession, folder: str) -> DataFrame:
-    """Per minute and event type: events, mean temperature and humidity, complete mode."""
+    """Per minute and event type: events, mean temperature and humidity, complete mode.
+
+    The main live dashboard: how many thefts, alerts and emergencies each minute.
+    """
     agg = W.type_window(decoded_stream(spark, folder), watermark=WATERMARK_DELAY)
     return replay_complete(spark, "stream_type_window", agg)
 
@@ -284,7 +310,11 @@ def sensor_daily_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_sensor_latest(spark: SparkSession, folder: str) -> DataFrame:
-    """Latest reading of every sensor, upserted as records arrive (update mode)."""
+    """Latest reading of every sensor, upserted as records arrive (update mode).
+
+    A map of current conditions per sensor; late records never overwrite a
+    newer reading.
+    """
     events = decoded_stream(spark, folder, keep=("partition", "offset"))
     values = ["departamento", "municipio", "tipo_evento", "nivel_riesgo", "temperatura", "humedad"]
     latest = W.latest_by_key(events, "sensor_id", [RECORD_TIME, "partition", "offset"], values)
