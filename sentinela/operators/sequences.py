@@ -137,3 +137,21 @@ def activity_bursts(
         F.sum("_n").alias(total),
         *[F.sum(f"_c_{name}").alias(name) for name in counts],
     ).drop("_run")
+
+
+def silences(
+    events: DataFrame, key: str, time_column: str, gap_seconds: int, *, since: str = "DESDE", until: str = "HASTA"
+) -> DataFrame:
+    """Stretches longer than ``gap_seconds`` with no event of a key: last event before, first after, minutes.
+
+    Built on ``activity_bursts``: consecutive runs of a key are separated by
+    more than the gap by construction, so each pair of neighbouring runs is
+    one silence. The ordering runs over runs, never over raw events.
+    """
+    runs = activity_bursts(events, key, time_column, gap_seconds, start="_inicio", end="_fin", total="_n")
+    previous_end = F.lag("_fin").over(Window.partitionBy(key).orderBy("_inicio"))
+    minutes = (F.unix_micros(F.col("_inicio")) - F.unix_micros(previous_end)) / F.lit(60_000_000.0)
+    return (
+        runs.select(key, previous_end.alias(since), F.col("_inicio").alias(until), minutes.alias("MINUTOS"))
+        .where(F.col(since).isNotNull())
+    )

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from sentinela.functions.labels import plain_upper
 from sentinela.operators.aggregates import label_consistency
-from sentinela.operators.sequences import activity_bursts, late_rate, late_records
+from sentinela.operators.sequences import activity_bursts, late_rate, late_records, silences
 from sentinela.schemas import EVENT_FIELDS, RECORD_TIME, WATERMARK_DELAY
 from sentinela.sources.messages import MESSAGE_TABLE, publish_message_files, read_messages, stream_message_files
 from sentinela.sources.tables import read_table
@@ -205,6 +205,16 @@ def alert_bursts_by_sensor(spark: SparkSession, folder: str, gap_minutes: int =
     )
 
 
+def sensor_silence_gaps(spark: SparkSession, folder: str, gap_minutes: int = 60) -> DataFrame:
+    """Per sensor, each stretch of more than ``gap_minutes`` without any decoded record.
+
+    A sensor that goes quiet may be broken or disconnected; each row gives
+    the last record before the silence, the first after it and the minutes between.
+    """
+    events = decode_messages(read_messages(spark, folder))
+    return silences(events, "sensor_id", RECORD_TIME, gap_minutes * 60)
+
+
 def stream_alerts_by_department_window(spark: SparkSession, folder: str) -> DataFrame:
     """Alerts per minute, department and risk level, complete mode."""
     alerts = risk_alerts(decoded_stream(spark, folder))

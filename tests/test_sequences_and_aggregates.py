@@ -214,3 +214,16 @@ def test_sequence_plans_never_order_a_whole_partition(spark, sf001):
     assert "partial_count" in burst_plan or "partial_min" in burst_plan
     first_window = burst_plan.index("Window")
     assert burst_plan.index("HashAggregate") < first_window
+
+
+def test_silences_match_brute_force(spark):
+    from sentinela.operators.sequences import silences
+
+    # Made-up record times for one sensor, with silences just under, at and over one hour.
+    base = datetime.datetime(2024, 3, 4, 0, 0, 0)
+    secs = [0, 10, 3610, 7210.5, 7211, 10900, 14500, 14501]
+    times = [base + datetime.timedelta(seconds=s) for s in secs]
+    df = spark.createDataFrame([(5, t) for t in times], "sensor_id int, t timestamp")
+    got = sorted(tuple(r) for r in silences(df, "sensor_id", "t", 3600).collect())
+    expected = [(5, a, b, (b - a).total_seconds() / 60) for a, b in zip(times, times[1:]) if (b - a).total_seconds() > 3600]
+    assert got == sorted(expected) and len(expected) == 2
