@@ -99,7 +99,7 @@ def share_within(
 
 def top_per_group(
     df: DataFrame,
-    group: str,
+    group: str | list[str],
     value: str,
     *,
     name: str = "TOTAL",
@@ -110,15 +110,16 @@ def top_per_group(
     Counts (group, value) pairs with partial aggregation, then ranks the
     few values of each group with a window over that small result.
     """
-    counts = count_by(df, [group, value], name)
-    w = Window.partitionBy(group)
+    groups = [group] if isinstance(group, str) else list(group)
+    counts = count_by(df, [*groups, value], name)
+    w = Window.partitionBy(*groups)
     ranked = counts.withColumns(
         {
             "_rank": F.row_number().over(w.orderBy(F.col(name).desc(), F.col(value).asc_nulls_first())),
             group_total: F.sum(name).over(w),
         }
     )
-    return ranked.where(F.col("_rank") == 1).select(group, value, name, group_total)
+    return ranked.where(F.col("_rank") == 1).select(*groups, value, name, group_total)
 
 
 def rollup_counts(df: DataFrame, keys: list[str], *, name: str = "TOTAL", level: str = "NIVEL") -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sentinela.functions.labels import plain_upper
+from sentinela.functions.numeric import percent_half_up
 from sentinela.operators import aggregates as agg
 from sentinela.operators.cleaning import (
     clean_incidents,
@@ -183,6 +184,16 @@ def top_weapon_per_department(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def incident_hotspot_hours(spark: SparkSession, folder: str) -> DataFrame:
+    """Per municipality, the hour of day with the most incidents and its share, for patrol planning.
+
+    Only rows with an hour in 0..23 take part; ties go to the earliest hour.
+    """
+    timed = cleaned_incidents(spark, folder).where(F.col("HORA_INT").between(0, 23))
+    top = agg.top_per_group(timed, ["DEPARTAMENTO", "MUNICIPIO"], "HORA_INT", group_total="TOTAL_MUNICIPIO")
+    return top.withColumn("PORCENTAJE", percent_half_up(F.col("TOTAL"), F.col("TOTAL_MUNICIPIO")))
+
+
 def approx_distinct_municipalities(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated distinct municipality spellings per department."""
     return agg.approx_distinct_by(cleaned_incidents(spark, folder), "DEPARTAMENTO", "MUNICIPIO", "MUNICIPIOS")

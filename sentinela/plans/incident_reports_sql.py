@@ -267,6 +267,18 @@ def _stacked(report: str, sql: str, first: str | None, second: str | None, total
     return f"SELECT '{report}' AS REPORTE, {one} AS CLAVE_1, {two} AS CLAVE_2, {total} AS TOTAL, {pct} AS PORCENTAJE FROM ({sql})"
 
 
+INCIDENT_HOTSPOT_HOURS_SQL = _over_cleaned(
+    """SELECT DEPARTAMENTO, MUNICIPIO, HORA_INT, CAST(TOTAL AS BIGINT) AS TOTAL,
+       CAST(TOTAL_MUNICIPIO AS BIGINT) AS TOTAL_MUNICIPIO,
+       ((TOTAL * 20000 + TOTAL_MUNICIPIO) // (2 * TOTAL_MUNICIPIO)) / 100.0 AS PORCENTAJE
+FROM (SELECT DEPARTAMENTO, MUNICIPIO, HORA_INT, count(*) AS TOTAL,
+             sum(count(*)) OVER (PARTITION BY DEPARTAMENTO, MUNICIPIO) AS TOTAL_MUNICIPIO,
+             row_number() OVER (PARTITION BY DEPARTAMENTO, MUNICIPIO ORDER BY count(*) DESC, HORA_INT ASC) AS rn
+      FROM cleaned WHERE HORA_INT BETWEEN 0 AND 23 GROUP BY DEPARTAMENTO, MUNICIPIO, HORA_INT)
+WHERE rn = 1"""
+)
+
+
 # The batch job's ten reports stacked in long form, one statement per report.
 BATCH_INCIDENT_REPORT_SQL = "\nUNION ALL\n".join(
     [
