@@ -26,3 +26,17 @@ def test_monitor_job_runs_until_timeout(spark, sf001, scratch):
     main(["monitor", "--files", f"{scratch}/topic", "--root", f"{scratch}/monitor", "--timeout", "25"])
     assert spark.read.parquet(f"{scratch}/monitor/eventos/output").count() == read_messages(spark, sf001).count()
     assert spark.streams.active == []
+
+
+def test_batch_report_job_reads_csv(spark, sf001, scratch):
+    from sentinela.sources.incidents import read_incidents
+
+    incidents = read_incidents(spark, sf001)
+    (
+        incidents.write.option("header", True).option("quote", '"').option("escape", '"')
+        .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+        .csv(f"{scratch}/csv")
+    )
+    main(["batch-report", "--csv", f"{scratch}/csv", "--output", f"{scratch}/out"])
+    from_csv = spark.read.parquet(f"{scratch}/out/reports").where("REPORTE = 'dataset_overview'").first()["TOTAL"]
+    assert from_csv == R.dataset_overview(spark, sf001).first()["TOTAL_REGISTROS"]
