@@ -94,7 +94,15 @@ def held_out_accuracy(readings: DataFrame, test_fraction: float = 0.2, seed: int
 
 
 def risk_level_classifier(spark: SparkSession, folder: str) -> DataFrame:
-    """Fit on the typed readings in ``folder`` and score every decoded topic record."""
+    """Fit on the typed readings in ``folder`` and score every decoded topic record.
+
+    Each record keeps its risk level as sent and, in ``nivel_canonico``, the
+    level that spelling stands for, so live accuracy can be tracked by
+    comparing it with ``prediccion``.
+    """
     model = fit_risk_model(read_table(spark, folder, "sensor_readings"))
     events = decode_messages(read_messages(spark, folder), keep=("partition", "offset"))
-    return score_events(model, events, ["partition", "offset", "sensor_id", "tipo_evento", "nivel_riesgo"])
+    events = events.withColumn("nivel_canonico", normalized_risk())
+    return score_events(
+        model, events, ["partition", "offset", "sensor_id", "tipo_evento", "nivel_riesgo", "nivel_canonico"]
+    )

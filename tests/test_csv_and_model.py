@@ -96,3 +96,14 @@ def test_csv_quoted_empty_is_text_and_unquoted_empty_is_null(spark, scratch):
         fh.write('"",,"",\n')
     got = tuple(read_incident_csv(spark, folder).first())
     assert got == ("", None, "", None, None, None, None, None, None)
+
+
+def test_classifier_query_scores_every_topic_record(spark, sf001):
+    from sentinela.plans.risk_model import risk_level_classifier
+
+    scored = risk_level_classifier(spark, sf001)
+    assert scored.columns == ["partition", "offset", "sensor_id", "tipo_evento", "nivel_riesgo", "nivel_canonico",
+                              "prediccion", "probabilidad"]
+    messages = spark.read.parquet(f"{sf001}/sensor_messages.parquet")
+    assert scored.count() == messages.count()
+    assert scored.where("prediccion IS NULL").count() == 0
