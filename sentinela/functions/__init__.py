@@ -1,16 +1,28 @@
 """Native Spark column expressions used by the operators."""
 
 from sentinela.functions.calendar import epoch_day, hour_of_day, strict_date, time_band, weekday_number
+from sentinela.functions.labels import canonical_risk, plain_upper
 from sentinela.functions.numeric import percent_half_up, ratio_half_up
-from sentinela.functions.payloads import decode_payload, encode_key, encode_payload, well_formed_object
+from sentinela.functions.payloads import (
+    decode_payload,
+    encode_key,
+    encode_payload,
+    parse_flagged,
+    payload_fields,
+    well_formed_object,
+)
 
 __all__ = [
+    "canonical_risk",
     "decode_payload",
     "encode_key",
     "encode_payload",
     "epoch_day",
     "hour_of_day",
+    "parse_flagged",
+    "payload_fields",
     "percent_half_up",
+    "plain_upper",
     "ratio_half_up",
     "strict_date",
     "time_band",
