@@ -6,6 +6,8 @@ same name and checkpoint resumes where it stopped and counts nothing twice.
 
 from __future__ import annotations
 
+import time
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -175,14 +177,25 @@ def run_to_end(*queries: StreamingQuery) -> None:
             raise err
 
 
-def run_until_any_stops(spark: SparkSession, queries: list[StreamingQuery], timeout: float | None = None) -> None:
-    """Wait until one query stops or fails (or ``timeout`` seconds pass), then stop them all."""
+def run_until_any_stops(queries: list[StreamingQuery], timeout: float | None = None) -> None:
+    """Wait until one of ``queries`` stops or fails (or ``timeout`` seconds pass), then stop them all.
+
+    Only these queries are watched: other queries of the session that ended
+    earlier do not cut the run short. A failure is re-raised after the stop.
+    """
+    deadline = None if timeout is None else time.monotonic() + timeout
     try:
-        spark.streams.awaitAnyTermination(timeout)
+        while all(q.isActive for q in queries):
+            if deadline is not None and time.monotonic() >= deadline:
+                break
+            queries[0].awaitTermination(0.5)
     finally:
         for q in queries:
             q.stop()
-        spark.streams.resetTerminated()
+    for q in queries:
+        err = q.exception()
+        if err is not None:
+            raise err
 
 
 def read_or_empty(spark: SparkSession, path: str, schema) -> DataFrame:
