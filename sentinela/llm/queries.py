@@ -7,10 +7,10 @@ compared between runs.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sentinela.llm import language, mixing, quality, simhash
+from sentinela.llm import language, mixing, private_data, quality, simhash
 from sentinela.llm.common import fold
 from sentinela.sources.tables import read_table
 
@@ -42,3 +42,19 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     model = language.learn_languages(docs.where(fold(F.col("doc_id"), 4) != 2))
     found = language.label_languages(docs, model)
     return found.select("doc_id", (fold(F.col("doc_id"), 4) == 2).alias("held_out"), "lang_pred", "score", "spans")
+
+
+def private_data_in_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data in every document: counts and digest of the rules' spans, and all spans as text."""
+    found = private_data.private_spans(read_table(spark, folder, "documents"))
+
+    def listed(spans: str) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("by_rule", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    return found.select(
+        "doc_id", *(count(k) for k in private_data.KINDS), F.sha2(listed("by_rule"), 256).alias("base_sha256"),
+        listed("spans").alias("spans"),
+    )
