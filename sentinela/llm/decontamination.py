@@ -8,15 +8,14 @@ up. Around each seed found in a document, a Smith-Waterman alignment scores the
 passage against the item: every word in common counts one, and every word
 changed, added or left out in between costs two.
 
-Words are runs of letters and digits in lower case, so that marks and line
-breaks hide nothing. The corpus is read twice, to count sequences and to find
+Words are compared in lower case and without punctuation, so that marks and
+line breaks hide nothing. The corpus is read twice, to count sequences and to find
 seeds; only passages around seeds are shuffled.
 """
 
 from __future__ import annotations
 
-import re
-from collections.abc import Iterator
+import string
 
 import numpy as np
 import pyarrow as pa
@@ -31,14 +30,20 @@ LEAST_ITEM_WORDS = 5
 FILTER_BITS = 1 << 25
 """Size of the filter that tasks hold; more test items than it suits cost time, not results."""
 
-WORDS = re.compile(r"[^\W_]+")
+QUOTES_AND_DASHES = "“”„‘’«»…–—"
+MARKS = bytes.maketrans(string.punctuation.encode(), b" " * len(string.punctuation))
 
 
-def plain_words(text: bytes) -> list[str]:
-    return WORDS.findall(text.decode("utf-8", "replace").lower())
+def plain_words(text: bytes) -> list[bytes]:
+    """Words in lower case, parted by white space and punctuation."""
+    lower = text.decode("utf-8", "replace").lower()
+    if not lower.isascii():
+        for mark in QUOTES_AND_DASHES:
+            lower = lower.replace(mark, " ")
+    return lower.encode().translate(MARKS).split()
 
 
-def sequence_keys(words: list[str], size: int) -> np.ndarray:
+def sequence_keys(words: list[bytes], size: int) -> np.ndarray:
     """A 64-bit key for each run of ``size`` words."""
     hashed = np.fromiter(map(xxhash.xxh64_intdigest, words), np.uint64, len(words))
     count = max(len(words) - size + 1, 0)
@@ -136,7 +141,7 @@ def _seeded_passages(docs: DataFrame, bits: np.ndarray, sizes: list[int], reach:
             for i in range(1, len(hits) + 1):
                 if i == len(hits) or hits[i][0] - hits[i - 1][0] > 2 * reach:
                     start, end = max(hits[first][0] - reach, 0), hits[i - 1][0] + reach
-                    rows.append((doc, text_key, start, " ".join(words[start:end]), list({key for _, key in hits[first:i]})))
+                    rows.append((doc, text_key, start, b" ".join(words[start:end]).decode(), list({key for _, key in hits[first:i]})))
                     first = i
         return dict(zip(("doc_id", "text_key", "start", "passage", "keys"), zip(*rows) if rows else [[]] * 5))
 
@@ -149,10 +154,10 @@ def _seeded_passages(docs: DataFrame, bits: np.ndarray, sizes: list[int], reach:
 def _align(pairs: DataFrame) -> DataFrame:
     def per_batch(batch: pa.RecordBatch) -> dict:
         scores = []
-        for item, passage in zip(byte_texts(batch, "item_text"), batch.column("passage").to_pylist()):
+        for item, passage in zip(byte_texts(batch, "item_text"), byte_texts(batch, "passage")):
             words = plain_words(item)
             numbers = {w: n for n, w in enumerate(words)}
-            text = np.array([numbers.get(w, -1) for w in passage.split(" ")])
+            text = np.array([numbers.get(w, -1) for w in passage.split(b" ")])
             scores.append(alignment_score(np.array([numbers[w] for w in words]), text) / len(words))
         return {c: batch.column(c) for c in ("doc_id", "text_key", "item_key")} | {"score": scores}
 
