@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sentinela.llm import language, mixing, private_data, quality, simhash
+from sentinela.llm import decontamination, language, main_text, mixing, neighbours, private_data, quality, simhash
 from sentinela.llm.common import fold
 from sentinela.sources.tables import read_table
 
@@ -58,3 +58,19 @@ def private_data_in_documents(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", *(count(k) for k in private_data.KINDS), F.sha2(listed("by_rule"), 256).alias("base_sha256"),
         listed("spans").alias("spans"),
     )
+
+
+def page_main_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Main text of every page and its length in characters."""
+    return main_text.main_texts(read_table(spark, folder, "pages")).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def leaked_test_items(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents that contain items of the benchmark, with the alignment score of each item."""
+    leaks = decontamination.leaked_items(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+    return leaks.select("doc_id", "item_id", "score")
+
+
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth id, out of all vectors."""
+    return neighbours.nearest_vectors(read_table(spark, folder, "embeddings"), F.col("vec_id") % 20 == 0, k=20)
