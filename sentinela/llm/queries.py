@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sentinela.llm import decontamination, language, main_text, mixing, neighbours, private_data, quality, simhash
+from sentinela.llm import decontamination, language, likelihood, main_text, mixing, neighbours, private_data, quality, simhash
 from sentinela.llm.common import fold
 from sentinela.sources.tables import read_table
 
@@ -74,3 +74,10 @@ def leaked_test_items(spark: SparkSession, folder: str) -> DataFrame:
 def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 nearest vectors of every twentieth id, out of all vectors."""
     return neighbours.nearest_vectors(read_table(spark, folder, "embeddings"), F.col("vec_id") % 20 == 0, k=20)
+
+
+def document_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
+    """Log-probability of every document; a seventh of the ids is held out of training."""
+    held_out = fold(F.col("doc_id"), 7) == 2
+    scored = likelihood.text_likelihoods(read_table(spark, folder, "documents"), ~held_out)
+    return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
