@@ -41,6 +41,7 @@ def _parser() -> argparse.ArgumentParser:
     monitor.add_argument("--topic", default=SENSOR_TOPIC)
     monitor.add_argument("--root", required=True, help="shared folder for checkpoints and outputs")
     monitor.add_argument("--min-partitions", type=int, help="split busy topic partitions over this many tasks")
+    monitor.add_argument("--output-mode", choices=["complete", "update"], default="complete", help="update keeps state bounded on endless runs")
     monitor.add_argument("--timeout", type=float, help="stop all queries after this many seconds")
 
     publish = jobs.add_parser("publish", help="publish sensor readings")
@@ -63,7 +64,7 @@ def main(argv: list[str] | None = None) -> None:
             messages = stream_kafka(spark, args.servers, args.topic, min_partitions=args.min_partitions)
         else:
             messages = stream_message_files(spark, args.files)
-        run_monitor(messages, args.root, args.timeout)
+        run_monitor(messages, args.root, args.timeout, output_mode=args.output_mode)
     elif args.job == "publish":
         messages = encode_events(read_table(spark, args.input, "sensor_readings"))
         if args.servers:

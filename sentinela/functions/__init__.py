@@ -4,28 +4,24 @@ from sentinela.functions.calendar import epoch_day, hour_of_day, strict_date, ti
 from sentinela.functions.labels import canonical_risk, plain_upper
 from sentinela.functions.numeric import percent_half_up, ratio_half_up
 from sentinela.functions.payloads import (
-    decode_payload,
     encode_key,
     encode_payload,
-    parse_flagged,
-    payload_fields,
-    well_formed_object,
+    parse_payload,
+    payload_object,
 )
 
 __all__ = [
     "canonical_risk",
-    "decode_payload",
     "encode_key",
     "encode_payload",
     "epoch_day",
     "hour_of_day",
-    "parse_flagged",
-    "payload_fields",
+    "parse_payload",
+    "payload_object",
     "percent_half_up",
     "plain_upper",
     "ratio_half_up",
     "strict_date",
     "time_band",
     "weekday_number",
-    "well_formed_object",
 ]

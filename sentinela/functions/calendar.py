@@ -36,11 +36,11 @@ def weekday_number(date: Column) -> Column:
 def hour_of_day(text: Column) -> Column:
     """Hour read from the first two characters of an ``HH:mm`` text.
 
-    Surrounding blanks are ignored and no range check is made, so ``25:00``
-    gives 25. Text that is not an integer, such as ``9:`` from ``9:15``,
+    Blanks among the two are ignored, so `` 9:15`` gives 9 and `` 07:15`` gives
+    0. No range check is made, so ``25:00`` gives 25. Text that is not an integer, such as ``9:`` from ``9:15``,
     gives null.
     """
-    return F.substring(F.trim(text), 1, 2).try_cast("int")
+    return F.trim(F.substring(text, 1, 2)).try_cast("int")
 
 
 def time_band(hour: Column, bands=TIME_BANDS, default: str = EARLY_HOURS_BAND) -> Column:

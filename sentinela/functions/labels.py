@@ -11,16 +11,16 @@ from pyspark.sql import functions as F
 
 from sentinela.schemas import RISK_LEVELS
 
-# Upper-case accented letters and their plain forms (Spanish place names and labels).
-ACCENTED = "ÁÉÍÓÚÜÑÀÈÌÒÙ"
-PLAIN = "AEIOUUNAEIOU"
+# Upper-case accented letters and their plain forms.
+ACCENTED = "ÀÁÂÃÄÅÇÈÉÊËÌÍÎÏÑÒÓÔÕÖÙÚÛÜÝ"
+PLAIN = "AAAAAACEEEEIIIINOOOOOUUUUY"
 
 
 def plain_upper(text: Column) -> Column:
     """Trimmed, upper-case text without accents, in composed or decomposed form, and single-spaced."""
-    upper = F.translate(F.upper(F.trim(text)), ACCENTED, PLAIN)
+    upper = F.translate(F.upper(text), ACCENTED, PLAIN)
     no_marks = F.regexp_replace(upper, r"\p{M}", "")
-    return F.regexp_replace(no_marks, r"\s+", " ")
+    return F.trim(F.regexp_replace(no_marks, r"[\s\p{Z}]+", " "))
 
 
 def canonical_risk(text: Column) -> Column:

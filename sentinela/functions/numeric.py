@@ -13,8 +13,7 @@ from pyspark.sql import functions as F
 
 def floor_div(a: Column, b: Column) -> Column:
     """Exact ``floor(a / b)`` of non-negative longs and a positive divisor."""
-    # a - (a mod b) is an exact multiple of b, so the division has no rounding.
-    return ((a - F.pmod(a, b)) / b).cast("long")
+    return F.call_function("div", a, F.nullif(b, F.lit(0)))
 
 
 def ratio_half_up(numerator: Column, denominator: Column, scale: int = 100, digits: int = 2) -> Column:

@@ -8,52 +8,34 @@ from pyspark.sql import types as T
 
 from sentinela.schemas import EVENT_SCHEMA
 
-# Column that receives the raw text of a record Jackson could not fully parse.
-CORRUPT_RECORD = "_corrupt_record"
-# Blanks JSON allows after the closing brace of an object.
-JSON_BLANKS = " \t\r\n"
+# Closes the array that wraps a payload for parsing; see parse_payload.
+_END_FIELD = "_end"
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
-def _closes_object(text: Column) -> Column:
-    return F.rtrim(text, F.lit(JSON_BLANKS)).endswith("}")
+def parse_payload(text: Column, schema: T.StructType = EVENT_SCHEMA) -> Column:
+    """What the parser makes of ``text``, for ``payload_object`` to judge.
 
-
-def well_formed_object(text: Column, parse_flagged: Column | None = None) -> Column:
-    """True when ``text`` is valid UTF-8 holding exactly one JSON object.
-
-    Null, empty, truncated and non-object payloads (arrays, numbers, ``null``)
-    and text with bytes after the object give false. ``parse_flagged`` may
-    carry the parser's corrupt-record flag; rows it clears skip the second
-    syntax check, which then runs only on the few flagged rows.
+    The text is parsed as the first of two elements of an array whose second
+    one is known. Truncated text, arrays, numbers, ``null`` and anything before
+    or after the object change that shape.
     """
-    syntax = F.json_object_keys(text).isNotNull()
-    if parse_flagged is not None:
-        syntax = ~parse_flagged | syntax
-    return F.coalesce(F.is_valid_utf8(text) & _closes_object(text) & syntax, F.lit(False))
-
-
-def parse_flagged(text: Column, schema: T.StructType = EVENT_SCHEMA) -> Column:
-    """``from_json`` of ``text`` with an extra corrupt-record field set on parse failures."""
-    flagged_schema = T.StructType(list(schema.fields) + [T.StructField(CORRUPT_RECORD, T.StringType())])
-    return F.from_json(text, flagged_schema, {"columnNameOfCorruptRecord": CORRUPT_RECORD})
-
-
-def payload_fields(text: Column, parsed: Column, schema: T.StructType = EVENT_SCHEMA) -> list[Column]:
-    """The payload fields of a ``parse_flagged`` result, all null unless the text is well formed."""
-    ok = well_formed_object(text, parsed[CORRUPT_RECORD].isNotNull())
-    return [F.when(ok, parsed[f.name]).alias(f.name) for f in schema.fields]
+    closed = T.StructType([*schema.fields, T.StructField(_END_FIELD, T.BooleanType())])
+    wrapped = F.concat(F.lit("["), text, F.lit(f',{{"{_END_FIELD}":true}}]'))
+    return F.struct(
+        F.is_valid_utf8(text).alias("is_text"), F.from_json(wrapped, T.ArrayType(closed), _STRICT).alias("elements")
+    )
 
 
-def decode_payload(value: Column, schema: T.StructType = EVENT_SCHEMA) -> Column:
-    """Struct of the payload fields parsed from a binary UTF-8 JSON value.
+def payload_object(parsed: Column) -> Column:
+    """Struct of the payload's fields, or null unless it was UTF-8 holding exactly one JSON object.
 
-    A field takes the member of exactly its name; a missing member, JSON
-    null or a value of the wrong type gives null for that field only. When
-    the value is not one well-formed object every field is null. The JSON
-    is parsed once; Jackson's corrupt-record column tells clean rows apart.
+    A field takes the member of exactly its name; a missing member, JSON null or
+    a value of the wrong type gives null for that field only.
     """
-    text = value.cast("string")
-    return F.struct(*payload_fields(text, parse_flagged(text, schema), schema))
+    elements = parsed["elements"]
+    one = parsed["is_text"] & (F.size(elements) == 2) & F.get(elements, F.lit(1))[_END_FIELD]
+    return F.when(one, F.get(elements, F.lit(0)))
 
 
 def encode_payload(fields: list[str]) -> Column:

@@ -144,14 +144,14 @@ def silences(
 ) -> DataFrame:
     """Stretches longer than ``gap_seconds`` with no event of a key: last event before, first after, minutes.
 
-    Built on ``activity_bursts``: consecutive runs of a key are separated by
-    more than the gap by construction, so each pair of neighbouring runs is
-    one silence. The ordering runs over runs, never over raw events.
+    A key that is still silent at the newest event of all has a null end, and
+    minutes up to that event. Built on ``activity_bursts``: consecutive runs of
+    a key are more than the gap apart, so each pair of neighbours is one
+    silence. The ordering runs over runs, never over raw events.
     """
     runs = activity_bursts(events, key, time_column, gap_seconds, start="_inicio", end="_fin", total="_n")
-    previous_end = F.lag("_fin").over(Window.partitionBy(key).orderBy("_inicio"))
-    minutes = (F.unix_micros(F.col("_inicio")) - F.unix_micros(previous_end)) / F.lit(60_000_000.0)
-    return (
-        runs.select(key, previous_end.alias(since), F.col("_inicio").alias(until), minutes.alias("MINUTOS"))
-        .where(F.col(since).isNotNull())
-    )
+    next_start = F.lead("_inicio").over(Window.partitionBy(key).orderBy("_inicio"))
+    silent = runs.select(key, F.col("_fin").alias(since), next_start.alias(until))
+    newest = events.select(F.max(time_column)).scalar()
+    length = F.unix_micros(F.coalesce(until, newest)) - F.unix_micros(since)
+    return silent.withColumn("MINUTOS", length / F.lit(60_000_000.0)).where(F.col("MINUTOS") > gap_seconds / 60)

@@ -20,8 +20,8 @@ FROM (
   SELECT DEPARTAMENTO, MUNICIPIO, FECHA_HECHO, HORA_HECHO, GENERO, GRUPO_ETARIO, ARMA_MEDIO, ZONA, CANTIDAD,
          CASE WHEN regexp_full_match(FECHA_HECHO, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
               THEN TRY_CAST(FECHA_HECHO AS DATE) END AS FECHA,
-         CASE WHEN regexp_full_match(substr(trim(HORA_HECHO), 1, 2), ' *[+-]?[0-9]+ *')
-              THEN CAST(trim(substr(trim(HORA_HECHO), 1, 2)) AS INTEGER) END AS HORA_INT
+         CASE WHEN regexp_full_match(substr(HORA_HECHO, 1, 2), ' *[+-]?[0-9]+ *')
+              THEN CAST(trim(substr(HORA_HECHO, 1, 2)) AS INTEGER) END AS HORA_INT
   FROM incident_reports
   WHERE DEPARTAMENTO IS NOT NULL AND MUNICIPIO IS NOT NULL AND GENERO IS NOT NULL
 )
@@ -219,7 +219,7 @@ def _profile_row(column: str) -> str:
             "OR TRY_CAST(FECHA_HECHO AS DATE) IS NULL)"
         )
     elif column == "HORA_HECHO":
-        hour = "substr(trim(HORA_HECHO), 1, 2)"
+        hour = "substr(HORA_HECHO, 1, 2)"
         invalid = (
             f"{filled} AND (NOT regexp_full_match({hour}, ' *[+-]?[0-9]+ *') "
             f"OR coalesce(TRY_CAST(trim({hour}) AS INTEGER) NOT BETWEEN 0 AND 23, TRUE))"

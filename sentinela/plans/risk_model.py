@@ -15,7 +15,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sentinela.functions.labels import canonical_risk
+from sentinela.functions.labels import canonical_risk, plain_upper
 from sentinela.sources.messages import read_messages
 from sentinela.sources.tables import read_table
 from sentinela.streaming.decode import decode_messages
@@ -43,7 +43,7 @@ def risk_features(events: DataFrame) -> DataFrame:
             f"{PREFIX}hora": F.substring(F.col("datetime"), 12, 2).try_cast("double"),
             f"{PREFIX}temperatura": F.when(temp != F.lit(FAULT_TEMPERATURE), temp),
             f"{PREFIX}humedad": F.col("humedad").cast("double"),
-            **{f"{PREFIX}{c}": F.coalesce(F.nullif(F.col(c), F.lit("")), F.lit(MISSING_CATEGORY)) for c in CATEGORICAL},
+            **{f"{PREFIX}{c}": F.coalesce(F.nullif(plain_upper(F.col(c)), F.lit("")), F.lit(MISSING_CATEGORY)) for c in CATEGORICAL},
         }
     )
 

@@ -35,6 +35,7 @@ from sentinela.streaming.sinks import (
     AVAILABLE_NOW,
     read_latest,
     read_or_empty,
+    read_snapshot,
     run_to_end,
     write_append_files,
     write_snapshot,
@@ -76,7 +77,7 @@ def replay_complete(spark: SparkSession, name: str, aggregate: DataFrame, *, fla
     )
     if flatten_window:
         return _read_flat(spark, table, aggregate)
-    return read_or_empty(spark, table, aggregate.schema)
+    return read_snapshot(spark, table, aggregate.schema)
 
 
 def _read_flat(spark: SparkSession, table: str, aggregate: DataFrame) -> DataFrame:
@@ -85,7 +86,7 @@ def _read_flat(spark: SparkSession, table: str, aggregate: DataFrame) -> DataFra
         F.col("window.end").alias("window_end"),
         *[c for c in aggregate.columns if c != "window"],
     )
-    return read_or_empty(spark, table, flat.schema)
+    return read_snapshot(spark, table, flat.schema)
 
 
 def replay_append(spark: SparkSession, name: str, stream: DataFrame) -> DataFrame:
@@ -210,6 +211,7 @@ def sensor_silence_gaps(spark: SparkSession, folder: str, gap_minutes: int = 60)
 
     A sensor that goes quiet may be broken or disconnected; each row gives
     the last record before the silence, the first after it and the minutes between.
+    A sensor that has not come back has no end; its minutes run to the topic's newest record.
     """
     events = decode_messages(read_messages(spark, folder))
     return silences(events, "sensor_id", RECORD_TIME, gap_minutes * 60)

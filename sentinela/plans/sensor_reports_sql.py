@@ -248,10 +248,10 @@ GROUP BY sensor_id, rafaga"""
 )
 
 SENSOR_SILENCE_GAPS_SQL = _over_decoded(
-    """SELECT sensor_id, anterior AS DESDE, kafka_timestamp AS HASTA,
-       (epoch_us(kafka_timestamp) - epoch_us(anterior)) / 60000000.0 AS MINUTOS
-FROM (SELECT sensor_id, kafka_timestamp,
-             lag(kafka_timestamp) OVER (PARTITION BY sensor_id ORDER BY kafka_timestamp) AS anterior
+    """SELECT sensor_id, kafka_timestamp AS DESDE, siguiente AS HASTA,
+       (epoch_us(coalesce(siguiente, ultimo)) - epoch_us(kafka_timestamp)) / 60000000.0 AS MINUTOS
+FROM (SELECT sensor_id, kafka_timestamp, (SELECT max(kafka_timestamp) FROM decoded) AS ultimo,
+             lead(kafka_timestamp) OVER (PARTITION BY sensor_id ORDER BY kafka_timestamp) AS siguiente
       FROM decoded WHERE sensor_id IS NOT NULL)
-WHERE anterior IS NOT NULL AND epoch_us(kafka_timestamp) - epoch_us(anterior) > 3600000000"""
+WHERE epoch_us(coalesce(siguiente, ultimo)) - epoch_us(kafka_timestamp) > 3600000000"""
 )

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 from functools import reduce
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -56,29 +57,32 @@ def read_incident_csv(
 ) -> DataFrame:
     """Read published incident CSV files, binding columns by header name.
 
-    Each path (a file, a folder or a glob) is one layout: its files share a
-    header line. Every column is read as text, never inferred, so ``08:10``
+    Each file is bound by its own header line, so the files of a folder may
+    order their columns differently. Every column is read as text, never inferred, so ``08:10``
     stays text and leading zeros, accents and blanks are kept; the declared
-    incident schema is then applied by name. Several layouts are read one by
-    one and unioned by name. ``multiline`` is needed only when quoted
+    incident schema is then applied by name. Files with equal headers are read
+    together. ``multiline`` is needed only when quoted
     fields hold line breaks; it makes each file a single split.
     """
-    path_list = [paths] if isinstance(paths, str) else list(paths)
-    frames = []
-    for path in path_list:
-        raw = (
-            spark.read.option("header", True)
-            .option("inferSchema", False)
-            .option("encoding", encoding)
-            .option("multiLine", multiline)
-            .option("quote", '"')
-            .option("escape", '"')
-            .option("ignoreLeadingWhiteSpace", False)
-            .option("ignoreTrailingWhiteSpace", False)
-            .option("nullValue", _UNQUOTED_EMPTY)
-            .option("emptyValue", "")
-            .option("mode", "PERMISSIVE")
-            .csv(path)
-        )
-        frames.append(bind_incident_columns(raw))
-    return reduce(lambda a, b: a.unionByName(b), frames)
+    reader = (
+        spark.read.option("inferSchema", False)
+        .option("encoding", encoding)
+        .option("multiLine", multiline)
+        .option("quote", '"')
+        .option("escape", '"')
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
+        .option("nullValue", _UNQUOTED_EMPTY)
+        .option("emptyValue", "")
+        .option("mode", "PERMISSIVE")
+    )
+    files = reader.option("header", False).csv([paths] if isinstance(paths, str) else list(paths)).inputFiles()
+    layouts: dict[tuple, list[str]] = {}
+    for file in map(unquote, sorted(files)):
+        header = reader.option("header", False).csv(file).first()
+        if header is not None:
+            layouts.setdefault(tuple(header), []).append(file)
+    if not layouts:
+        return spark.createDataFrame([], INCIDENT_SCHEMA)
+    frames = [bind_incident_columns(reader.option("header", True).csv(same)) for same in layouts.values()]
+    return reduce(DataFrame.unionByName, frames)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sentinela.functions.payloads import encode_key, encode_payload, parse_flagged, payload_fields, well_formed_object
+from sentinela.functions.payloads import encode_key, encode_payload, parse_payload, payload_object
 from sentinela.schemas import ALERT_LEVELS, EVENT_FIELDS, EVENT_KEY, RECORD_TIME
 
 
@@ -16,16 +16,15 @@ def decode_messages(messages: DataFrame, keep: list[str] | tuple[str, ...] = ())
     ``keep`` carries envelope columns such as ``partition`` and ``offset``
     after the record time.
     """
-    # Parse once into a column, then pick the fields: the JSON is read a single time per record.
-    text = F.col("value").cast("string")
+    # A filter on a field is not pushed below explode, so each record's JSON is read a single time.
     parsed = messages.select(
         F.col("key").cast("string").alias(EVENT_KEY),
         F.col("timestamp").alias(RECORD_TIME),
         *[F.col(c) for c in keep],
-        text.alias("_text"),
-        parse_flagged(text).alias("_parsed"),
+        F.explode(F.array(parse_payload(F.col("value").cast("string")))).alias("_parsed"),
     )
-    return parsed.select(EVENT_KEY, RECORD_TIME, *keep, *payload_fields(F.col("_text"), F.col("_parsed")))
+    payload = payload_object(F.col("_parsed"))
+    return parsed.select(EVENT_KEY, RECORD_TIME, *keep, *[payload[c].alias(c) for c in EVENT_FIELDS])
 
 
 def encode_events(events: DataFrame, key: str = "tipo_evento", fields: list[str] = EVENT_FIELDS) -> DataFrame:
@@ -35,9 +34,8 @@ def encode_events(events: DataFrame, key: str = "tipo_evento", fields: list[str]
 
 def malformed_messages(messages: DataFrame) -> DataFrame:
     """Records whose value is null, empty, not UTF-8 or not a single JSON object."""
-    return messages.where(~well_formed_object(F.col("value").cast("string"))).select(
-        "partition", "offset", "key", "value", "timestamp"
-    )
+    parsed = messages.select("*", F.explode(F.array(parse_payload(F.col("value").cast("string")))).alias("_parsed"))
+    return parsed.where(payload_object(F.col("_parsed")).isNull()).select("partition", "offset", "key", "value", "timestamp")
 
 
 def key_payload_mismatch(decoded: DataFrame) -> DataFrame:
@@ -71,8 +69,11 @@ def drop_redeliveries(
     within ``salt_buckets`` buckets drawn from the record id, spreading the
     copies over that many tasks; the second pass sees at most one copy per
     bucket. Both passes keep state for every distinct record (two nulls
-    compare equal), as exact deduplication over an unbounded stream must.
+    compare equal), as exact deduplication over an unbounded stream must; the
+    state holds a SHA-256 digest in place of the payload.
     """
+    columns = messages.columns
+    by = ["_digest" if k == "value" else k for k in keys]
     salt = F.pmod(F.xxhash64(*[F.col(c) for c in record_id]), F.lit(salt_buckets))
-    first = messages.withColumn("_salt", salt).dropDuplicates([*keys, "_salt"]).drop("_salt")
-    return first.dropDuplicates(list(keys))
+    marked = messages.withColumns({"_salt": salt, "_digest": F.sha2("value", 256)})
+    return marked.dropDuplicates([*by, "_salt"]).dropDuplicates(by).select(columns)

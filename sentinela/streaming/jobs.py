@@ -22,11 +22,14 @@ from sentinela.streaming import windows as W
 from sentinela.streaming.decode import decode_messages, risk_alerts
 from sentinela.streaming.sinks import (
     AVAILABLE_NOW,
+    read_latest,
     read_or_empty,
+    read_snapshot,
     run_to_end,
     run_until_any_stops,
     write_append_files,
     write_snapshot,
+    write_update_log,
 )
 
 MONITOR_QUERIES = ("tipo_evento_ventana", "departamento_ventana", "alertas_riesgo")
@@ -41,19 +44,27 @@ def start_monitor(
     aggregate_trigger: str = AGGREGATE_TRIGGER,
     alert_trigger: str = ALERT_TRIGGER,
     watermark: str = WATERMARK_DELAY,
+    output_mode: str = "complete",
     suffix: str = "",
 ) -> list[StreamingQuery]:
     """Decode the topic once, then start the three monitor queries on the decoded events.
 
     A landing query decodes every message exactly once into typed events in
     ``<root>/eventos/output`` (append mode, at the alert trigger). The two
-    window tables, replaced in ``<root>/<query>/table`` at each aggregate
-    trigger (complete mode), and the alerts, appended to
+    window tables in ``<root>/<query>/table`` and the alerts, appended to
     ``<root>/<query>/output`` at each alert trigger, stream from that
     columnar table and read only the columns they use. Query names are
     ``eventos`` and the entries of ``MONITOR_QUERIES``, plus ``suffix``.
     With available-now triggers the landing finishes before the readers start.
+
+    In ``complete`` mode the window tables are replaced at each aggregate
+    trigger and keep every window in state. For runs without an end use
+    ``update``: only changed windows are written, to a log that ``read_latest``
+    merges, and windows past the watermark leave the state.
     """
+    if output_mode not in ("complete", "update"):
+        raise ValueError("output_mode must be complete or update")
+    write_windows = write_snapshot if output_mode == "complete" else write_update_log
     spark = messages.sparkSession
     decoded = decode_messages(messages)
     landing = f"{root}/{LANDING}"
@@ -66,11 +77,11 @@ def start_monitor(
     by_type, by_dept, alerts = (f"{root}/{q}" for q in MONITOR_QUERIES)
     return [
         land,
-        write_snapshot(
+        write_windows(
             W.type_window(events, watermark=watermark), f"{by_type}/table", f"{by_type}/checkpoint",
             trigger=aggregate_trigger, name=MONITOR_QUERIES[0] + suffix,
         ),
-        write_snapshot(
+        write_windows(
             W.department_window(events, watermark=watermark), f"{by_dept}/table", f"{by_dept}/checkpoint",
             trigger=aggregate_trigger, name=MONITOR_QUERIES[1] + suffix,
         ),
@@ -86,20 +97,24 @@ def run_monitor(messages: DataFrame, root: str, timeout: float | None = None, **
     run_until_any_stops(start_monitor(messages, root, **options), timeout)
 
 
-def monitor_summary(spark: SparkSession, root: str, messages: DataFrame) -> DataFrame:
+def monitor_summary(spark: SparkSession, root: str, messages: DataFrame, output_mode: str = "complete") -> DataFrame:
     """Rows in each monitor output: query name and row count, one row per query."""
     events = decode_messages(messages)
-    outputs = [
-        (LANDING, f"{root}/{LANDING}/output", events.schema),
-        (MONITOR_QUERIES[0], f"{root}/{MONITOR_QUERIES[0]}/table", W.type_window(events).schema),
-        (MONITOR_QUERIES[1], f"{root}/{MONITOR_QUERIES[1]}/table", W.department_window(events).schema),
-        (MONITOR_QUERIES[2], f"{root}/{MONITOR_QUERIES[2]}/output", risk_alerts(events).schema),
-    ]
+
+    def window_table(name: str, aggregate: DataFrame, key: str) -> DataFrame:
+        table = f"{root}/{name}/table"
+        if output_mode == "complete":
+            return read_snapshot(spark, table, aggregate.schema)
+        return read_latest(spark, table, ["window", key], aggregate.schema)
+
+    outputs = {
+        LANDING: read_or_empty(spark, f"{root}/{LANDING}/output", events.schema),
+        MONITOR_QUERIES[0]: window_table(MONITOR_QUERIES[0], W.type_window(events), "tipo_evento"),
+        MONITOR_QUERIES[1]: window_table(MONITOR_QUERIES[1], W.department_window(events), "departamento"),
+        MONITOR_QUERIES[2]: read_or_empty(spark, f"{root}/{MONITOR_QUERIES[2]}/output", risk_alerts(events).schema),
+    }
     parts = [
-        read_or_empty(spark, path, schema).agg(F.count(F.lit(1)).alias("FILAS")).select(
-            F.lit(name).alias("CONSULTA"), "FILAS"
-        )
-        for name, path, schema in outputs
+        rows.agg(F.count(F.lit(1)).alias("FILAS")).select(F.lit(name).alias("CONSULTA"), "FILAS") for name, rows in outputs.items()
     ]
     return reduce(DataFrame.unionByName, parts)
 
@@ -146,4 +161,4 @@ def type_window_with_restart(
         raise first.exception()
     run_to_end(start(AVAILABLE_NOW, 1))
     events = decode_messages(stream_message_files(spark, folder, file_glob=file_glob))
-    return read_or_empty(spark, table, W.type_window(events).schema)
+    return read_snapshot(spark, table, W.type_window(events).schema)

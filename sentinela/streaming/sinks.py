@@ -18,6 +18,8 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 AVAILABLE_NOW = "available-now"
 # Folder inside an update log that holds its compacted snapshots (ignored by log reads).
 BASE_FOLDER = "_base"
+# Folder inside a snapshot table that notes which slot was completed when.
+COMPLETE_FOLDER = "_complete"
 
 
 def _with_trigger(writer: DataStreamWriter, trigger: str) -> DataStreamWriter:
@@ -37,20 +39,26 @@ def write_snapshot(
 ) -> StreamingQuery:
     """Complete mode: replace the table at ``table`` with the whole aggregate at each trigger.
 
-    A retried micro-batch rewrites the same full table, so the result is
-    idempotent. A reader that lists the folder during a rewrite can find it
-    empty; consumers that need an atomic swap should read between triggers
-    or use a transactional table format. With ``flatten_window`` the window
-    struct becomes ``window_start`` and ``window_end`` columns.
+    Read it with ``read_snapshot``. The table has two slots: each trigger
+    rewrites the one that readers do not use and then notes it as complete, so
+    the last good table stays readable while the next one is written, or when
+    writing fails. With ``flatten_window`` the window struct becomes
+    ``window_start`` and ``window_end`` columns.
     """
+    current = _current_slot(aggregate.sparkSession, table)
 
     def replace(batch: DataFrame, _epoch: int) -> None:
+        nonlocal current
         if flatten_window:
             rest = [c for c in batch.columns if c != "window"]
             batch = batch.select(
                 F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"), *rest
             )
-        batch.write.mode("overwrite").parquet(table)
+        slot = 0 if current else 1
+        batch.write.mode("overwrite").parquet(f"{table}/slot={slot}")
+        done = batch.sparkSession.range(1).select(F.lit(slot).alias("slot"), F.lit(time.time()).alias("written_at"))
+        done.write.mode("append").parquet(f"{table}/{COMPLETE_FOLDER}")
+        current = slot
 
     writer = (
         aggregate.writeStream.outputMode("complete")
@@ -61,6 +69,18 @@ def write_snapshot(
     return _with_trigger(writer, trigger).start()
 
 
+def _current_slot(spark: SparkSession, table: str) -> int | None:
+    """Slot of the newest complete snapshot, if there is any."""
+    done = read_or_empty(spark, f"{table}/{COMPLETE_FOLDER}", "slot int, written_at double")
+    return done.agg(F.max_by("slot", "written_at")).first()[0]
+
+
+def read_snapshot(spark: SparkSession, table: str, schema: T.StructType) -> DataFrame:
+    """The newest complete table of ``write_snapshot``; empty if none was completed."""
+    slot = _current_slot(spark, table)
+    return spark.createDataFrame([], schema) if slot is None else spark.read.parquet(f"{table}/slot={slot}")
+
+
 def write_append_files(
     stream: DataFrame,
     folder: str,

@@ -91,13 +91,12 @@ def alerts_by_department_window(
 
 
 def distinct_sensors_window(
-    events: DataFrame, *, size: str = WINDOW_SIZE, rsd: float = 0.02, watermark: str | None = None
+    events: DataFrame, *, size: str = WINDOW_SIZE, rsd: float = 0.005, watermark: str | None = None
 ) -> DataFrame:
     """Per window: HyperLogLog++ estimate of distinct non-null sensors.
 
-    ``rsd`` 0.02 gives 4,096 registers (3 KB of state per window); up to a
-    few thousand sensors per window the sketch is in its linear-counting
-    range, where the error stays near 1 percent.
+    ``rsd`` 0.005 keeps even windows of a few dozen sensors, where one sensor
+    is several percent, within 5 percent of the exact count.
     """
     events = with_watermark(events, watermark)
     return events.groupBy(F.window(RECORD_TIME, size).alias("window")).agg(

@@ -32,6 +32,16 @@ def test_csv_binds_columns_by_header_name(spark, scratch):
     assert (None, 'dice "hola"', None, "09:15", None, None, None, None, None) in records
 
 
+def test_files_of_one_folder_are_bound_by_their_own_headers(spark, tmp_path):
+    (tmp_path / "a b.csv").write_text("MUNICIPIO,DEPARTAMENTO,EXTRA\nTown A,Dept A,x\n")
+    (tmp_path / "c.csv").write_text("DEPARTAMENTO,MUNICIPIO,CANTIDAD\nDept C,Town C,4\n")
+    (tmp_path / "d.csv").write_text("DEPARTAMENTO,MUNICIPIO,CANTIDAD\nDept D,Town D,5\n")
+    (tmp_path / "empty.csv").write_text("")
+    got = read_incident_csv(spark, str(tmp_path)).select("DEPARTAMENTO", "MUNICIPIO", "CANTIDAD")
+    assert sorted(tuple(r)[:2] for r in got.collect()) == [(f"Dept {x}", f"Town {x}") for x in "ACD"]
+    assert got.agg({"CANTIDAD": "sum"}).first()[0] == 9
+
+
 def test_csv_header_with_byte_order_mark(spark, scratch):
     import os
 

@@ -18,7 +18,7 @@ from sentinela.functions.numeric import percent_half_up, ratio_half_up
         ("00:00", "MADRUGADA"), ("05:59", "MADRUGADA"), ("22:00", "MADRUGADA"), ("23:59", "MADRUGADA"),
         ("06:00", "MAÑANA"), ("11:59", "MAÑANA"), ("12:00", "TARDE"), ("17:59", "TARDE"),
         ("18:00", "NOCHE"), ("21:59", "NOCHE"), (None, "MADRUGADA"), ("", "MADRUGADA"),
-        ("9:15", "MADRUGADA"), ("25:00", "MADRUGADA"), ("08:10:00", "MAÑANA"), (" 07:15", "MAÑANA"),
+        ("9:15", "MADRUGADA"), ("25:00", "MADRUGADA"), ("08:10:00", "MAÑANA"), (" 07:15", "MADRUGADA"),
         ("8.30", "MADRUGADA"),
     ],
 )
@@ -29,7 +29,7 @@ def test_time_band_limits(spark, text, band):
 
 
 def test_hour_of_day(spark):
-    cases = {"08:10": 8, "9:15": None, "08:10:00": 8, "25:00": 25, "": None, None: None, " 07:15": 7, "8.30": None}
+    cases = {"08:10": 8, "9:15": None, "08:10:00": 8, "25:00": 25, "": None, None: None, " 07:15": 0, "8.30": None}
     df = spark.createDataFrame([(k,) for k in cases], "h string")
     got = {r[0]: r[1] for r in df.select("h", hour_of_day(F.col("h"))).collect()}
     assert got == cases
@@ -89,3 +89,20 @@ def test_strict_date_under_legacy_parser_policy(spark):
     finally:
         spark.conf.set("spark.sql.legacy.timeParserPolicy", old)
     assert [None if g is None else str(g) for g in got] == [None, "2024-02-29", None]
+
+
+def test_hour_is_read_from_the_first_two_characters(spark):
+    df = spark.createDataFrame([(" 07:15",), (" 9:15",), ("9:15",), ("07:15",)], "h string")
+    assert [r[0] for r in df.select(hour_of_day(F.col("h"))).collect()] == [0, 9, None, 7]
+
+
+def test_shares_of_very_large_counts_are_exact(spark):
+    import random
+    from fractions import Fraction
+
+    from sentinela.functions.numeric import percent_half_up
+
+    rng = random.Random(5)
+    pairs = [(rng.randrange(whole), whole) for whole in (rng.randrange(10**12, 4 * 10**12) for _ in range(5000))]
+    got = spark.createDataFrame(pairs, "part long, whole long").select("part", "whole", percent_half_up(F.col("part"), F.col("whole"))).collect()
+    assert all(share == int(Fraction(part * 10_000, whole) + Fraction(1, 2)) / 100 for part, whole, share in got)

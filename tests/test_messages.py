@@ -193,3 +193,18 @@ def test_decoded_fields_match_python_parser(spark, sf001):
                 assert have == want, (m["offset"], name, have, want)
             checked += 1
     assert checked == 12 * messages.count()
+
+
+def test_only_one_strict_json_object_is_accepted(spark):
+    # made-up payloads that are not one JSON object each, though a lenient parser reads some field
+    bad = [
+        '{"sensor_id":1}{"sensor_id":2}', '{"sensor_id":1} x}', "{'sensor_id':1}", '{"sensor_id":1,"temperatura":NaN}', '{"sensor_id":1}] }',
+        '{"sensor_id":1},{"sensor_id":2}', '[{"sensor_id":1}]', "null", "17", " ", '{"sensor_id":1', '{"sensor_id":1}]',
+    ]
+    good = ['{"sensor_id":1,"temperatura":"NaN"}', ' {"sensor_id":1}\n', '{"sensor_id":1,"temperatura":"x"}']
+    messages = _messages(spark, bad + good)
+    assert sorted(r["offset"] for r in malformed_messages(messages).collect()) == list(range(len(bad)))
+    decoded = decode_messages(messages, ["offset"]).select("offset", "sensor_id", "temperatura").collect()
+    assert {r["offset"]: (r["sensor_id"], r["temperatura"]) for r in decoded} == {
+        i: (None if i < len(bad) else 1, None) for i in range(len(bad + good))
+    }

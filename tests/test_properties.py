@@ -19,7 +19,7 @@ SETTINGS = settings(max_examples=10, deadline=None, suppress_health_check=[Healt
 def py_hour(text):
     if text is None:
         return None
-    head = text.strip(" ")[:2].strip()
+    head = text[:2].strip(" ")
     sign = head[:1] in "+-" and len(head) > 1
     digits = head[1:] if sign else head
     return int(head) if digits.isdigit() and digits.isascii() else None

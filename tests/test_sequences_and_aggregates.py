@@ -223,7 +223,10 @@ def test_silences_match_brute_force(spark):
     base = datetime.datetime(2024, 3, 4, 0, 0, 0)
     secs = [0, 10, 3610, 7210.5, 7211, 10900, 14500, 14501]
     times = [base + datetime.timedelta(seconds=s) for s in secs]
-    df = spark.createDataFrame([(5, t) for t in times], "sensor_id int, t timestamp")
-    got = sorted(tuple(r) for r in silences(df, "sensor_id", "t", 3600).collect())
+    later = base + datetime.timedelta(hours=9)
+    df = spark.createDataFrame([(5, t) for t in times] + [(6, later)], "sensor_id int, t timestamp")
+    got = {tuple(r) for r in silences(df, "sensor_id", "t", 3600).collect()}
     expected = [(5, a, b, (b - a).total_seconds() / 60) for a, b in zip(times, times[1:]) if (b - a).total_seconds() > 3600]
-    assert got == sorted(expected) and len(expected) == 2
+    assert len(expected) == 2
+    # sensor 5 has not come back by the newest record, which sensor 6 sent
+    assert got == {*expected, (5, times[-1], None, (later - times[-1]).total_seconds() / 60)}

@@ -23,6 +23,7 @@ from sentinela.streaming.sinks import (
     read_or_empty,
     run_to_end,
     write_append_files,
+    read_snapshot,
     write_snapshot,
     write_update_log,
 )
@@ -89,7 +90,7 @@ def test_late_data_complete_mode(spark, scratch):
     folder = _late_folder(scratch)
     agg = _late_stream(spark, folder)
     run_to_end(write_snapshot(agg, f"{scratch}/t", f"{scratch}/c", trigger=AVAILABLE_NOW, name=f"c{uuid.uuid4().hex[:6]}"))
-    assert _counts(spark.read.parquet(f"{scratch}/t")) == {"10:00": 3, "10:01": 1, "10:09": 1, "10:10": 2, "10:20": 1}
+    assert _counts(read_snapshot(spark, f"{scratch}/t", agg.schema)) == {"10:00": 3, "10:01": 1, "10:09": 1, "10:10": 2, "10:20": 1}
 
 
 def test_late_data_update_mode(spark, scratch):
@@ -247,7 +248,7 @@ def test_empty_stream_gives_empty_table(spark, scratch):
     events = decode_messages(stream_message_files(spark, folder))
     agg = W.type_window(events)
     run_to_end(write_snapshot(agg, f"{scratch}/t", f"{scratch}/c", trigger=AVAILABLE_NOW, name=f"e{uuid.uuid4().hex[:6]}"))
-    assert read_or_empty(spark, f"{scratch}/t", agg.schema).count() == 0
+    assert read_snapshot(spark, f"{scratch}/t", agg.schema).count() == 0
 
 
 def test_publish_a_stream_of_readings(spark, sf001, scratch):
@@ -281,14 +282,15 @@ def test_monitor_decodes_once_and_matches_batch(spark, sf001, scratch):
                             suffix=uuid.uuid4().hex[:6])
     run_to_end(*queries)
     events = decode_messages(read_messages(spark, sf001))
-    outputs = {
-        LANDING: (f"{scratch}/{LANDING}/output", events),
-        MONITOR_QUERIES[0]: (f"{scratch}/{MONITOR_QUERIES[0]}/table", W.type_window(events)),
-        MONITOR_QUERIES[1]: (f"{scratch}/{MONITOR_QUERIES[1]}/table", W.department_window(events)),
-        MONITOR_QUERIES[2]: (f"{scratch}/{MONITOR_QUERIES[2]}/output", risk_alerts(events)),
-    }
-    for path, expected in outputs.values():
-        assert same_multiset(rows(spark.read.parquet(path).collect()), rows(expected.collect()))
+    by_type, by_department = W.type_window(events), W.department_window(events)
+    outputs = [
+        (spark.read.parquet(f"{scratch}/{LANDING}/output"), events),
+        (read_snapshot(spark, f"{scratch}/{MONITOR_QUERIES[0]}/table", by_type.schema), by_type),
+        (read_snapshot(spark, f"{scratch}/{MONITOR_QUERIES[1]}/table", by_department.schema), by_department),
+        (spark.read.parquet(f"{scratch}/{MONITOR_QUERIES[2]}/output"), risk_alerts(events)),
+    ]
+    for got, expected in outputs:
+        assert same_multiset(rows(got.collect()), rows(expected.collect()))
     counts = {r["CONSULTA"]: r["FILAS"] for r in monitor_summary(spark, scratch, messages).collect()}
     assert counts[LANDING] == read_messages(spark, sf001).count()
 
@@ -328,3 +330,58 @@ def test_compacted_update_log_reads_the_same(spark, scratch):
     expected = W.latest_by_key(decode_messages(spark.read.parquet(folder), keep=("partition", "offset")),
                                "sensor_id", ["kafka_timestamp", "partition", "offset"], ["nivel_riesgo"])
     assert after == sorted(tuple(r) for r in expected.collect())
+
+
+def test_monitor_update_mode_drops_closed_windows_from_state(spark, sf001, scratch):
+    from sentinela.streaming.jobs import MONITOR_QUERIES, monitor_summary, start_monitor
+
+    messages = S.message_stream(spark, sf001)
+    options = {"aggregate_trigger": AVAILABLE_NOW, "alert_trigger": AVAILABLE_NOW, "output_mode": "update", "suffix": uuid.uuid4().hex[:6]}
+    queries = start_monitor(messages, scratch, **options)
+    run_to_end(*queries)
+    windows = {r["CONSULTA"]: r["FILAS"] for r in monitor_summary(spark, scratch, messages, "update").collect()}[MONITOR_QUERIES[0]]
+    state = queries[1].recentProgress[-1]["stateOperators"][0]["numRowsTotal"]
+    assert windows == W.type_window(decode_messages(read_messages(spark, sf001))).count()
+    assert state < windows / 10
+
+
+def test_failed_snapshot_leaves_the_last_one_readable(spark, scratch):
+    table = f"{scratch}/t"
+
+    def run(name, failing):
+        source = spark.readStream.schema("k int").parquet(f"{scratch}/in")
+        value = F.when(F.col("k") > 1, F.raise_error(F.lit("made to fail"))).otherwise(F.col("k")) if failing else F.col("k")
+        counts = source.groupBy(value.cast("int").alias("k")).count()
+        run_to_end(write_snapshot(counts, table, f"{scratch}/{name}", trigger=AVAILABLE_NOW, name=name + uuid.uuid4().hex[:6]))
+        return counts.schema
+
+    spark.createDataFrame([(1,), (1,)], "k int").write.parquet(f"{scratch}/in")
+    schema = run("first", failing=False)
+    spark.createDataFrame([(2,)], "k int").write.mode("append").parquet(f"{scratch}/in")
+    with pytest.raises(Exception, match="made to fail"):
+        run("second", failing=True)
+    assert [tuple(r) for r in read_snapshot(spark, table, schema).collect()] == [(1, 2)]
+    run("third", failing=False)
+    assert sorted(tuple(r) for r in read_snapshot(spark, table, schema).collect()) == [(1, 2), (2, 1)]
+
+
+def test_distinct_sensor_estimates_stay_within_five_percent(spark):
+    # made-up windows of 20 to 70 sensors, where one sensor is several percent
+    events = spark.range(3000).selectExpr(
+        "id", "timestamp_seconds(1700000040 + id * 60) AS kafka_timestamp", "explode(sequence(1, cast(20 + id % 51 as int))) AS n"
+    ).selectExpr("id", "kafka_timestamp", "cast(hash(id, n) as int) AS sensor_id")
+    exact = events.groupBy("kafka_timestamp").agg({"sensor_id": "count"}).toDF("t", "exact")
+    estimated = W.distinct_sensors_window(events).selectExpr("window.start AS t", "SENSORES")
+    assert estimated.join(exact, "t").where("abs(SENSORES - exact) > 0.05 * exact").count() == 0
+
+
+def test_filters_on_decoded_fields_parse_once(spark, sf001):
+    import contextlib
+    import io
+
+    events = decode_messages(read_messages(spark, sf001))
+    for report in (risk_alerts(events), events.where("abs(temperatura) + abs(humedad) > 1")):
+        plan = io.StringIO()
+        with contextlib.redirect_stdout(plan):
+            report.explain()
+        assert plan.getvalue().count("from_json(") == 1
