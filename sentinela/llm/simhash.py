@@ -62,16 +62,21 @@ def fingerprint(text: bytes, shingle_words: int) -> int:
 
 
 def fingerprints(docs: DataFrame, shingle_words: int) -> DataFrame:
-    """``(doc_id, fingerprint)`` per row of ``docs``, over the whole text; null text is empty."""
+    """``(doc_id, text_key, fingerprint)`` per row of ``docs``, over the whole text; null text is empty.
+
+    ``text_key`` is the ``xxhash64`` of the text, which tells rows with the same or no ``doc_id`` apart.
+    """
 
     def per_batch(batch: pa.RecordBatch) -> dict:
         return {
             "doc_id": batch.column("doc_id"),
+            "text_key": batch.column("text_key"),
             "fingerprint": [fingerprint(t, shingle_words) for t in byte_texts(batch, "text")],
         }
 
-    wanted = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    return map_batches(wanted, per_batch, "doc_id long, fingerprint long")
+    text = F.col("text").cast("string")
+    wanted = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64(text).alias("text_key"), text.alias("text"))
+    return map_batches(wanted, per_batch, "doc_id long, text_key long, fingerprint long")
 
 
 def gray_rank(codes: np.ndarray) -> np.ndarray:
@@ -209,6 +214,23 @@ def near_links(codes: DataFrame, max_bits: int, group_bound: int = GROUP_BOUND)
     return routed.mapInArrow(per_partition, "a long, b long")
 
 
+def _grouped_rows(docs: DataFrame, shingle_words: int, max_bits: int) -> DataFrame:
+    """The rows of :func:`fingerprints`, each as ``row`` and with the ``first`` row of its group.
+
+    Rows with the smallest ``doc_id`` come first and those without one last.
+    """
+    marked = write_and_read(fingerprints(docs, shingle_words), "fingerprints")
+    marked = marked.select("fingerprint", F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_key").alias("row"))
+    codes = write_and_read(marked.groupBy("fingerprint").agg(F.min("row").alias("first")), "distinct_fingerprints")
+    reached = connected_components(near_links(codes.select("fingerprint"), max_bits))
+    rooted = codes.join(reached.withColumnRenamed("node", "fingerprint"), "fingerprint", "left").select(
+        "fingerprint", "first", F.coalesce("root", "fingerprint").alias("root")
+    )
+    lowest = rooted.groupBy("root").agg(F.min("first").alias("first"))
+    groups = write_and_read(rooted.drop("first").join(lowest, "root").select("fingerprint", "first"), "fingerprint_groups")
+    return marked.join(groups, "fingerprint")
+
+
 def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2) -> DataFrame:
     """Fingerprint and group of every document: ``(doc_id, fingerprint, component_id)``.
 
@@ -218,27 +240,23 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, max_bits: int
     often as given. A row without ``doc_id`` never names a group, and a group
     of only such rows has a null ``component_id``.
     """
-    marked = write_and_read(fingerprints(docs, shingle_words), "fingerprints")
-    codes = write_and_read(marked.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")), "distinct_fingerprints")
-    reached = connected_components(near_links(codes.select("fingerprint"), max_bits))
-    rooted = codes.join(reached.withColumnRenamed("node", "fingerprint"), "fingerprint", "left").select(
-        "fingerprint", "first_id", F.coalesce("root", "fingerprint").alias("root")
-    )
-    lowest = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    groups = write_and_read(rooted.join(lowest, "root").select("fingerprint", "component_id"), "fingerprint_groups")
-    return marked.join(groups, "fingerprint").select("doc_id", "fingerprint", "component_id")
+    rows = _grouped_rows(docs, shingle_words, max_bits)
+    return rows.select("row.doc_id", "fingerprint", F.col("first.doc_id").alias("component_id"))
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2) -> DataFrame:
-    """Keep the document with the smallest ``doc_id`` of each group, with all its columns.
+    """Keep one document of each group, with all its columns: the one with the smallest ``doc_id``.
 
-    Repeated rows of one ``doc_id`` count as copies, so one of them stays. Rows
-    without ``doc_id`` cannot stand for a group and are kept.
+    A row without ``doc_id`` stays only if no row of its group has one. Rows are
+    told apart by id and text, so different texts under one ``doc_id`` are
+    judged by their own groups, and one of several equal rows stays.
     """
-    groups = near_duplicate_groups(docs, shingle_words, max_bits)
-    extra = groups.where("doc_id <> component_id").select("doc_id").distinct()
-    repeated = groups.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").select("doc_id")
-    kept = docs.join(extra, "doc_id", "left_anti").select(docs.columns)
-    if repeated.isEmpty():
+    rows = write_and_read(_grouped_rows(docs, shingle_words, max_bits).select("row", "first"), "grouped_rows")
+    extra = rows.where("row <> first").select("row.doc_id", "row.text_key").distinct()
+    text_key = F.xxhash64(docs["text"].cast("string"))
+    same = docs["doc_id"].cast("long").eqNullSafe(extra["doc_id"]) & (text_key == extra["text_key"])
+    kept = docs.join(extra, same, "left_anti")
+    if rows.where("row = first").groupBy("row").count().where("count > 1").isEmpty():
         return kept
-    return kept.where("doc_id is not null").dropDuplicates(["doc_id"]).unionByName(kept.where("doc_id is null"))
+    whole = F.struct(*(F.col(f"`{c}`") for c in docs.columns))
+    return kept.select(whole.alias("row"), F.struct("doc_id", text_key).alias("key")).dropDuplicates(["key"]).select("row.*")

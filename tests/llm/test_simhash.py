@@ -149,3 +149,15 @@ def test_one_document_of_each_group_stays(spark):
     assert kept.schema == docs.schema
     assert sorted(r.doc_id or 0 for r in kept.collect()) == [0, 4, 5, 6, 12]
     assert drop_near_duplicates(docs.limit(0)).count() == 0
+
+
+def test_rows_are_told_apart_by_id_and_text(spark):
+    # made up: one id for two texts, near copies without any id, and a row that is repeated
+    rows = [
+        (1, LONG, "a", 1), (2, LONG, "b", 2), (2, "a text of its own kind", "c", 3), (2, "a text of its own kind", "d", 4),
+        (None, "said twice and nowhere numbered", "e", 5), (None, "said  twice and nowhere numbered", "f", 6), (None, LONG, "g", 7),
+    ]
+    kept = drop_near_duplicates(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert sorted((r.doc_id or 0, " ".join(r.text.split())) for r in kept) == [
+        (0, "said twice and nowhere numbered"), (1, LONG), (2, "a text of its own kind"),
+    ]
