@@ -1,6 +1,6 @@
 """Native Spark column expressions used by the operators."""
 
-from sentinela.functions.calendar import epoch_day, hour_of_day, strict_date, time_band, weekday_number
+from sentinela.functions.calendar import epoch_day, hour_of_day, strict_date, time_band, weekday_name, weekday_number
 from sentinela.functions.labels import canonical_risk, plain_upper
 from sentinela.functions.numeric import percent_half_up, ratio_half_up
 from sentinela.functions.payloads import (
@@ -23,5 +23,6 @@ __all__ = [
     "ratio_half_up",
     "strict_date",
     "time_band",
+    "weekday_name",
     "weekday_number",
 ]

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from sentinela.schemas import DATE_PATTERN, EARLY_HOURS_BAND, TIME_BANDS
+from sentinela.schemas import DATE_PATTERN, EARLY_HOURS_BAND, TIME_BANDS, WEEKDAY_NAMES
 
 # A date is only read when it has exactly four, two and two digits.
 _ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
@@ -33,6 +33,11 @@ def weekday_number(date: Column) -> Column:
     return F.dayofweek(date)
 
 
+def weekday_name(number: Column, names: dict[int, str] = WEEKDAY_NAMES) -> Column:
+    """Name of a weekday given as the number of ``weekday_number``; null for any other number."""
+    return F.element_at(F.create_map(*[F.lit(x) for pair in names.items() for x in pair]), number)
+
+
 def hour_of_day(text: Column) -> Column:
     """Hour read from the first two characters of an ``HH:mm`` text.
 
@@ -43,12 +48,13 @@ def hour_of_day(text: Column) -> Column:
     return F.trim(F.substring(text, 1, 2)).try_cast("int")
 
 
-def time_band(hour: Column, bands=TIME_BANDS, default: str = EARLY_HOURS_BAND) -> Column:
+def time_band(hour: Column, bands=TIME_BANDS, default: str = EARLY_HOURS_BAND, unknown: str | None = None) -> Column:
     """Label of the half-open hour band ``[first, end)`` holding ``hour``.
 
-    Hours outside every band, null included, get ``default``.
+    Hours outside every band, null included, get ``default``; with ``unknown``
+    null hours get that label instead.
     """
-    expr = None
+    expr = None if unknown is None else F.when(hour.isNull(), unknown)
     for label, first, end in bands:
         cond = (hour >= first) & (hour < end)
         expr = F.when(cond, label) if expr is None else expr.when(cond, label)

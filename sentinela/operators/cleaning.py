@@ -47,8 +47,13 @@ def fill_missing_labels(
     return df.fillna(label, subset=columns)
 
 
-def derive_fields(df: DataFrame, bands=TIME_BANDS, default_band: str = EARLY_HOURS_BAND) -> DataFrame:
-    """Add date, year, month, weekday, hour and time band from the raw text."""
+def derive_fields(
+    df: DataFrame, bands=TIME_BANDS, default_band: str = EARLY_HOURS_BAND, unknown_band: str | None = None
+) -> DataFrame:
+    """Add date, year, month, weekday, hour and time band from the raw text.
+
+    With ``unknown_band`` rows without a readable hour get that band instead of the default one.
+    """
     fecha = strict_date(F.col("FECHA_HECHO"))
     hora = hour_of_day(F.col("HORA_HECHO"))
     return df.withColumns(
@@ -58,7 +63,7 @@ def derive_fields(df: DataFrame, bands=TIME_BANDS, default_band: str = EARLY_HOU
             "MES": F.month(fecha),
             "DIA_SEMANA": weekday_number(fecha),
             "HORA_INT": hora,
-            "FRANJA_HORARIA": time_band(hora, bands, default_band),
+            "FRANJA_HORARIA": time_band(hora, bands, default_band, unknown_band),
         }
     )
 

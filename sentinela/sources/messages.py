@@ -127,7 +127,10 @@ def publish_kafka_stream(
     messages: DataFrame, servers: str, checkpoint: str, topic: str = SENSOR_TOPIC, *, trigger: str = "10 seconds",
     **options: str,
 ):
-    """Continuously publish a stream of ``key``/``value`` messages to a Kafka topic."""
+    """Continuously publish a stream of ``key``/``value`` messages to a Kafka topic.
+
+    With the trigger ``available-now`` it publishes what is there and stops.
+    """
     writer = (
         messages.select("key", "value").writeStream.format("kafka")
         .option("kafka.bootstrap.servers", servers).option("topic", topic)
@@ -135,4 +138,6 @@ def publish_kafka_stream(
     )
     for k, v in options.items():
         writer = writer.option(k, v)
+    if trigger == "available-now":
+        return writer.trigger(availableNow=True).start()
     return writer.trigger(processingTime=trigger).start()

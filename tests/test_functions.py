@@ -8,7 +8,7 @@ from decimal import ROUND_HALF_UP, Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from sentinela.functions.calendar import epoch_day, hour_of_day, strict_date, time_band, weekday_number
+from sentinela.functions.calendar import epoch_day, hour_of_day, strict_date, time_band, weekday_name, weekday_number
 from sentinela.functions.numeric import percent_half_up, ratio_half_up
 
 
@@ -46,6 +46,18 @@ def test_strict_date_and_weekday(spark):
     assert got == cases
 
 
+def test_unknown_hours_can_have_a_band_of_their_own(spark):
+    df = spark.createDataFrame([("9:15",), (None,), ("05:00",), ("23:00",), ("07:00",)], "h string")
+    got = [r[0] for r in df.select(time_band(hour_of_day(F.col("h")), unknown="SIN HORA")).collect()]
+    assert got == ["SIN HORA", "SIN HORA", "MADRUGADA", "MADRUGADA", "MAÑANA"]
+
+
+def test_weekday_names(spark):
+    df = spark.createDataFrame([("2024-03-03",), ("2024-03-09",), (None,)], "d string")
+    got = [r[0] for r in df.select(weekday_name(weekday_number(strict_date(F.col("d"))))).collect()]
+    assert got == ["DOMINGO", "SÁBADO", None]
+
+
 def test_epoch_day_ignores_session_zone(spark):
     df = spark.createDataFrame([(1709683199,), (1709683200,)], "s long")
     old = spark.conf.get("spark.sql.session.timeZone")
