@@ -27,6 +27,10 @@ from sentinela.llm.common import byte_texts, map_batches, write_and_read
 
 SEED_WORDS = 5
 LEAST_ITEM_WORDS = 5
+LEAST_SCORE = 0.6
+"""One word in five may differ, as each costs two."""
+SHORT_ITEM_SCORE, ENOUGH_WORDS = 0.8, 8
+"""Fewer words in common than ``ENOUGH_WORDS`` may be a mere phrase, unless they are nearly the whole item."""
 FILTER_BITS = 1 << 25
 """Size of the filter that tasks hold; more test items than it suits cost time, not results."""
 
@@ -54,6 +58,11 @@ def sequence_keys(words: list[bytes], size: int) -> np.ndarray:
     return keys.view(np.int64)
 
 
+def allowed_loss(words: int, least_score: float) -> int:
+    """By how many words the alignment score of a copy may fall short of a full copy's."""
+    return int(words - max(words * least_score, min(words * SHORT_ITEM_SCORE, ENOUGH_WORDS)) + 1e-9)
+
+
 def stretches(words: int, least_score: float) -> tuple[np.ndarray, int]:
     """Bounds of an item's stretches, and the length of their seeds in words.
 
@@ -61,7 +70,7 @@ def stretches(words: int, least_score: float) -> tuple[np.ndarray, int]:
     breaks one stretch; a word missing at either end costs one and may break
     another. One stretch more than can break leaves one whole.
     """
-    loss = int(words * (1 - least_score) + 1e-9)
+    loss = allowed_loss(words, least_score)
     count = 1 + (loss if loss < 2 else loss // 2 + 1)
     return np.linspace(0, words, count + 1).astype(int), min(SEED_WORDS, words // count)
 
@@ -151,24 +160,28 @@ def _seeded_passages(docs: DataFrame, bits: np.ndarray, sizes: list[int], reach:
     )
 
 
-def _align(pairs: DataFrame) -> DataFrame:
+def _align(pairs: DataFrame, least_score: float) -> DataFrame:
+    """Score of each pair, null if it is too low for the item's length."""
+
     def per_batch(batch: pa.RecordBatch) -> dict:
         scores = []
         for item, passage in zip(byte_texts(batch, "item_text"), byte_texts(batch, "passage")):
             words = plain_words(item)
             numbers = {w: n for n, w in enumerate(words)}
             text = np.array([numbers.get(w, -1) for w in passage.split(b" ")])
-            scores.append(alignment_score(np.array([numbers[w] for w in words]), text) / len(words))
+            common = alignment_score(np.array([numbers[w] for w in words]), text)
+            scores.append(common / len(words) if common >= len(words) - allowed_loss(len(words), least_score) else None)
         return {c: batch.column(c) for c in ("doc_id", "text_key", "item_key")} | {"score": scores}
 
     return map_batches(pairs, per_batch, "doc_id long, text_key long, item_key long, score double")
 
 
-def leaked_items(docs: DataFrame, benchmark: DataFrame, least_score: float = 0.8) -> DataFrame:
+def leaked_items(docs: DataFrame, benchmark: DataFrame, least_score: float = LEAST_SCORE) -> DataFrame:
     """``(doc_id, text_key, item_id, score)`` per test item that a document contains.
 
     ``score`` is the alignment score over the item's words: 1 for a full copy,
-    and ``least_score`` at least. ``text_key`` is the ``xxhash64`` of the text, which tells
+    and ``least_score`` at least, or more for items of less than 14 words, since
+    a few words in common may be chance. ``text_key`` is the ``xxhash64`` of the text, which tells
     rows with the same or no ``doc_id`` apart; repeated rows are reported once.
     Null and empty texts contain nothing. Items with fewer than
     ``LEAST_ITEM_WORDS`` words would be found in any text and are not looked for.
@@ -189,11 +202,11 @@ def leaked_items(docs: DataFrame, benchmark: DataFrame, least_score: float = 0.8
 
     met = passages.select("*", F.explode("keys").alias("key")).join(seeds, "key")
     pairs = met.dropDuplicates(["doc_id", "text_key", "start", "item_key"]).join(texts, "item_key")
-    best = _align(pairs).where(F.col("score") >= least_score).groupBy("doc_id", "text_key", "item_key").agg(F.max("score").alias("score"))
+    best = _align(pairs, least_score).where("score is not null").groupBy("doc_id", "text_key", "item_key").agg(F.max("score").alias("score"))
     return best.join(items.select("item_key", "item_id"), "item_key").select("doc_id", "text_key", "item_id", "score")
 
 
-def drop_leaked(docs: DataFrame, benchmark: DataFrame, least_score: float = 0.8) -> DataFrame:
+def drop_leaked(docs: DataFrame, benchmark: DataFrame, least_score: float = LEAST_SCORE) -> DataFrame:
     """Documents that contain no test item, with all their columns."""
     leaks = write_and_read(leaked_items(docs, benchmark, least_score).select("doc_id", "text_key").distinct(), "leaked_documents")
     same = docs["doc_id"].cast("long").eqNullSafe(leaks["doc_id"]) & (F.xxhash64(docs["text"]) == leaks["text_key"])

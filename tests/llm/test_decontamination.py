@@ -28,6 +28,8 @@ def test_every_stretch_holds_a_seed():
         cuts, size = stretches(words, 0.8)
         assert size >= 2 and np.diff(cuts).min() >= size
         assert size == 5 or words < 15
+        cuts, size = stretches(words, 0.6)
+        assert size >= 2 and np.diff(cuts).min() >= size
 
 
 @pytest.fixture(scope="module")
@@ -45,12 +47,14 @@ def tables(spark):
         docs.append((len(docs), " ".join(make(200) + words + make(200))))
 
     for _ in range(10):
-        plant(items[0], 4)  # scores 0.8
+        plant(items[0], 8)  # scores 0.6
         plant(items[2], 5)
-        plant(items[1], 1)
+        plant(items[1], 3)
+    docs.append((len(docs), " ".join(make(90) + items[0][5:35] + make(90))))
     clean_from = len(docs)
     for _ in range(5):
-        plant(items[0], 8)
+        plant(items[0], 16)
+    docs.append((len(docs), " ".join(make(90) + items[3][:6] + make(90))))
     docs.append((len(docs), " ".join(items[1][:9])))
     noisy = len(docs)
     docs += [(noisy, "!! ".join(items[3]).upper()), (None, " ".join(items[3])), (noisy, "another text"), (noisy + 1, None), (noisy + 2, ""), (noisy + 3, "w1 " * 100_000)]
