@@ -9,13 +9,16 @@ passage against the item: every word in common counts one, and every word
 changed, added or left out in between costs two.
 
 Words are compared in lower case and without punctuation, so that marks and
-line breaks hide nothing. The corpus is read twice, to count sequences and to find
+line breaks hide nothing. In scripts that put no spaces between words, such as
+Chinese, Japanese or Thai, each character counts as a word. The corpus is read twice, to count sequences and to find
 seeds; only passages around seeds are shuffled.
 """
 
 from __future__ import annotations
 
+import re
 import string
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +29,8 @@ from pyspark.sql import functions as F
 from sentinela.llm.common import byte_texts, map_batches, write_and_read
 
 SEED_WORDS = 5
-LEAST_ITEM_WORDS = 5
+LEAST_EDITED_WORDS = 5
+"""Shorter items are found only word for word."""
 LEAST_SCORE = 0.6
 """One word in five may differ, as each costs two."""
 SHORT_ITEM_SCORE, ENOUGH_WORDS = 0.8, 8
@@ -35,31 +39,43 @@ FILTER_BITS = 1 << 25
 """Size of the filter that tasks hold; more test items than it suits cost time, not results."""
 
 QUOTES_AND_DASHES = "“”„‘’«»…–—"
+UNSPACED_MARKS = re.compile("[\u3000-\u3004\u3008-\u3020\u3030\u30fb\uff01-\uff0f\uff1a-\uff20\uff3b-\uff40\uff5b-\uff65\u104a\u104b\u17d4-\u17da]")
+UNSPACED = re.compile(
+    "[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3005-\u3007\u3040-\u30ff\u31f0-\u31ff\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff\uff66-\uff9f\U00020000-\U0003ffff]"
+)
+"""Thai, Lao, Burmese, Khmer, Japanese and Chinese characters."""
 MARKS = bytes.maketrans(string.punctuation.encode(), b" " * len(string.punctuation))
 
 
 def plain_words(text: bytes) -> list[bytes]:
-    """Words in lower case, parted by white space and punctuation."""
+    """Words in lower case, parted by white space and punctuation; characters of unspaced scripts one by one."""
     lower = text.decode("utf-8", "replace").lower()
     if not lower.isascii():
         for mark in QUOTES_AND_DASHES:
             lower = lower.replace(mark, " ")
+        lower = UNSPACED.sub(r" \g<0> ", UNSPACED_MARKS.sub(" ", lower))
     return lower.encode().translate(MARKS).split()
 
 
-def sequence_keys(words: list[bytes], size: int) -> np.ndarray:
-    """A 64-bit key for each run of ``size`` words."""
+def sequence_keys(words: list[bytes], sizes: list[int]) -> Iterator[np.ndarray]:
+    """For each of ``sizes``, a 64-bit key for each run of so many words.
+
+    A single word is a sequence only where it is the whole text.
+    """
     hashed = np.fromiter(map(xxhash.xxh64_intdigest, words), np.uint64, len(words))
-    count = max(len(words) - size + 1, 0)
-    keys = np.full(count, size, np.uint64)
-    for k in range(size):
-        keys = (keys ^ hashed[k : k + count]) * np.uint64(0x9E3779B97F4A7C15)
-        keys ^= keys >> np.uint64(29)
-    return keys.view(np.int64)
+    for size in sizes:
+        count = max(len(words) - size + 1, 0) if size > 1 or len(words) == 1 else 0
+        keys = np.full(count, size, np.uint64)
+        for k in range(size):
+            keys = (keys ^ hashed[k : k + count]) * np.uint64(0x9E3779B97F4A7C15)
+            keys ^= keys >> np.uint64(29)
+        yield keys.view(np.int64)
 
 
 def allowed_loss(words: int, least_score: float) -> int:
     """By how many words the alignment score of a copy may fall short of a full copy's."""
+    if words < LEAST_EDITED_WORDS:
+        return 0
     return int(words - max(words * least_score, min(words * SHORT_ITEM_SCORE, ENOUGH_WORDS)) + 1e-9)
 
 
@@ -106,10 +122,10 @@ def _item_sequences(items: DataFrame, least_score: float) -> DataFrame:
         rows = []
         for item, text in zip(batch.column("item_key").to_pylist(), byte_texts(batch, "item_text")):
             words = plain_words(text)
-            if len(words) < LEAST_ITEM_WORDS:
+            if not words:
                 continue
             cuts, size = stretches(len(words), least_score)
-            keys = sequence_keys(words, size).tolist()
+            keys = next(sequence_keys(words, [size])).tolist()
             for n, (start, end) in enumerate(zip(cuts[:-1], cuts[1:])):
                 rows += [(item, len(words), n, size, key) for key in keys[start : end - size + 1]]
         return dict(zip(("item_key", "words", "stretch", "size", "key"), zip(*rows) if rows else [[]] * 5))
@@ -123,10 +139,7 @@ def _count_sequences(docs: DataFrame, bits: np.ndarray, sizes: list[int]) -> Dat
     def per_batch(batch: pa.RecordBatch) -> dict:
         found = [np.zeros(0, np.int64)]
         for text in byte_texts(batch, "text"):
-            words = plain_words(text)
-            for size in sizes:
-                keys = sequence_keys(words, size)
-                found.append(keys[_may_be_in(bits, keys)])
+            found += [keys[_may_be_in(bits, keys)] for keys in sequence_keys(plain_words(text), sizes)]
         keys, n = np.unique(np.concatenate(found), return_counts=True)
         return {"key": keys, "n": n}
 
@@ -141,8 +154,7 @@ def _seeded_passages(docs: DataFrame, bits: np.ndarray, sizes: list[int], reach:
         for doc, text_key, text in zip(batch.column("doc_id").to_pylist(), batch.column("text_key").to_pylist(), byte_texts(batch, "text")):
             words = plain_words(text)
             hits = []
-            for size in sizes:
-                keys = sequence_keys(words, size)
+            for keys in sequence_keys(words, sizes):
                 at = np.flatnonzero(_may_be_in(bits, keys))
                 hits += zip(at.tolist(), keys[at].tolist())
             hits.sort()
@@ -183,8 +195,9 @@ def leaked_items(docs: DataFrame, benchmark: DataFrame, least_score: float = LEA
     and ``least_score`` at least, or more for items of less than 14 words, since
     a few words in common may be chance. ``text_key`` is the ``xxhash64`` of the text, which tells
     rows with the same or no ``doc_id`` apart; repeated rows are reported once.
-    Null and empty texts contain nothing. Items with fewer than
-    ``LEAST_ITEM_WORDS`` words would be found in any text and are not looked for.
+    Null and empty texts contain nothing. Items of two to four words are found
+    word for word only. One word is found only where it is the whole document,
+    since any text may use it.
     """
     items = benchmark.select("item_id", F.xxhash64("text").alias("item_key"), F.col("text").alias("item_text")).distinct()
     texts = items.select("item_key", "item_text").distinct()
