@@ -6,8 +6,9 @@ as phone numbers without a country code, addresses with blanks around their
 marks, and numbers that stand so close to others that the rules read them as
 one. A card number always needs its check digit. All of these hold a digit or an
 ``@``, so windows are laid over every stretch of text near one; text further
-away cannot be part of a span. Windows overlap by half, each span is scored by
-the windows that see it, and for the whole text the set of spans without
+away is read only if a span reaches there: where one touches a window's edge and
+no other window sees it whole, wider windows are read until its end is seen.
+Windows overlap by half, each span is scored by the windows that see it, and for the whole text the set of spans without
 overlaps and with the highest total score is kept. Spans of the rules always stay.
 """
 
@@ -28,6 +29,8 @@ from sentinela.llm.tagger import KINDS, PAD, Tagger, classes_of, train_tagger
 
 WINDOW = 64
 WINDOWS_AT_ONCE = 2048
+LONGEST_EMAIL, LONGEST_NUMBER = 400, 48
+"""No span is longer: an address has 64 characters, an ``@`` and 255 more, and there may be blanks."""
 Span = tuple[str, int, int]
 
 LOCAL_CHARS = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
@@ -36,6 +39,8 @@ DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 IP = re.compile(r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]+")
 CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
+SPACED_EMAIL = re.compile(r"[^\s@]+ ?@ ?[A-Za-z0-9-]+(?: ?\. ?[A-Za-z0-9-]+)+")
+"""Blanks stand next to marks only, so a word after the address is none of it."""
 ANCHOR = re.compile(r"[0-9@]")
 
 
@@ -81,8 +86,10 @@ def made_up_examples(count: int = 3000, seed: int = 7) -> list[tuple[str, list[S
     word = lambda: "".join(pick("aeiounrstldmghcbpäéó") for _ in range(rng.integers(1, 10)))
 
     def email():
-        name = pick((word() + pick("._-") + word(), word() + number(2), word(), word() + "." + number(2)))
-        return name.encode("ascii", "ignore").decode() + "x" + pick(("@", "@", " @ ", "@ ")) + "mail" + number(1) + pick((".", ".", " . ")) + pick(("com", "org", "example.com", "net"))
+        plain = lambda: "".join(pick("aeiounrstldmghcbpykvwf") for _ in range(rng.integers(2, 13)))
+        name = pick((plain() + pick("._-") + plain(), plain() + number(2), plain(), plain() + "." + number(2)))
+        host = pick(("mail" + number(1), plain(), plain() + pick(".-") + plain(), ".".join(plain() for _ in range(3))))
+        return name + pick(("@", "@", " @ ", "@ ")) + host + pick((".", ".", " . ")) + pick(("com", "org", "example.com", "net"))
 
     def phone():
         a, b, c = number(3), number(3), number(4)
@@ -166,35 +173,65 @@ def best_without_overlap(spans: list[tuple[float, Span]]) -> list[Span]:
     return chosen[::-1]
 
 
-def find_private(texts: list[str], tagger: Tagger) -> list[tuple[list[Span], list[Span]]]:
-    """Per text: the spans of the rules, and all spans, each by kind and then start."""
-    ruled = [find_by_rule(t) for t in texts]
-    windows = [(i, start) for i, t in enumerate(texts) for start in _window_starts(t)]
-    found: dict[int, dict[Span, float]] = {}
-    for k in range(0, len(windows), WINDOWS_AT_ONCE):
-        part = windows[k : k + WINDOWS_AT_ONCE]
-        x = np.full((WINDOW, len(part)), PAD, np.uint8)
+def _read_windows(
+    texts: list[str], windows: list[tuple[int, int]], width: int, tagger: Tagger, found: dict[int, dict[Span, float]]
+) -> list[tuple[int, int, int, int]]:
+    """Add the spans that windows see whole to ``found``; return text, window start and bounds of those cut off."""
+    cut, at_once = [], max(WINDOWS_AT_ONCE * WINDOW // width, 1)
+    for k in range(0, len(windows), at_once):
+        part = windows[k : k + at_once]
+        x = np.full((width, len(part)), PAD, np.uint8)
         for n, (i, start) in enumerate(part):
-            own = classes_of(texts[i][start : start + WINDOW])
+            own = classes_of(texts[i][start : start + width])
             x[: len(own), n] = own
         tags, lead = tagger.decode(x)
         for n in np.flatnonzero(tags.any(0)):
             i, start = part[n]
             own, at = tags[:, n], 0
-            while at < WINDOW:
+            while at < width:
                 if own[at] == 0:
                     at += 1
                     continue
                 kind, end = (own[at] - 1) // 2, at + 1
-                while end < WINDOW and own[end] == 2 * kind + 2:
+                while end < width and own[end] == 2 * kind + 2:
                     end += 1
-                # a span cut off by the window's edge is seen whole by its neighbour
-                whole = (at > 0 or start == 0) and (end < WINDOW or start + end == len(texts[i]))
                 span = (KINDS[kind], start + at, start + end)
-                if whole and _plausible(KINDS[kind], texts[i][span[1] : span[2]]):
+                if (at == 0 and start > 0) or (end == width and start + end < len(texts[i])):
+                    if end - at <= (LONGEST_EMAIL if span[0] == "email" else LONGEST_NUMBER):
+                        cut.append((i, start, *span[1:]))
+                    at = end
+                    continue
+                if span[0] == "email" and (address := SPACED_EMAIL.search(texts[i], span[1], span[2])):
+                    first, last = address.span()
+                    while first and texts[i][first - 1] in LOCAL_CHARS:
+                        first -= 1
+                    span = ("email", first, last)
+                if _plausible(KINDS[kind], texts[i][span[1] : span[2]]):
                     scores = found.setdefault(i, {})
                     scores[span] = max(scores.get(span, 0.0), float(lead[at:end, n].mean()))
                 at = end
+    return cut
+
+
+def find_private(texts: list[str], tagger: Tagger) -> list[tuple[list[Span], list[Span]]]:
+    """Per text: the spans of the rules, and all spans, each by kind and then start."""
+    ruled = [find_by_rule(t) for t in texts]
+    found: dict[int, dict[Span, float]] = {}
+    # each window with the range in which a span is looked for
+    windows, width = {(i, start): (start, start + WINDOW) for i, t in enumerate(texts) for start in _window_starts(t)}, WINDOW
+    while windows:
+        cut = _read_windows(texts, list(windows), width, tagger, found)
+        # most cut spans are seen whole by a neighbour, or belong to the rules
+        seen = {i: _merged([(s[1], s[2]) for s in (*found.get(i, ()), *ruled[i])]) for i in {i for i, *_ in cut}}
+        wider = {}
+        for i, start, a, b in cut:
+            first, last = windows[i, start]
+            if a < last and first < b and not _meets_merged(seen[i], a, b):
+                window = i, max(start - width // 2, 0)
+                others = wider.get(window, (a, b))
+                wider[window] = min(a, others[0]), max(b, others[1])
+        windows = wider
+        width *= 2
     order = lambda s: (KINDS.index(s[0]), s[1])
     result = []
     for i, rules in enumerate(ruled):
@@ -204,6 +241,23 @@ def find_private(texts: list[str], tagger: Tagger) -> list[tuple[list[Span], lis
     return result
 
 
+def _merged(ranges: list[tuple[int, int]]) -> list[tuple[int, int]]:
+    """The ranges in order, those that overlap as one."""
+    merged: list[tuple[int, int]] = []
+    for start, end in sorted(ranges):
+        if merged and start < merged[-1][1]:
+            merged[-1] = merged[-1][0], max(end, merged[-1][1])
+        else:
+            merged.append((start, end))
+    return merged
+
+
+def _meets_merged(merged: list[tuple[int, int]], start: int, end: int) -> bool:
+    """Like :func:`_meets`, for the ranges of :func:`_merged`."""
+    at = bisect.bisect_left(merged, (end,)) - 1
+    return at >= 0 and merged[at][1] > start
+
+
 def _meets(taken: list[tuple[int, int]], start: int, end: int) -> bool:
     """Whether any taken range shares a character with ``start`` to ``end``."""
     return any(a < end and start < b for a, b in taken)
