@@ -40,13 +40,17 @@ BLOCKS = frozenset(
 )
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 NO_TEXT = frozenset("nav footer aside form menu dialog button select svg".split())
-NAMED = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.IGNORECASE)
-ASIDE_NAME = re.compile(
-    r"""(?:^|[\s"'])(?:(?:site|page|main|top|left|right|user|reader|cookie)[-_])?
+NAMED = re.compile(r"""(?<![\w-])(class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.IGNORECASE)
+ASIDE = r"""(?:(?:site|page|main|top|left|right|user|reader|cookie)[-_])?
     (?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|notice|sidebar|menu|nav|navbar|navigation|breadcrumbs?|header|footer|comments?
-    |share|social|related|popup|modal|newsletter|subscribe|complementary|contentinfo)(?:[-_][\w-]*)?(?=$|[\s"'])""",
+    |share|social|related|popup|modal|newsletter|subscribe|complementary|contentinfo)"""
+ASIDE_NAME = re.compile(
+    ASIDE + r"""(?:[-_](?:[0-9]+|area|articles|banner|bar|block|box|buttons?|consent|container|form|icons|inner|items|links|list|media|menu|notice
+    |overlay|panel|popup|posts|section|signup|slot|stories|thread|unit|widget|wrapper|wrap))*""",
     re.IGNORECASE | re.VERBOSE,
 )
+ASIDE_PREFIX = re.compile(ASIDE + r"(?:[-_][\w-]*)?", re.IGNORECASE | re.VERBOSE)
+HEADED = frozenset("h1 h2 h3 h4 h5 h6 section".split())
 HOST_AND_PATH = r"^(?:[A-Za-z][A-Za-z0-9+.-]*:)?//([^/?#]*)([^?#]*)"
 
 
@@ -56,6 +60,20 @@ class Line(NamedTuple):
     is_prose: bool
 
 
+def is_aside(element: str, attributes: str, in_article: bool) -> bool:
+    """Whether the element is named as a part of the page that is no text.
+
+    Ids are often made from headings, such as ``related-work``, so only whole
+    known names count there, and none on headings and sections. Inside an
+    article that holds for classes too.
+    """
+    names = {m[1].lower(): m[2].strip("\"'").split() for m in NAMED.finditer(attributes)}
+    if element in HEADED or "section" in names.get("class", ()):
+        names.pop("id", None)
+    whole = lambda kind: in_article or kind == "id"
+    return any((ASIDE_NAME if whole(kind) else ASIDE_PREFIX).fullmatch(n) for kind, values in names.items() for n in values)
+
+
 def page_lines(html: str) -> list[Line]:
     """Text of each block in page order, white space in it turned into single spaces."""
     lines: list[Line] = []
@@ -101,7 +119,7 @@ def page_lines(html: str) -> list[Line]:
             article -= is_article and article > 0
             link -= name == "a" and link > 0
         elif name not in VOID:
-            named = name not in ("html", "body") and any(ASIDE_NAME.search(m[1]) for m in NAMED.finditer(attributes))
+            named = name not in ("html", "body") and is_aside(name, attributes, article > 0)
             if name in NO_TEXT or (name == "header" and not article) or named:
                 skipped, depth = name, 1
             else:

@@ -25,6 +25,17 @@ def test_blocks_entities_and_broken_markup():
     assert texts("<script>never closed <p>x</p>") == [] == texts("")
 
 
+def test_ids_made_from_headings_are_no_page_parts():
+    body = (
+        '<section id="related-work"><h2>Related work</h2><p>Others did this.</p></section><section id="header-files"><p>Include them.</p></section>'
+        '<h2 id="notice-period">Notice period</h2><div class="section" id="comments"><p>Comments begin with a mark.</p></div>'
+        '<div class="share-buttons">Tweet</div><div id="ad-7">Buy</div>'
+    )
+    kept = ["Related work", "Others did this.", "Include them.", "Notice period", "Comments begin with a mark."]
+    assert texts(f"<article>{body}<p class='promotion-rules'>Rules.</p></article>") == [*kept, "Rules."]
+    assert texts(body + '<div class="ad-top-left-7">Buy</div>') == kept
+
+
 def test_common_lines_is_a_longest_common_subsequence():
     rng = np.random.default_rng(1)
     for _ in range(40):
