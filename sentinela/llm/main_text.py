@@ -8,14 +8,14 @@ what they share belongs to the template and is deleted from both.
 Markup decides where comparing cannot. Scripts, menus, forms and blocks that are
 named as adverts, notices or comments are no text, though they may be new on each
 page. Prose inside an article or main element stays, though a nearby page may
-quote it. And two pages that share most of their lines are copies of one page,
-not of one template, so their lines stay too.
+quote it. And two pages that share nearly all of their lines are copies of one
+page, not of one template, so their lines stay too.
 """
 
 from __future__ import annotations
 
 import re
-from bisect import bisect_left
+from bisect import bisect_left, bisect_right
 from collections import Counter
 from collections.abc import Iterator
 from html import unescape
@@ -24,9 +24,13 @@ from typing import NamedTuple
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, IntegerType
 
 from sentinela.llm.common import byte_texts
 
+COPY_SHARE = 0.9
+"""Pages are copies if they share so much of the longer one, both in lines and in characters."""
+
 MARKUP = re.compile(
     r"""<!--.*?(?:-->|\Z)
     |<(script|style|title|textarea|noscript|template|iframe)\b[^>]*>.*?(?:</\1\s*>|\Z)
@@ -177,8 +181,9 @@ class Page:
         if not self.host or self.host != other.host or (all(self.kept) and all(other.kept)):
             return
         own, others = common_lines(self.lines, other.lines)
-        size = lambda page, lines: sum(len(page.lines[i]) for i in lines)
-        if 2 * size(self, own) <= max(size(p, range(len(p.lines))) for p in (self, other)):
+        shared = sum(len(self.lines[i]) for i in own)
+        longest = max(sum(map(len, page.lines)) for page in (self, other))
+        if len(own) < COPY_SHARE * max(len(self.lines), len(other.lines)) or shared < COPY_SHARE * longest:
             self.shared |= own
             other.shared |= others
 
@@ -186,6 +191,32 @@ class Page:
         return "\n\n".join(line for i, line in enumerate(self.lines) if self.kept[i] or i not in self.shared)
 
 
+def _deal_in_order(pages: DataFrame, order: list[str]) -> DataFrame:
+    """Sorted partitions, each also holding the last page before it and the first after it.
+
+    Those are marked as ``guest``. The bounds are taken from the ``order`` columns alone.
+    """
+    count = int(pages.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranges = pages.select(*order).repartitionByRange(count, *order).select(F.struct(*order).alias("at"), F.spark_partition_id().alias("range"))
+    # null comes first, as in Spark's order
+    place = lambda host, path, page_id: (host, path, page_id is not None, page_id or 0)
+    bounds = sorted((place(*r.first), place(*r.last)) for r in ranges.groupBy("range").agg(F.min("at").alias("first"), F.max("at").alias("last")).collect())
+    firsts, lasts = [b[0] for b in bounds], [b[1] for b in bounds]
+
+    def parts_of(at: tuple) -> list[int]:
+        own = max(bisect_right(firsts, at) - 1, 0)
+        before = own > 0 and at == firsts[own] and at[0] == lasts[own - 1][0] != ""
+        after = own + 1 < len(firsts) and at == lasts[own] and at[0] == firsts[own + 1][0] != ""
+        return [own, *[own - 1] * before, *[own + 1] * after]
+
+    @F.arrow_udf(ArrayType(IntegerType()))
+    def parts(host: pa.Array, path: pa.Array, page_id: pa.Array) -> pa.Array:
+        return pa.array([parts_of(place(*r)) for r in zip(host.to_pylist(), path.to_pylist(), page_id.to_pylist())], pa.list_(pa.int32()))
+
+    dealt = pages.withColumn("parts", parts(*order)).select("*", F.posexplode("parts").alias("guest", "part")).drop("parts")
+    return dealt.repartitionById(max(len(bounds), 1), F.col("part")).sortWithinPartitions("part", *order)
+
+
 def main_texts(pages: DataFrame) -> DataFrame:
     """``(page_id, url, text)`` per row of ``pages``: its main text, blocks parted by an empty line.
 
@@ -199,25 +230,25 @@ def main_texts(pages: DataFrame) -> DataFrame:
             columns = [p.page_id for p in done], [p.url for p in done], [p.text() for p in done]
             return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.string(), pa.string()))], names=["page_id", "url", "text"])
 
-        last = None
+        last, last_is_guest = None, False
         for batch in batches:
             done = []
-            columns = (batch.column(c).to_pylist() for c in ("page_id", "url", "host"))
-            for page_id, url, host, html in zip(*columns, byte_texts(batch, "html")):
+            columns = (batch.column(c).to_pylist() for c in ("page_id", "url", "host", "guest"))
+            for page_id, url, host, guest, html in zip(*columns, byte_texts(batch, "html")):
                 page = Page(page_id, url, host, html.decode("utf-8", "replace"))
                 if last:
                     last.compare(page)
-                    done.append(last)
-                last = page
+                    if not last_is_guest:
+                        done.append(last)
+                last, last_is_guest = page, guest > 0
             yield batch_of(done)
-        if last:
+        if last and not last_is_guest:
             yield batch_of([last])
 
     url = F.col("url").cast("string")
     host, path = (F.regexp_extract(url, HOST_AND_PATH, group) for group in (1, 2))
     placed = pages.select(
         F.col("page_id").cast("long").alias("page_id"), url.alias("url"), F.col("html").cast("string").alias("html"),
-        F.coalesce(F.lower(host), F.lit("")).alias("host"), path.alias("path"),
+        F.coalesce(F.lower(host), F.lit("")).alias("host"), F.coalesce(path, F.lit("")).alias("path"),
     )
-    order = ["host", "path", "page_id"]
-    return placed.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(compare, "page_id long, url string, text string")
+    return _deal_in_order(placed, ["host", "path", "page_id"]).mapInArrow(compare, "page_id long, url string, text string")

@@ -64,3 +64,12 @@ def test_template_lines_go_and_articles_stay(spark):
     assert found[30].startswith("Daily News") and found[31] == found[None] == ""
     assert len(found[32]) == 499_999
     assert main_texts(pages.limit(0)).count() == 0
+
+
+def test_long_templates_go_however_the_pages_are_dealt(spark):
+    top, bottom = "Daily News of the town and its surroundings. " * 4, "All rights reserved, as on every other page. " * 3
+    page = lambda i: f"<div>{top}</div><div>{'Even' if i // 2 % 2 else 'Odd'} days</div><p>Story {i} is short.</p><div>{bottom}</div>"
+    pages = spark.createDataFrame([(i, f"http://news.example/{i:03}", page(i)) for i in range(40)], "page_id long, url string, html string")
+    found = {r.page_id: r.text for r in main_texts(pages).collect()}
+    # each heading is shared with one neighbour only, on either side
+    assert found == {i: f"Story {i} is short." for i in range(40)}
