@@ -7,8 +7,9 @@ what they share belongs to the template and is deleted from both.
 
 Markup decides where comparing cannot. Scripts, menus, forms and blocks that are
 named as adverts, notices or comments are no text, though they may be new on each
-page. Prose inside an article or main element stays, though a nearby page may
-quote it. And two pages that share nearly all of their lines are copies of one
+page. If there is an article or main element, what is outside goes. Prose inside
+an article stays, though a nearby page may quote it; elsewhere in a main element
+shared lines go as on any page. And two pages that share nearly all of their lines are copies of one
 page, not of one template, so their lines stay too.
 """
 
@@ -60,6 +61,8 @@ HOST_AND_PATH = r"^(?:[A-Za-z][A-Za-z0-9+.-]*:)?//([^/?#]*)([^?#]*)"
 
 class Line(NamedTuple):
     text: str
+    in_main: bool
+    """Inside a main or article element."""
     in_article: bool
     is_prose: bool
 
@@ -82,7 +85,7 @@ def page_lines(html: str) -> list[Line]:
     """Text of each block in page order, white space in it turned into single spaces."""
     lines: list[Line] = []
     pieces: list[str] = []
-    linked = article = link = 0  # characters inside links; how deep in articles and links
+    linked = main = article = link = 0  # characters inside links; how deep in main or article elements, articles and links
     skipped, depth = "", 0  # element that is being left out, and how many of its kind are open
 
     def add(text: str) -> None:
@@ -96,7 +99,7 @@ def page_lines(html: str) -> list[Line]:
         nonlocal linked
         text = " ".join("".join(pieces).split())
         if text:
-            lines.append(Line(text, article > 0, 2 * linked <= len(text)))
+            lines.append(Line(text, main > 0, article > 0, 2 * linked <= len(text)))
         pieces.clear()
         linked = 0
 
@@ -107,7 +110,7 @@ def page_lines(html: str) -> list[Line]:
         if not tag[3]:
             continue
         closing, name, attributes = bool(tag[2]), tag[3].lower(), tag[4]
-        is_article = name in ("article", "main")
+        is_main = name in ("article", "main")
         if name in BLOCKS:
             end_line()
         elif name in ("br", "td", "th"):
@@ -115,19 +118,21 @@ def page_lines(html: str) -> list[Line]:
         if skipped:
             depth += 0 if name != skipped else -1 if closing else 1
             # an article does not begin inside a menu that someone forgot to close
-            if not depth or (is_article and not closing and not article):
+            if not depth or (is_main and not closing and not main):
                 skipped = ""
-            if skipped or not is_article or closing:
+            if skipped or not is_main or closing:
                 continue
         if closing:
-            article -= is_article and article > 0
+            main -= is_main and main > 0
+            article -= name == "article" and article > 0
             link -= name == "a" and link > 0
         elif name not in VOID:
-            named = name not in ("html", "body") and is_aside(name, attributes, article > 0)
-            if name in NO_TEXT or (name == "header" and not article) or named:
+            named = name not in ("html", "body") and is_aside(name, attributes, main > 0)
+            if name in NO_TEXT or (name == "header" and not main) or named:
                 skipped, depth = name, 1
             else:
-                article += is_article
+                main += is_main
+                article += name == "article"
                 link += name == "a"
     add(html[at:])
     end_line()
@@ -165,13 +170,13 @@ def common_lines(a: list[str], b: list[str]) -> tuple[set[int], set[int]]:
 
 
 class Page:
-    """One page's lines; those outside a marked article go if there is one."""
+    """One page's lines; those outside its main and article elements go if there are any."""
 
     def __init__(self, page_id: int | None, url: str | None, host: str, html: str):
         self.page_id, self.url, self.host = page_id, url, host
         lines = page_lines(html)
-        if any(line.in_article for line in lines):
-            lines = [line for line in lines if line.in_article]
+        if any(line.in_main for line in lines):
+            lines = [line for line in lines if line.in_main]
         self.lines = [line.text for line in lines]
         self.kept = [line.in_article and line.is_prose for line in lines]
         self.shared: set[int] = set()

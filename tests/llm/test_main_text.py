@@ -73,3 +73,9 @@ def test_long_templates_go_however_the_pages_are_dealt(spark):
     found = {r.page_id: r.text for r in main_texts(pages).collect()}
     # each heading is shared with one neighbour only, on either side
     assert found == {i: f"Story {i} is short." for i in range(40)}
+
+
+def test_notices_that_pages_repeat_inside_main_go(spark):
+    page = lambda i: f"<p>Top</p><main><div>Our offices are closed on Monday.</div><p>Story {i} is told here.</p><article><p>Quoted by all pages.</p></article></main>"
+    pages = spark.createDataFrame([(i, f"http://news.example/{i}", page(i)) for i in range(6)], "page_id long, url string, html string")
+    assert {r.page_id: r.text for r in main_texts(pages).collect()} == {i: f"Story {i} is told here.\n\nQuoted by all pages." for i in range(6)}
