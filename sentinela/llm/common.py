@@ -58,3 +58,20 @@ def _arrow_schema(schema: str) -> pa.Schema:
 def fold(key: Column, folds: int) -> Column:
     """Stable fold number of a row: CRC-32 of the key's text modulo ``folds``; null is fold 0."""
     return F.coalesce(F.crc32(F.encode(key.cast("string"), "UTF-8")) % folds, F.lit(0))
+
+
+def write_in_order(df: DataFrame, order: list[str], name: str) -> DataFrame:
+    """Write ``df`` sorted by ``order`` and read it back with each row's place in that order.
+
+    Adds ``part``, which grows with the order, and ``place``, which counts up
+    inside a part. Rows are dealt by range, so a value that fills much of the
+    table still spreads over many tasks if a later column of ``order`` tells
+    its rows apart. The places hold because the written files never change.
+    Spark samples ``df`` first, so pass a small or written table.
+    """
+    in_parts = df.repartitionByRange(*order).sortWithinPartitions(*order)
+    at = F.monotonically_increasing_id()  # part number in the upper 31 bits, row number in the lower 33
+    placed = write_and_read(in_parts.withColumn("at", at), name)
+    return placed.select(
+        *df.columns, F.shiftright("at", 33).alias("part"), F.col("at").bitwiseAND(F.lit((1 << 33) - 1)).alias("place")
+    )

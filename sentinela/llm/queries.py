@@ -10,7 +10,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sentinela.llm import decontamination, language, likelihood, main_text, mixing, neighbours, private_data, quality, simhash
+from sentinela.llm import (
+    decontamination, language, likelihood, main_text, manifest, mixing, neighbours, private_data, quality, sharding, simhash, whitening,
+)
 from sentinela.llm.common import fold
 from sentinela.sources.tables import read_table
 
@@ -81,3 +83,42 @@ def document_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
     held_out = fold(F.col("doc_id"), 7) == 2
     scored = likelihood.text_likelihoods(read_table(spark, folder, "documents"), ~held_out)
     return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every usable embedding's coordinates along the four strongest components, one row for each component."""
+    vectors = read_table(spark, folder, "embeddings").where(whitening.is_usable("embedding"))
+    model = whitening.fit_whitening(vectors, "embedding", steps=256, components=4)
+    shares = F.lit((model.variances / model.total_variance).tolist() or [0.0])
+    found = vectors.select("vec_id", whitening.whitened(model, "embedding").alias("w"))
+    by_component = found.select("vec_id", "w.deviation", F.posexplode("w.coordinates").alias("i", "whitened"))
+    return by_component.select(
+        "vec_id", (F.col("i") + 1).alias("component"), F.lit(model.n).cast("long").alias("n"), "deviation", "whitened",
+        F.element_at(shares, F.col("i") + 1).alias("explained"), F.lit(model.identity_error).alias("identity_error"),
+    )
+
+
+def sharded_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Shard and slot of every document, in eight shards with nearly equal bytes."""
+    document = F.struct("doc_id", F.crc32(F.encode("text", "UTF-8")).alias("text_crc32"))
+    dealt = sharding.assign_shards(read_table(spark, folder, "documents"), shards=8, carried=document)
+    return dealt.select(
+        "carried.doc_id", "size", "carried.text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
+        F.lit(None).cast("int").alias("grown_shard"),
+    )
+
+
+def document_proofs(spark: SparkSession, folder: str) -> DataFrame:
+    """Hash-tree proof of every document, and whether it still holds after half the texts lost their line breaks."""
+    columns = ["doc_id", "source", "lang", "n_chars", "text"]
+    changed = [F.replace("text", F.lit("\n"), F.lit("")) if c == "text" else F.col(c) for c in columns]
+    tampered = F.when(fold(F.col("doc_id"), 2) == 0, manifest.record_digest(changed))
+    proofs = manifest.table_manifest(
+        read_table(spark, folder, "documents"), columns, tree="source", order="doc_id",
+        carried=F.struct("doc_id", tampered.alias("tampered")),
+    )
+    siblings = F.array_join(F.transform("proof", lambda s: F.concat(s["left"], s["right"])), "")
+    folded = manifest.fold_proof(F.coalesce("carried.tampered", "leaf"), F.col("proof"))
+    return proofs.select(
+        "carried.doc_id", "leaf", "subroot", "root", F.sha2(siblings, 256).alias("proof_sha256"), folded.alias("folded_root"),
+    ).withColumn("verified", F.col("folded_root") == F.col("root"))
