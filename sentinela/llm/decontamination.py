@@ -162,13 +162,14 @@ def _seeded_passages(docs: DataFrame, bits: np.ndarray, sizes: list[int], reach:
             for i in range(1, len(hits) + 1):
                 if i == len(hits) or hits[i][0] - hits[i - 1][0] > 2 * reach:
                     start, end = max(hits[first][0] - reach, 0), hits[i - 1][0] + reach
-                    rows.append((doc, text_key, start, b" ".join(words[start:end]).decode(), list({key for _, key in hits[first:i]})))
+                    passage, keys = b" ".join(words[start:end]).decode(), list({key for _, key in hits[first:i]})
+                    rows.append((doc, text_key, len(words), start, passage, keys))
                     first = i
-        return dict(zip(("doc_id", "text_key", "start", "passage", "keys"), zip(*rows) if rows else [[]] * 5))
+        return dict(zip(("doc_id", "text_key", "text_words", "start", "passage", "keys"), zip(*rows) if rows else [[]] * 6))
 
     return map_batches(
         docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_key"), "text"),
-        per_batch, "doc_id long, text_key long, start int, passage string, keys array<long>",
+        per_batch, "doc_id long, text_key long, text_words int, start int, passage string, keys array<long>",
     )
 
 
@@ -176,25 +177,28 @@ def _align(pairs: DataFrame, least_score: float) -> DataFrame:
     """Score of each pair, null if it is too low for the item's length."""
 
     def per_batch(batch: pa.RecordBatch) -> dict:
-        scores = []
+        scores, lengths = [], []
         for item, passage in zip(byte_texts(batch, "item_text"), byte_texts(batch, "passage")):
             words = plain_words(item)
             numbers = {w: n for n, w in enumerate(words)}
             text = np.array([numbers.get(w, -1) for w in passage.split(b" ")])
             common = alignment_score(np.array([numbers[w] for w in words]), text)
+            lengths.append(len(words))
             scores.append(common / len(words) if common >= len(words) - allowed_loss(len(words), least_score) else None)
-        return {c: batch.column(c) for c in ("doc_id", "text_key", "item_key")} | {"score": scores}
+        kept = ("doc_id", "text_key", "text_words", "item_key")
+        return {c: batch.column(c) for c in kept} | {"item_words": lengths, "score": scores}
 
-    return map_batches(pairs, per_batch, "doc_id long, text_key long, item_key long, score double")
+    return map_batches(pairs, per_batch, "doc_id long, text_key long, text_words int, item_key long, item_words int, score double")
 
 
 def leaked_items(docs: DataFrame, benchmark: DataFrame, least_score: float = LEAST_SCORE) -> DataFrame:
-    """``(doc_id, text_key, item_id, score)`` per test item that a document contains.
+    """``(doc_id, text_key, text_words, item_id, item_words, score)`` per test item that a document contains.
 
     ``score`` is the alignment score over the item's words: 1 for a full copy,
     and ``least_score`` at least, or more for items of less than 14 words, since
     a few words in common may be chance. ``text_key`` is the ``xxhash64`` of the text, which tells
-    rows with the same or no ``doc_id`` apart; repeated rows are reported once.
+    rows with the same or no ``doc_id`` apart; repeated rows are reported once. The word counts are those of the
+    whole document and the whole item.
     Null and empty texts contain nothing. Items of two to four words are found
     word for word only. One word is found only where it is the whole document,
     since any text may use it.
@@ -215,12 +219,23 @@ def leaked_items(docs: DataFrame, benchmark: DataFrame, least_score: float = LEA
 
     met = passages.select("*", F.explode("keys").alias("key")).join(seeds, "key")
     pairs = met.dropDuplicates(["doc_id", "text_key", "start", "item_key"]).join(texts, "item_key")
-    best = _align(pairs, least_score).where("score is not null").groupBy("doc_id", "text_key", "item_key").agg(F.max("score").alias("score"))
-    return best.join(items.select("item_key", "item_id"), "item_key").select("doc_id", "text_key", "item_id", "score")
+    best = _align(pairs, least_score).where("score is not null").groupBy(
+        "doc_id", "text_key", "text_words", "item_key", "item_words"
+    ).agg(F.max("score").alias("score"))
+    return best.join(items.select("item_key", "item_id"), "item_key").select(
+        "doc_id", "text_key", "text_words", "item_id", "item_words", "score"
+    )
 
 
 def drop_leaked(docs: DataFrame, benchmark: DataFrame, least_score: float = LEAST_SCORE) -> DataFrame:
-    """Documents that contain no test item, with all their columns."""
-    leaks = write_and_read(leaked_items(docs, benchmark, least_score).select("doc_id", "text_key").distinct(), "leaked_documents")
+    """Documents that contain no test item, with all their columns.
+
+    Any text may mention an item of two to four words, such as the name of a
+    city. Such an item removes a document only if it is more than half of it.
+    Null and empty texts stay. Repeated rows stay or go together.
+    """
+    leaks = leaked_items(docs, benchmark, least_score)
+    telling = (F.col("item_words") >= LEAST_EDITED_WORDS) | (2 * F.col("item_words") > F.col("text_words"))
+    leaks = write_and_read(leaks.where(telling).select("doc_id", "text_key").distinct(), "leaked_documents")
     same = docs["doc_id"].cast("long").eqNullSafe(leaks["doc_id"]) & (F.xxhash64(docs["text"]) == leaks["text_key"])
     return docs.join(leaks, same, "left_anti")

@@ -69,6 +69,11 @@ def split_words(texts: list[str]) -> Words:
     raw = np.frombuffer(("\n".join(texts) + "\n").encode("utf-32-le", "surrogatepass"), np.uint32)
     low = letters[raw]
     inside = low > 0
+    marks = inside & (raw >= 0x300) & (raw < 0x370)
+    if marks.any():
+        # accents that follow no letter are no part of a word
+        at = np.arange(len(raw))
+        inside &= np.maximum.accumulate(np.where(inside & ~marks, at, -1)) > np.maximum.accumulate(np.where(inside, -1, at))
     edge = np.diff(inside.astype(np.int8), prepend=0)
     firsts, ends = np.flatnonzero(edge == 1), np.flatnonzero(edge == -1)
     before = np.r_[np.zeros(2, np.uint32), low]
@@ -118,14 +123,14 @@ def best_path(scores: np.ndarray, counts: np.ndarray, penalty: float) -> np.ndar
     """
     order = np.argsort(-counts, kind="stable")
     first, sizes = (np.cumsum(counts) - counts)[order], counts[order]
-    labels = np.zeros(len(scores), np.uint8)
+    labels = np.zeros(len(scores), np.uint16)
     if not len(scores):
         return labels
     # how many texts, longest first, have a word at each step
     active = np.searchsorted(-sizes, -np.arange(sizes[0]), "left")
     switched = np.zeros(scores.shape, bool)
-    leader = np.zeros(len(scores), np.uint8)
-    current = np.zeros(active[0], np.uint8)
+    leader = np.zeros(len(scores), np.uint16)
+    current = np.zeros(active[0], np.uint16)
     total = scores[first[: active[0]]]
     for step in range(1, sizes[0]):
         n = active[step]

@@ -23,7 +23,7 @@ from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sentinela.llm.common import byte_texts, lower_words, map_batches, write_and_read
@@ -79,7 +79,12 @@ class Vocabulary:
 
 def read_vocabulary(counts: DataFrame) -> Vocabulary:
     tokens, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    frequent = [(bytes(w), n) for w, n in counts.orderBy(F.desc("n"), "word").limit(FREQUENT_WORDS).collect()]
+    # the least count that at most so many words reach; those with that count or more fit into the caller's memory
+    with_more = F.sum("words").over(Window.orderBy(F.desc("n")))
+    by_count = counts.groupBy("n").agg(F.count("*").alias("words")).withColumn("words", with_more)
+    least = by_count.where(F.col("words") <= FREQUENT_WORDS).agg(F.min("n")).first()[0]
+    common = [] if least is None else counts.where(F.col("n") >= least).collect()
+    frequent = sorted(((bytes(w), n) for w, n in common), key=lambda pair: (-pair[1], pair[0]))
     own = [END] + [w for w, _ in frequent[:OWN_CLASSES] if w != END][: OWN_CLASSES - 1]
     class_of = {w: c for c, w in enumerate(own)}
     words = [w for w, _ in frequent] + ([] if END in dict(frequent) else [END])

@@ -235,8 +235,8 @@ def find_private(texts: list[str], tagger: Tagger) -> list[tuple[list[Span], lis
     order = lambda s: (KINDS.index(s[0]), s[1])
     result = []
     for i, rules in enumerate(ruled):
-        taken = sorted((s[1], s[2]) for s in rules)
-        clear = [(score, s) for s, score in found.get(i, {}).items() if not _meets(taken, s[1], s[2])]
+        taken = _merged([(s[1], s[2]) for s in rules])
+        clear = [(score, s) for s, score in found.get(i, {}).items() if not _meets_merged(taken, s[1], s[2])]
         result.append((rules, sorted([*rules, *best_without_overlap(clear)], key=order)))
     return result
 
@@ -253,16 +253,11 @@ def _merged(ranges: list[tuple[int, int]]) -> list[tuple[int, int]]:
 
 
 def _meets_merged(merged: list[tuple[int, int]], start: int, end: int) -> bool:
-    """Like :func:`_meets`, for the ranges of :func:`_merged`."""
+    """Whether a range of ``merged`` shares a character with ``start`` to ``end``."""
     at = bisect.bisect_left(merged, (end,)) - 1
     return at >= 0 and merged[at][1] > start
 
 
-def _meets(taken: list[tuple[int, int]], start: int, end: int) -> bool:
-    """Whether any taken range shares a character with ``start`` to ``end``."""
-    return any(a < end and start < b for a, b in taken)
-
-
 def private_spans(docs: DataFrame, tagger: Tagger | None = None) -> DataFrame:
     """``(doc_id, by_rule, spans)`` per row: arrays of ``(kind, start, end)`` in characters, end exclusive.
 

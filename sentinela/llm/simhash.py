@@ -190,22 +190,26 @@ def near_links(codes: DataFrame, max_bits: int, group_bound: int = GROUP_BOUND)
         held, size, last = [], 0, None
 
         def linked() -> pa.RecordBatch:
-            a, b = link_to_lowest(np.concatenate(held), max_bits)
+            code, block, bits = np.concatenate(held, axis=1)
+            as_before = (np.diff(block) == 0) & (np.diff(bits) == 0)
+            # a fingerprint alone under its key has no partner here
+            a, b = link_to_lowest(code[np.r_[False, as_before] | np.r_[as_before, False]], max_bits)
             return pa.RecordBatch.from_pydict({"a": a, "b": b})
 
         for batch in batches:
             code, block, bits = (batch.column(c).to_numpy() for c in ("fingerprint", "block", "bits"))
             if not len(code):
                 continue
+            rows = np.stack([code, block, bits]).astype(np.int64)
             if size + len(code) > group_bound and size:
                 # whole groups only: cut where the key changes
                 new = np.flatnonzero((np.r_[last[0], block[:-1]] != block) | (np.r_[last[1], bits[:-1]] != bits))
                 if len(new):
-                    held.append(code[: new[0]])
+                    held.append(rows[:, : new[0]])
                     yield linked()
-                    held, size, code = [], 0, code[new[0] :]
-            held.append(code)
-            size += len(code)
+                    held, size, rows = [], 0, rows[:, new[0] :]
+            held.append(rows)
+            size += rows.shape[1]
             last = block[-1], bits[-1]
         if size:
             yield linked()

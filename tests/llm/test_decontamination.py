@@ -95,3 +95,14 @@ def test_empty_tables(tables):
     docs, benchmark, *_ = tables
     assert leaked_items(docs.limit(0), benchmark).count() == 0
     assert drop_leaked(docs, benchmark.limit(0)).count() == docs.count()
+
+
+def test_mentioning_a_short_item_does_not_remove_a_document(spark):
+    items = spark.createDataFrame([(1, "東京"), (2, "Name the red planet"), (3, "Which river flows through the old town of Prague?")], "item_id long, text string")
+    texts = [
+        "私は東京に住む。明日は休みです。", "東京。", "Name the red planet!", "Name the red planet, she said, and waited for a while.",
+        "He asked: which river flows through the old town of Prague? Nobody in the whole long room knew it at all, so he went on.", None, "",
+    ]
+    docs = spark.createDataFrame([*enumerate(texts)], "doc_id long, text string")
+    assert {r.doc_id for r in leaked_items(docs, items).collect()} == {0, 1, 2, 3, 4}
+    assert sorted(r.doc_id for r in drop_leaked(docs, items).collect()) == [0, 3, 5, 6]

@@ -61,3 +61,18 @@ def test_nothing_learned_means_undetermined(spark, model):
     nothing = learn_languages(empty)
     assert nothing.languages == [] and label_languages(empty, model).count() == 0
     assert label_languages(spark.createDataFrame([(1, "hello")], "doc_id long, text string"), nothing).first().lang_pred == "und"
+
+
+def test_more_languages_than_a_byte_can_number(spark):
+    def word(n: int) -> str:
+        return "".join(chr(97 + n // 26**k % 26) * 3 for k in range(3))
+
+    docs = spark.createDataFrame([(n, f"{word(n)} " * 5, f"lang{n:03}") for n in range(300)], "doc_id long, text string, lang string")
+    labels = {r.doc_id: r.lang_pred for r in label_languages(docs, learn_languages(docs)).collect()}
+    assert labels == {n: f"lang{n:03}" for n in range(300)}
+
+
+def test_accents_without_a_letter_are_no_words(spark, model):
+    assert len(split_words(["́ 12", "ét ́̂e"]).begins) == 2
+    docs = spark.createDataFrame([(1, "́", "en"), (2, "7 ́́", "en")], "doc_id long, text string, lang string")
+    assert [r.lang_pred for r in label_languages(docs, model).collect()] == ["und", "und"]

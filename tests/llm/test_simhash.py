@@ -161,3 +161,9 @@ def test_rows_are_told_apart_by_id_and_text(spark):
     assert sorted((r.doc_id or 0, " ".join(r.text.split())) for r in kept) == [
         (0, "said twice and nowhere numbered"), (1, LONG), (2, "a text of its own kind"),
     ]
+
+
+def test_fingerprints_without_a_partner_give_no_links(spark):
+    # any two of these differ in every block of bits
+    codes = spark.createDataFrame([(int.from_bytes(bytes([i] * 8), "big"),) for i in range(100)], "fingerprint long")
+    assert near_links(codes, 2).count() == 0
