@@ -10,10 +10,11 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from sentinela.schemas import DATE_PATTERN, EARLY_HOURS_BAND, TIME_BANDS, WEEKDAY_NAMES
+from sentinela.schemas import DATE_PATTERN, EARLY_HOURS_BAND, TIME_BANDS, UTC_OFFSET_HOURS, WEEKDAY_NAMES
 
 # A date is only read when it has exactly four, two and two digits.
 _ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+_CLOCK_TIME = r"\A([01][0-9]|2[0-3]):[0-5][0-9](:[0-5][0-9])?\z"
 
 
 def strict_date(text: Column) -> Column:
@@ -48,6 +49,24 @@ def hour_of_day(text: Column) -> Column:
     return F.trim(F.substring(text, 1, 2)).try_cast("int")
 
 
+def local_moment(date: Column, clock: Column, utc_offset_hours: int = UTC_OFFSET_HOURS) -> Column:
+    """Instant of a local date and an ``HH:mm`` or ``HH:mm:ss`` time; null for any other text.
+
+    The offset is given in hours, so the session's time zone plays no part.
+    """
+
+    def part(start: int) -> Column:
+        return F.coalesce(F.substring(clock, start, 2).try_cast("long"), F.lit(0))
+
+    seconds = F.unix_date(date).cast("long") * 86_400 + (part(1) - utc_offset_hours) * 3_600 + part(4) * 60 + part(7)
+    return F.when(clock.rlike(_CLOCK_TIME), F.timestamp_seconds(seconds))
+
+
+def local_hour(ts: Column, utc_offset_hours: int = UTC_OFFSET_HOURS) -> Column:
+    """Hour of day of an instant in local time."""
+    return F.pmod(F.floor(F.unix_micros(ts) / F.lit(3_600_000_000)) + utc_offset_hours, F.lit(24)).cast("int")
+
+
 def time_band(hour: Column, bands=TIME_BANDS, default: str = EARLY_HOURS_BAND, unknown: str | None = None) -> Column:
     """Label of the half-open hour band ``[first, end)`` holding ``hour``.
 

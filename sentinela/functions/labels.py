@@ -23,6 +23,15 @@ def plain_upper(text: Column) -> Column:
     return F.trim(F.regexp_replace(no_marks, r"[\s\p{Z}]+", " "))
 
 
+def place_name(text: Column) -> Column:
+    """A place's name in capitals, without accents (composed or decomposed) or surrounding white space.
+
+    Blanks inside the name stay, so longer text that contains a name is another name.
+    """
+    plain = F.translate(F.upper(text), ACCENTED, PLAIN)
+    return F.regexp_replace(plain, r"\A[\s\p{Z}\p{M}]+|[\s\p{Z}\p{M}]+\z|\p{M}+", "")
+
+
 def canonical_risk(text: Column) -> Column:
     """The risk level a spelling stands for (``alto``, `` ALTO``, ``CRÍTICO``...), else null."""
     key = plain_upper(text)

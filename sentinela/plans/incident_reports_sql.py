@@ -294,3 +294,11 @@ BATCH_INCIDENT_REPORT_SQL = "\nUNION ALL\n".join(
         _stacked("top_gender_weapon", TOP_GENDER_WEAPON_SQL, "GENERO", "ARMA_MEDIO", "TOTAL", None),
     ]
 )
+
+INCIDENT_STORE_REFRESH_SQL = _over_cleaned(
+    """SELECT DEPARTAMENTO, MUNICIPIO, FECHA_HECHO, HORA_HECHO, GENERO, GRUPO_ETARIO, ARMA_MEDIO, ZONA, CANTIDAD,
+       FECHA, ANIO, MES, DIA_SEMANA, HORA_INT,
+       CASE WHEN HORA_INT BETWEEN 0 AND 23 THEN FRANJA_HORARIA ELSE 'NO ESPECIFICADO' END AS FRANJA_HORARIA,
+       (['DOMINGO', 'LUNES', 'MARTES', 'MIÉRCOLES', 'JUEVES', 'VIERNES', 'SÁBADO'])[DIA_SEMANA] AS NOMBRE_DIA
+FROM cleaned"""
+)

@@ -10,6 +10,7 @@ aggregates, 10 seconds for alerts) on ``stream_kafka``.
 
 from __future__ import annotations
 
+import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,7 +31,7 @@ from sentinela.streaming.decode import (
     malformed_messages,
     risk_alerts,
 )
-from sentinela.streaming.jobs import monitor_summary, start_monitor
+from sentinela.streaming.jobs import expire_landed, monitor_summary, read_reports, start_monitor
 from sentinela.streaming.sinks import (
     AVAILABLE_NOW,
     read_latest,
@@ -374,3 +375,18 @@ def stream_monitor(spark: SparkSession, folder: str) -> DataFrame:
     )
     run_to_end(*queries)
     return monitor_summary(spark, root, message_stream(spark, folder))
+
+
+def stream_monitor_bounded(spark: SparkSession, folder: str) -> DataFrame:
+    """The monitor as it runs for months: closed minutes are reported once, alerts pass on, old state and events go.
+
+    Replays the landed topic; returns the three reports as one table.
+    """
+    root, started = new_folder(spark, "stream_monitor_bounded"), time.time()
+    queries = start_monitor(
+        message_stream(spark, folder), root, aggregate_trigger=AVAILABLE_NOW, alert_trigger=AVAILABLE_NOW,
+        output_mode="append", suffix="_" + uuid.uuid4().hex[:8],
+    )
+    run_to_end(*queries)
+    expire_landed(spark, root, started)
+    return read_reports(spark, root)

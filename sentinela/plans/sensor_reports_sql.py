@@ -255,3 +255,26 @@ FROM (SELECT sensor_id, kafka_timestamp, (SELECT max(kafka_timestamp) FROM decod
       FROM decoded WHERE sensor_id IS NOT NULL)
 WHERE epoch_us(coalesce(siguiente, ultimo)) - epoch_us(kafka_timestamp) > 3600000000"""
 )
+
+# Each well-formed record once, however often it was delivered.
+SENSOR_EVENT_ARCHIVE_SQL = _over_decoded(
+    f"""SELECT {_EVENT_COLUMNS}, CAST(kafka_timestamp AS DATE) AS DIA FROM (
+  SELECT *, row_number() OVER (PARTITION BY "key", "value", record_time) AS copy
+  FROM decoded
+  WHERE json_type(CASE WHEN json_valid(TRY(decode("value"))) THEN TRY(decode("value")) END) = 'OBJECT'
+) WHERE copy = 1"""
+)
+
+# Closed windows end at least two minutes before the newest record; in a replay as one batch no record is too late.
+STREAM_MONITOR_BOUNDED_SQL = f"""
+WITH events AS (SELECT *, {_window(MINUTE_US)} AS w FROM ({DECODED_MESSAGES_SQL})),
+closed AS (SELECT * FROM events WHERE w."end" <= (SELECT max(kafka_timestamp) FROM events) - INTERVAL 2 MINUTE)
+SELECT 'eventos_por_tipo' AS REPORTE, w AS "window", tipo_evento AS CLAVE, count(*) AS total_eventos,
+       avg(CAST(temperatura AS DOUBLE)) AS temp_promedio, avg(CAST(humedad AS DOUBLE)) AS humedad_promedio
+FROM closed GROUP BY w, tipo_evento
+UNION ALL
+SELECT 'stats_departamento', w, departamento, count(*), avg(CAST(temperatura AS DOUBLE)), NULL FROM closed GROUP BY w, departamento
+UNION ALL
+SELECT 'alertas_riesgo', w, nivel_riesgo, count(*), NULL, NULL
+FROM events WHERE nivel_riesgo IN ('ALTO', 'CRITICO') GROUP BY w, nivel_riesgo
+"""

@@ -36,6 +36,9 @@ DATE_PATTERN = "yyyy-MM-dd"
 DERIVED_COLUMNS = ["FECHA", "ANIO", "MES", "DIA_SEMANA", "HORA_INT", "FRANJA_HORARIA"]
 CLEANED_COLUMNS = INCIDENT_COLUMNS + DERIVED_COLUMNS
 
+# Local time of incidents and sensors, in hours from UTC; there is no summer time.
+UTC_OFFSET_HOURS = -5
+
 # Time bands of the day as (label, first hour, first hour after the band).
 # Any other hour, unknown hours included, falls in the early-hours band.
 TIME_BANDS = [("MAÑANA", 6, 12), ("TARDE", 12, 18), ("NOCHE", 18, 22)]

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sentinela.schemas import INCIDENT_SCHEMA
+from sentinela.sources.files import first_line
 from sentinela.sources.tables import read_table
 
 INCIDENT_TABLE = "incident_reports"
@@ -61,7 +62,7 @@ def read_incident_csv(
     order their columns differently. Every column is read as text, never inferred, so ``08:10``
     stays text and leading zeros, accents and blanks are kept; the declared
     incident schema is then applied by name. Files with equal headers are read
-    together. ``multiline`` is needed only when quoted
+    together, and finding them out takes no Spark job. ``multiline`` is needed only when quoted
     fields hold line breaks; it makes each file a single split.
     """
     reader = (
@@ -76,12 +77,12 @@ def read_incident_csv(
         .option("emptyValue", "")
         .option("mode", "PERMISSIVE")
     )
-    files = reader.option("header", False).csv([paths] if isinstance(paths, str) else list(paths)).inputFiles()
-    layouts: dict[tuple, list[str]] = {}
+    files = spark.read.text([paths] if isinstance(paths, str) else list(paths)).inputFiles()
+    layouts: dict[str, list[str]] = {}
     for file in map(unquote, sorted(files)):
-        header = reader.option("header", False).csv(file).first()
+        header = first_line(spark, file)
         if header is not None:
-            layouts.setdefault(tuple(header), []).append(file)
+            layouts.setdefault(header, []).append(file)
     if not layouts:
         return spark.createDataFrame([], INCIDENT_SCHEMA)
     frames = [bind_incident_columns(reader.option("header", True).csv(same)) for same in layouts.values()]

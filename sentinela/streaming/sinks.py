@@ -7,6 +7,7 @@ same name and checkpoint resumes where it stopped and counts nothing twice.
 from __future__ import annotations
 
 import time
+from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -14,12 +15,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from sentinela.sources.files import remove
+from sentinela.sources.versions import read_version, write_version
+
 # Trigger value meaning "process everything available now, then stop".
 AVAILABLE_NOW = "available-now"
-# Folder inside an update log that holds its compacted snapshots (ignored by log reads).
-BASE_FOLDER = "_base"
-# Folder inside a snapshot table that notes which slot was completed when.
-COMPLETE_FOLDER = "_complete"
+# Seconds for which a replaced snapshot stays, so that readers that use it can finish.
+KEEP_SNAPSHOT = 3_600.0
 
 
 def _with_trigger(writer: DataStreamWriter, trigger: str) -> DataStreamWriter:
@@ -36,29 +38,26 @@ def write_snapshot(
     trigger: str,
     name: str,
     flatten_window: bool = False,
+    keep_seconds: float = KEEP_SNAPSHOT,
 ) -> StreamingQuery:
     """Complete mode: replace the table at ``table`` with the whole aggregate at each trigger.
 
-    Read it with ``read_snapshot``. The table has two slots: each trigger
-    rewrites the one that readers do not use and then notes it as complete, so
-    the last good table stays readable while the next one is written, or when
-    writing fails. With ``flatten_window`` the window struct becomes
+    Read it with ``read_snapshot``. Each trigger writes a new version, so the
+    last good table stays readable meanwhile, or when writing fails. Versions
+    of this run go ``keep_seconds`` after they were replaced. With ``flatten_window`` the window struct becomes
     ``window_start`` and ``window_end`` columns.
     """
-    current = _current_slot(aggregate.sparkSession, table)
+    written: list[tuple[str, float]] = []
 
     def replace(batch: DataFrame, _epoch: int) -> None:
-        nonlocal current
         if flatten_window:
             rest = [c for c in batch.columns if c != "window"]
             batch = batch.select(
                 F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"), *rest
             )
-        slot = 0 if current else 1
-        batch.write.mode("overwrite").parquet(f"{table}/slot={slot}")
-        done = batch.sparkSession.range(1).select(F.lit(slot).alias("slot"), F.lit(time.time()).alias("written_at"))
-        done.write.mode("append").parquet(f"{table}/{COMPLETE_FOLDER}")
-        current = slot
+        written.append((write_version(batch, table), time.monotonic()))
+        while len(written) > 1 and written[1][1] <= time.monotonic() - keep_seconds:
+            remove(batch.sparkSession, written.pop(0)[0])
 
     writer = (
         aggregate.writeStream.outputMode("complete")
@@ -69,16 +68,9 @@ def write_snapshot(
     return _with_trigger(writer, trigger).start()
 
 
-def _current_slot(spark: SparkSession, table: str) -> int | None:
-    """Slot of the newest complete snapshot, if there is any."""
-    done = read_or_empty(spark, f"{table}/{COMPLETE_FOLDER}", "slot int, written_at double")
-    return done.agg(F.max_by("slot", "written_at")).first()[0]
-
-
 def read_snapshot(spark: SparkSession, table: str, schema: T.StructType) -> DataFrame:
     """The newest complete table of ``write_snapshot``; empty if none was completed."""
-    slot = _current_slot(spark, table)
-    return spark.createDataFrame([], schema) if slot is None else spark.read.parquet(f"{table}/slot={slot}")
+    return read_version(spark, table, schema)
 
 
 def write_append_files(
@@ -89,11 +81,13 @@ def write_append_files(
     trigger: str,
     name: str,
     fmt: str = "parquet",
+    retention: str | None = None,
 ) -> StreamingQuery:
     """Append mode to files: each micro-batch adds files, listed in the sink's log.
 
     Readers of ``folder`` see only committed batches, and a restarted query
-    never writes a batch twice, so reads give each row exactly once.
+    never writes a batch twice, so reads give each row exactly once. Files older
+    than ``retention`` leave the log, which else grows for ever.
     """
     writer = (
         stream.writeStream.outputMode("append")
@@ -102,6 +96,8 @@ def write_append_files(
         .option("path", folder)
         .option("checkpointLocation", checkpoint)
     )
+    if retention:
+        writer = writer.option("retention", retention)
     return _with_trigger(writer, trigger).start()
 
 
@@ -132,59 +128,16 @@ def write_update_log(
     return _with_trigger(writer, trigger).start()
 
 
-def _latest_rows(log: DataFrame, keys: list[str], rest: list[str]) -> DataFrame:
-    row = F.max_by(F.struct(*[F.col(c) for c in rest]), F.col("batch_id"))
-    return log.groupBy(*keys).agg(row.alias("_row")).select(*keys, *[F.col(f"_row.{c}").alias(c) for c in rest])
-
-
-def _latest_base(spark: SparkSession, table: str, schema: T.StructType) -> tuple[DataFrame | None, int]:
-    """The newest compacted snapshot of an update log and the last batch it covers (-1 if none)."""
-    based = T.StructType(list(schema.fields) + [T.StructField("upto", T.LongType())])
-    bases = read_or_empty(spark, f"{table}/{BASE_FOLDER}", based)
-    upto = bases.agg(F.max("upto")).first()[0]
-    if upto is None:
-        return None, -1
-    return bases.where(F.col("upto") == upto).drop("upto"), upto
-
-
 def read_latest(spark: SparkSession, table: str, keys: list[str], schema: T.StructType) -> DataFrame:
     """Current rows of an update log: for each key, its row from the latest batch.
 
-    ``schema`` is the aggregate's schema. When the log has been compacted,
-    only batches after the newest snapshot are read (partition pruning on
-    ``batch_id``) and merged over it. The merge is a partial/final
+    ``schema`` is the aggregate's schema. The merge is a partial/final
     aggregate, so it stays distributed.
     """
-    logged = T.StructType(list(schema.fields) + [T.StructField("batch_id", T.LongType())])
-    log = read_or_empty(spark, table, logged)
+    log = read_or_empty(spark, table, T.StructType(list(schema.fields) + [T.StructField("batch_id", T.LongType())]))
     rest = [c for c in schema.names if c not in keys]
-    base, upto = _latest_base(spark, table, schema)
-    if base is None:
-        return _latest_rows(log, keys, rest)
-    newer = log.where(F.col("batch_id") > F.lit(upto)).select(*schema.names, "batch_id")
-    return _latest_rows(base.withColumn("batch_id", F.lit(upto)).unionByName(newer), keys, rest)
-
-
-def compact_update_log(spark: SparkSession, table: str, keys: list[str], schema: T.StructType) -> int:
-    """Write the current rows of an update log as a snapshot; return the last batch it covers.
-
-    Later reads merge only the batches after the snapshot. Nothing is deleted:
-    older batch folders stay for audit and can be expired by storage policy.
-    """
-    logged = T.StructType(list(schema.fields) + [T.StructField("batch_id", T.LongType())])
-    upto = read_or_empty(spark, table, logged).agg(F.max("batch_id")).first()[0]
-    if upto is None:
-        return -1
-    # Only batches up to ``upto`` go into the snapshot, even if the stream appends more meanwhile.
-    base, base_upto = _latest_base(spark, table, schema)
-    log = read_or_empty(spark, table, logged).where(F.col("batch_id") <= F.lit(upto))
-    rest = [c for c in schema.names if c not in keys]
-    if base is not None:
-        log = base.withColumn("batch_id", F.lit(base_upto)).unionByName(
-            log.where(F.col("batch_id") > F.lit(base_upto)).select(*schema.names, "batch_id")
-        )
-    _latest_rows(log, keys, rest).write.mode("overwrite").parquet(f"{table}/{BASE_FOLDER}/upto={upto}")
-    return upto
+    row = F.max_by(F.struct(*[F.col(c) for c in rest]), F.col("batch_id"))
+    return log.groupBy(*keys).agg(row.alias("_row")).select(*keys, *[F.col(f"_row.{c}").alias(c) for c in rest])
 
 
 def run_to_end(*queries: StreamingQuery) -> None:
@@ -197,18 +150,26 @@ def run_to_end(*queries: StreamingQuery) -> None:
             raise err
 
 
-def run_until_any_stops(queries: list[StreamingQuery], timeout: float | None = None) -> None:
+def run_until_any_stops(
+    queries: list[StreamingQuery], timeout: float | None = None, upkeep: Callable[[], None] | None = None, every: float = 600.0
+) -> None:
     """Wait until one of ``queries`` stops or fails (or ``timeout`` seconds pass), then stop them all.
 
+    ``upkeep`` is called once ``every`` so many seconds meanwhile.
+
     Only these queries are watched: other queries of the session that ended
     earlier do not cut the run short. A failure is re-raised after the stop.
     """
     deadline = None if timeout is None else time.monotonic() + timeout
+    due = time.monotonic() + every
     try:
         while all(q.isActive for q in queries):
             if deadline is not None and time.monotonic() >= deadline:
                 break
             queries[0].awaitTermination(0.5)
+            if upkeep and time.monotonic() >= due:
+                upkeep()
+                due = time.monotonic() + every
     finally:
         for q in queries:
             q.stop()

@@ -91,17 +91,17 @@ def alerts_by_department_window(
 
 
 def distinct_sensors_window(
-    events: DataFrame, *, size: str = WINDOW_SIZE, rsd: float = 0.005, watermark: str | None = None
+    events: DataFrame, *, size: str = WINDOW_SIZE, lg_registers: int = 12, watermark: str | None = None
 ) -> DataFrame:
-    """Per window: HyperLogLog++ estimate of distinct non-null sensors.
+    """Per window: HyperLogLog estimate of distinct non-null sensors.
 
-    ``rsd`` 0.005 keeps even windows of a few dozen sensors, where one sensor
-    is several percent, within 5 percent of the exact count.
+    The sketch lists its first sensors one by one, so windows of a few dozen,
+    where one sensor is several percent, are all but exact and need little
+    state; with 2 ** 12 registers large windows stay within about 2 percent.
     """
     events = with_watermark(events, watermark)
-    return events.groupBy(F.window(RECORD_TIME, size).alias("window")).agg(
-        F.approx_count_distinct("sensor_id", rsd).alias("SENSORES")
-    )
+    estimate = F.hll_sketch_estimate(F.hll_sketch_agg("sensor_id", lg_registers))
+    return events.groupBy(F.window(RECORD_TIME, size).alias("window")).agg(F.coalesce(estimate, F.lit(0)).alias("SENSORES"))
 
 
 def temperature_quantiles(

@@ -117,3 +117,19 @@ def test_classifier_query_scores_every_topic_record(spark, sf001):
     messages = spark.read.parquet(f"{sf001}/sensor_messages.parquet")
     assert scored.count() == messages.count()
     assert scored.where("prediccion IS NULL").count() == 0
+
+
+def test_finding_csv_layouts_takes_no_more_jobs_for_more_files(spark, tmp_path):
+    def jobs(files: int) -> int:
+        folder = tmp_path / str(files)
+        folder.mkdir()
+        for i in range(files):
+            header = "MUNICIPIO,DEPARTAMENTO" if i % 2 else "DEPARTAMENTO,MUNICIPIO"
+            (folder / f"{i}.csv").write_text(f"{header}\n{i},x\n", encoding="utf-8")
+        spark.sparkContext.setJobGroup(f"csv {files}", "")
+        df = read_incident_csv(spark, str(folder))
+        spark.sparkContext.setJobGroup("other", "")
+        assert df.count() == files and df.where("DEPARTAMENTO = 'x'").count() == files // 2
+        return len(spark.sparkContext.statusTracker().getJobIdsForGroup(f"csv {files}"))
+
+    assert jobs(2) == jobs(30)

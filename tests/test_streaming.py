@@ -313,25 +313,6 @@ def test_streaming_aggregates_combine_before_the_state_store(spark, sf001):
         assert "Python" not in plan
 
 
-def test_compacted_update_log_reads_the_same(spark, scratch):
-    from sentinela.streaming.sinks import compact_update_log
-
-    folder = _many_batches(scratch, n=6)
-    events = decode_messages(stream_message_files(spark, folder, max_files_per_trigger=1), keep=("partition", "offset"))
-    latest = W.latest_by_key(events, "sensor_id", ["kafka_timestamp", "partition", "offset"], ["nivel_riesgo"])
-    table, ckpt = f"{scratch}/t", f"{scratch}/c"
-
-    run_to_end(write_update_log(latest, table, ckpt, trigger=AVAILABLE_NOW, name=f"k{uuid.uuid4().hex[:6]}"))
-    before = sorted(tuple(r) for r in read_latest(spark, table, ["sensor_id"], latest.schema).collect())
-    upto = compact_update_log(spark, table, ["sensor_id"], latest.schema)
-    assert upto >= 5
-    after = sorted(tuple(r) for r in read_latest(spark, table, ["sensor_id"], latest.schema).collect())
-    assert after == before
-    expected = W.latest_by_key(decode_messages(spark.read.parquet(folder), keep=("partition", "offset")),
-                               "sensor_id", ["kafka_timestamp", "partition", "offset"], ["nivel_riesgo"])
-    assert after == sorted(tuple(r) for r in expected.collect())
-
-
 def test_monitor_update_mode_drops_closed_windows_from_state(spark, sf001, scratch):
     from sentinela.streaming.jobs import MONITOR_QUERIES, monitor_summary, start_monitor
 
