@@ -1,11 +1,13 @@
 """Nearest vectors by inner product, over robust-pruned directed graphs.
 
-The vectors are spread over shards of bounded size by a hash of their id. Each
+The vectors are spread over shards by a hash of their id: about as many as there
+are cores, or more where a shard would outgrow a task's memory. Each
 shard links its vectors in a directed graph: a greedy search proposes
 neighbours for a new vector, and pruning with a relaxed distance keeps those
 that lead in different directions. Every query walks the graph of each shard
 with a beam of the best vectors found so far, and the shards' findings are
-merged.
+merged. How wide the beam must be depends on the vectors, so each shard tries it
+on some of its own against brute force, and doubles it until it finds enough.
 
 Inner products are turned into distances by one more coordinate that gives all
 vectors of a shard the same length. Equal vectors share one node, so copies
@@ -23,6 +25,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 SHARD_ROWS = 8192
+"""Fewest rows of a shard, if the table has as many."""
+SHARD_NUMBERS = 1 << 22
+"""Most numbers in a shard's vectors, for larger shards; a task needs about 40 bytes for each."""
+LEAST_RECALL = 0.95
+TRIED = 64
+"""Vectors on which a shard tries its beam."""
 BLOCK = 512
 ENTRIES = 48
 
@@ -138,11 +146,28 @@ class Shard:
         even = np.sqrt(np.maximum(squares.max() - squares, 0))
         self.graph = PrunedGraph(np.column_stack([self.vectors, even]) * self.scale)
 
+    def fitting_beam(self, k: int, beam: int) -> int:
+        """``beam``, or as many times twice of it as it takes to find ``LEAST_RECALL`` of the ``k`` nearest."""
+        tried = self.vectors[np.linspace(0, len(self.vectors) - 1, min(TRIED, len(self.vectors))).astype(int)]
+        scores = tried @ self.vectors.T
+        k = min(k, len(self.vectors))
+        least = np.partition(scores, -k, axis=1)[:, -k, None]
+        while beam < len(self.vectors):
+            found = self._reach(tried, beam)
+            good = (np.take_along_axis(scores, found, 1) >= least) & (found >= 0)
+            if good.sum() >= LEAST_RECALL * k * len(tried):
+                break
+            beam *= 2
+        return beam
+
+    def _reach(self, queries: np.ndarray, beam: int) -> np.ndarray:
+        unit = queries / np.sqrt((queries**2).sum(1))[:, None]
+        return self.graph.search(np.column_stack([unit, np.zeros(len(unit))]), beam)
+
     def nearest(self, ids: np.ndarray, queries: np.ndarray, k: int, beam: int) -> Iterator[tuple[int, int, float]]:
         """``(query id, id, inner product)`` of the ``k`` nearest found per query, not counting its own id."""
         queries = queries.astype(np.float64)
-        unit = queries / np.sqrt((queries**2).sum(1))[:, None]
-        found = self.graph.search(np.column_stack([unit, np.zeros(len(unit))]), beam)
+        found = self._reach(queries, beam)
         scores = (self.vectors[found] @ queries[:, :, None])[:, :, 0]
         for own, nodes, score in zip(ids.tolist(), found, scores):
             hits: dict[int, float] = {}
@@ -155,7 +180,7 @@ class Shard:
                 yield own, i, s
 
 
-def nearest_vectors(vectors: DataFrame, is_query: Column, k: int = 20, beam: int = 64, shard_rows: int = SHARD_ROWS) -> DataFrame:
+def nearest_vectors(vectors: DataFrame, is_query: Column, k: int = 20, beam: int = 64, shard_rows: int | None = None) -> DataFrame:
     """The ``k`` nearest rows found for each query: ``(query_id, rank, vec_id, score)``.
 
     ``vectors`` has ``vec_id`` and ``embedding``; ``is_query`` marks the rows to
@@ -164,11 +189,15 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, k: int = 20, beam: int
     smaller id. Rows without id, and vectors that are null, all zero, or hold a
     null or non-finite number take no part; vectors of different lengths are not
     compared. Repeated rows count once, and a repeated query id is searched once,
-    by its smallest vector.
+    by its smallest vector. ``beam`` is the narrowest beam to try, and
+    ``shard_rows`` sets the size of the shards.
     """
     sound = F.forall("embedding", lambda x: x.isNotNull() & (F.abs(x) < float("inf"))) & F.exists("embedding", lambda x: x != 0)
     usable = vectors.where(F.col("vec_id").isNotNull() & sound)
-    shards = max(math.ceil(usable.count() / shard_rows), 1)
+    rows, length = usable.agg(F.count("*"), F.max(F.size("embedding"))).first()
+    even = rows / vectors.sparkSession.sparkContext.defaultParallelism
+    shard_rows = shard_rows or max(min(even, SHARD_NUMBERS / (length or 1)), SHARD_ROWS)
+    shards = max(math.ceil(rows / shard_rows), 1)
     columns = [F.col("vec_id").cast("long").alias("vec_id"), "embedding"]
     stored = usable.select(F.pmod(F.xxhash64("vec_id"), F.lit(shards)).cast("int").alias("shard"), F.lit(False).alias("asks"), *columns)
     asked = usable.where(is_query).select(*columns).groupBy("vec_id").agg(F.min("embedding").alias("embedding"))
@@ -185,13 +214,15 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, k: int = 20, beam: int
                 if (place[start], length[start]) != current:
                     current, held, shard = (place[start], length[start]), [], None
                 flat = batch.column("embedding").slice(start, end - start).flatten()
-                rows = ids[start:end], flat.to_numpy(zero_copy_only=False).reshape(end - start, -1)
+                part = ids[start:end], flat.to_numpy(zero_copy_only=False).reshape(end - start, -1)
                 if not asks[start]:
-                    held.append(rows)
+                    held.append(part)
                 elif held:
-                    shard = shard or Shard(*map(np.concatenate, zip(*held)))
+                    if shard is None:
+                        shard = Shard(*map(np.concatenate, zip(*held)))
+                        fitting = shard.fitting_beam(k, beam)
                     for b in range(0, end - start, BLOCK):
-                        hits = list(shard.nearest(rows[0][b : b + BLOCK], rows[1][b : b + BLOCK], k, beam))
+                        hits = list(shard.nearest(part[0][b : b + BLOCK], part[1][b : b + BLOCK], k, fitting))
                         if hits:
                             yield pa.RecordBatch.from_pydict(dict(zip(("query_id", "vec_id", "score"), zip(*hits))))
 

@@ -52,3 +52,14 @@ def test_odd_rows(spark):
     found = nearest_vectors(table, F.col("vec_id") % 20 == 0, k=2).orderBy("query_id", "rank")
     assert [tuple(r) for r in found.collect()] == [(0, 1, 1, 2.0), (0, 2, 20, 0.0), (20, 1, 1, 1.0), (20, 2, 0, 0.0)]
     assert nearest_vectors(table.limit(0), F.lit(True)).count() == 0
+
+
+def test_recall_on_vectors_without_any_pattern(spark):
+    vectors = np.random.default_rng(8).normal(size=(2400, 48)).astype(np.float32)
+    table = spark.createDataFrame([(i, v.tolist(), None, None) for i, v in enumerate(vectors)], SCHEMA)
+    found = nearest_vectors(table, F.col("vec_id") % 20 == 0, k=20, beam=24).collect()
+    exact = vectors.astype(float) @ vectors.astype(float).T
+    np.fill_diagonal(exact, -np.inf)
+    least = np.sort(exact, axis=1)[:, -20]
+    assert len(found) == 120 * 20
+    assert sum(r.score >= least[r.query_id] - 1e-9 for r in found) / len(found) > 0.9
