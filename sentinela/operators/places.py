@@ -85,3 +85,51 @@ def theft_history(incidents: DataFrame) -> DataFrame:
         most_frequent("ARMA_MEDIO", F.col("_n")).alias("ARMA_FRECUENTE")
     )
     return by_hour.join(by_weapon, place)
+
+
+# Age groups of the incidents and the census column that counts their residents.
+AGE_GROUPS = {
+    "MENORES": "MENORES",
+    "ADOLESCENTES": "ADOLESCENTES",
+    "JOVENES": "JOVENES",
+    "ADULTOS": "ADULTOS",
+    "ADULTOS MAYORES": "ADULTOS_MAYORES",
+}
+
+
+def theft_rates(incidents: DataFrame, blocks: DataFrame, per: float = 100_000.0) -> DataFrame:
+    """Per place in either table: incidents, residents, and incidents per 100,000 residents, plain and age-adjusted.
+
+    The adjusted rate is what the place would have if its residents' ages were
+    those of all places together: each age group's own rate, weighted by the
+    group's share of all residents. Unknown age groups count in the plain rate only.
+    """
+    place = ["_department", "_municipality"]
+    ages = list(AGE_GROUPS.items())
+    thefts = with_place(incidents, *PLACE).groupBy(*place).agg(
+        F.count(F.lit(1)).alias("_thefts"), *[F.count_if(F.col("GRUPO_ETARIO") == group).alias(f"_t_{column}") for group, column in ages]
+    )
+    people = with_place(blocks, *PLACE).where("_department is not null and _municipality is not null").groupBy(*place).agg(
+        *[F.sum(F.greatest(F.coalesce(column, F.lit(0)), F.lit(0))).alias(f"_r_{column}") for _, column in ages]
+    )
+    totals = people.agg(*[F.coalesce(F.sum(f"_r_{column}"), F.lit(0)).alias(column) for _, column in ages]).first()
+    everyone = max(sum(totals), 1)
+
+    def residents(column: str) -> Column:
+        return F.coalesce(f"_r_{column}", F.lit(0))
+
+    inhabitants = sum((residents(column) for _, column in ages), F.lit(0))
+    rates = (
+        F.coalesce(F.coalesce(f"_t_{column}", F.lit(0)) / F.nullif(residents(column), F.lit(0)), F.lit(0.0)) * (totals[column] / everyone)
+        for _, column in ages
+    )
+    both = thefts.join(people, place, "full").select(
+        F.col("_department").alias("DEPARTAMENTO"), F.col("_municipality").alias("MUNICIPIO"),
+        F.coalesce("_thefts", F.lit(0)).alias("INCIDENTES"), inhabitants.cast("long").alias("HABITANTES"),
+        (sum(rates, F.lit(0.0)) * per).alias("_adjusted"),
+    )
+    return both.select(
+        "DEPARTAMENTO", "MUNICIPIO", "INCIDENTES", "HABITANTES",
+        (F.col("INCIDENTES") * per / F.nullif("HABITANTES", F.lit(0))).alias("TASA"),
+        F.when(F.col("HABITANTES") > 0, F.col("_adjusted")).alias("TASA_AJUSTADA"),
+    )

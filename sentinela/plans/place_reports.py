@@ -15,12 +15,15 @@ from sentinela.functions.calendar import local_hour, local_moment
 from sentinela.functions.labels import place_name
 from sentinela.operators.forecast import daily_forecast
 from sentinela.operators.nearest import nearest_in_time
-from sentinela.operators.places import sensor_coverage, standardize_places, theft_history, with_place
+from sentinela.operators.places import PLACE, sensor_coverage, standardize_places, theft_history, theft_rates, with_place
+from sentinela.operators.surges import surge_periods
 from sentinela.plans.incident_reports import cleaned_incidents
 from sentinela.plans.sensor_reports import decoded_stream, replay_append
 from sentinela.schemas import RECORD_TIME
 from sentinela.sources.incidents import read_incidents
 from sentinela.sources.messages import read_messages
+from sentinela.sources.tables import read_table
+from sentinela.streaming.confirm import confirmed_alerts
 from sentinela.streaming.decode import decode_messages, risk_alerts
 from sentinela.workspace import new_folder
 
@@ -93,3 +96,23 @@ def incident_forecast(
     ahead = F.col("FECHA").between(F.lit(first_day), F.lit(first_day + timedelta(days=horizon_days - 1)))
     counted = named.where(ahead).groupBy("DEPARTAMENTO", "FECHA").agg(F.count(F.lit(1)).alias("TOTAL"))
     return forecast.join(counted, ["DEPARTAMENTO", "FECHA"], "left").withColumn("TOTAL", F.coalesce("TOTAL", F.lit(0)))
+
+
+def theft_rates_by_population(spark: SparkSession, folder: str, year: int = 2024) -> DataFrame:
+    """Thefts of a year per 100,000 residents of every municipality, so that large and small ones compare."""
+    thefts = cleaned_incidents(spark, folder).where(F.col("ANIO") == year)
+    return theft_rates(thefts, read_table(spark, folder, "census_blocks"))
+
+
+def theft_surge_periods(
+    spark: SparkSession, folder: str, first_day: date = date(2023, 1, 1), last_day: date = date(2024, 12, 31)
+) -> DataFrame:
+    """The days, four weeks at most, in which each municipality's thefts rose most above its usual share."""
+    named = cleaned_incidents(spark, folder).select(*[place_name(F.col(c)).alias(c) for c in PLACE], "FECHA")
+    return surge_periods(named, PLACE, "FECHA", first_day=first_day, last_day=last_day)
+
+
+def stream_confirmed_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    """High-risk alerts, as they arrive, with how many other sensors there just reported the same."""
+    alerts = confirmed_alerts(risk_alerts(decoded_stream(spark, folder)))
+    return replay_append(spark, "stream_confirmed_alerts", alerts)

@@ -73,3 +73,58 @@ FROM named
 JOIN departments d ON d.dep IS NOT DISTINCT FROM named.dep AND d.place = 1
 JOIN municipalities m ON m.dep IS NOT DISTINCT FROM named.dep AND m.mun IS NOT DISTINCT FROM named.mun AND m.place = 1
 """
+
+_AGES = {"MENORES": "MENORES", "ADOLESCENTES": "ADOLESCENTES", "JOVENES": "JOVENES", "ADULTOS": "ADULTOS", "ADULTOS MAYORES": "ADULTOS_MAYORES"}
+_RESIDENTS = ", ".join(f"sum(greatest(coalesce({c}, 0), 0)) AS r_{c}" for c in _AGES.values())
+_ADJUSTED = " + ".join(
+    f"coalesce(count(*) FILTER (GRUPO_ETARIO = '{g}') / nullif(any_value(r_{c}), 0), 0) * (SELECT sum(r_{c}) / sum(n) FROM people)"
+    for g, c in _AGES.items()
+)
+
+THEFT_RATES_BY_POPULATION_SQL = f"""{_TABLES}, blocks AS (
+  SELECT {_name("DEPARTAMENTO")} AS dep, {_name("MUNICIPIO")} AS mun, {_RESIDENTS} FROM census_blocks
+  WHERE DEPARTAMENTO IS NOT NULL AND MUNICIPIO IS NOT NULL GROUP BY ALL
+), people AS (SELECT *, {" + ".join(f"r_{c}" for c in _AGES.values())} AS n FROM blocks),
+places AS (
+  SELECT coalesce(t.dep, p.dep) AS dep, coalesce(t.mun, p.mun) AS mun, t.GENERO, GRUPO_ETARIO, p.*
+  FROM (SELECT * FROM thefts WHERE ANIO = 2024) t FULL JOIN people p ON t.dep = p.dep AND t.mun = p.mun
+)
+SELECT dep AS DEPARTAMENTO, mun AS MUNICIPIO, count(GENERO) AS INCIDENTES, CAST(coalesce(any_value(n), 0) AS BIGINT) AS HABITANTES,
+       count(GENERO) * 100000 / nullif(any_value(n), 0) AS TASA,
+       CASE WHEN any_value(n) > 0 THEN 100000 * ({_ADJUSTED}) END AS TASA_AJUSTADA
+FROM places GROUP BY dep, mun
+"""
+
+THEFT_SURGE_PERIODS_SQL = f"""{_TABLES}, dated AS (
+  SELECT dep, mun, date_diff('day', DATE '2023-01-01', FECHA) AS d FROM thefts WHERE FECHA BETWEEN '2023-01-01' AND '2024-12-31'
+), days AS (SELECT unnest(range(0, 731)) AS d),
+overall AS (SELECT days.d, count(dated.d) AS n FROM days LEFT JOIN dated USING (d) GROUP BY ALL),
+periods AS (
+  SELECT a.d AS a, b.d AS b, sum(b.n) OVER (PARTITION BY a.d ORDER BY b.d) AS w
+  FROM overall a JOIN overall b ON b.d BETWEEN a.d AND a.d + 27
+), places AS (SELECT dep, mun, count(*) AS t FROM dated GROUP BY ALL),
+counted AS (
+  SELECT dep, mun, t, a, b, w, (SELECT count(*) FROM dated) AS total, count(dated.d) AS c
+  FROM places JOIN dated USING (dep, mun) JOIN periods ON dated.d BETWEEN a AND b GROUP BY ALL
+), scored AS (
+  SELECT *, t * w / total AS e,
+         CASE WHEN c > t * w / total
+              THEN c * ln(c / (t * w / total)) + CASE WHEN t > c THEN (t - c) * ln((t - c) / (t - t * w / total)) ELSE 0 END ELSE 0 END AS score
+  FROM counted
+), ranked AS (SELECT *, row_number() OVER (PARTITION BY dep, mun ORDER BY round(score, 9) DESC, a, b) AS place FROM scored)
+SELECT dep AS DEPARTAMENTO, mun AS MUNICIPIO, DATE '2023-01-01' + CAST(a AS INTEGER) AS DESDE, DATE '2023-01-01' + CAST(b AS INTEGER) AS HASTA,
+       c AS INCIDENTES, e AS ESPERADOS, score AS PUNTAJE
+FROM ranked WHERE place = 1
+"""
+
+# All alerts with a match in the five minutes up to them; in a replay as one batch every one is seen.
+STREAM_CONFIRMED_ALERTS_SQL = f"""{_TABLES}, alerts AS (SELECT * FROM events WHERE nivel_riesgo IN ('ALTO', 'CRITICO')),
+confirmed AS (
+  SELECT a."partition" AS p, a."offset" AS o, count(DISTINCT b.sensor_id) AS n
+  FROM alerts a JOIN alerts b ON a.dep = b.dep AND a.mun = b.mun AND a.tipo_evento = b.tipo_evento AND a.sensor_id <> b.sensor_id
+    AND b.kafka_timestamp BETWEEN a.kafka_timestamp - INTERVAL 5 MINUTE AND a.kafka_timestamp
+  GROUP BY ALL
+)
+SELECT kafka_timestamp, sensor_id, departamento, municipio, tipo_evento, nivel_riesgo, coalesce(n, 0) AS SENSORES_APOYO
+FROM alerts LEFT JOIN confirmed ON p = "partition" AND o = "offset"
+"""

@@ -9,7 +9,7 @@ import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-TABLES = ["incident_reports", "sensor_messages", "sensor_readings"]
+TABLES = ["incident_reports", "sensor_messages", "sensor_readings", "census_blocks", "incident_changes"]
 
 
 @pytest.fixture(scope="session")
