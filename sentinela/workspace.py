@@ -22,7 +22,7 @@ def checkpoint_root(spark: SparkSession) -> str:
     root = sc.getConf().get("spark.checkpoint.dir") or sc.getCheckpointDir()
     if root:
         return root.rstrip("/")
-    if not sc.master.startswith("local"):
+    if sc.master != "local" and not sc.master.startswith("local["):
         raise RuntimeError(
             "spark.checkpoint.dir is not set; name a shared folder (HDFS, S3, ...) "
             "so checkpoints and side outputs survive lost executors"
