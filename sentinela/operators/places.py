@@ -97,6 +97,11 @@ AGE_GROUPS = {
 }
 
 
+def _counted(residents: str) -> Column:
+    """Residents of a block, null or negative counting as 0."""
+    return F.greatest(F.coalesce(residents, F.lit(0)), F.lit(0))
+
+
 def theft_rates(incidents: DataFrame, blocks: DataFrame, per: float = 100_000.0) -> DataFrame:
     """Per place in either table: incidents, residents, and incidents per 100,000 residents, plain and age-adjusted.
 
@@ -110,7 +115,7 @@ def theft_rates(incidents: DataFrame, blocks: DataFrame, per: float = 100_000.0)
         F.count(F.lit(1)).alias("_thefts"), *[F.count_if(F.col("GRUPO_ETARIO") == group).alias(f"_t_{column}") for group, column in ages]
     )
     people = with_place(blocks, *PLACE).where("_department is not null and _municipality is not null").groupBy(*place).agg(
-        *[F.sum(F.greatest(F.coalesce(column, F.lit(0)), F.lit(0))).alias(f"_r_{column}") for _, column in ages]
+        *[F.sum(_counted(column)).alias(f"_r_{column}") for _, column in ages]
     )
     totals = people.agg(*[F.coalesce(F.sum(f"_r_{column}"), F.lit(0)).alias(column) for _, column in ages]).first()
     everyone = max(sum(totals), 1)
@@ -133,3 +138,17 @@ def theft_rates(incidents: DataFrame, blocks: DataFrame, per: float = 100_000.0)
         (F.col("INCIDENTES") * per / F.nullif("HABITANTES", F.lit(0))).alias("TASA"),
         F.when(F.col("HABITANTES") > 0, F.col("_adjusted")).alias("TASA_AJUSTADA"),
     )
+
+
+def thefts_by_block(blocks: DataFrame, rates: DataFrame) -> DataFrame:
+    """``blocks`` with ``HURTOS``: the part of its place's incidents that falls to each by its share of residents.
+
+    ``rates`` is a result of ``theft_rates``. Blocks with a null name get 0.
+    """
+    residents = sum((_counted(column).cast("long") for column in AGE_GROUPS.values()), F.lit(0))
+    each = rates.where("HABITANTES > 0").select(
+        F.col("DEPARTAMENTO").alias("_department"), F.col("MUNICIPIO").alias("_municipality"),
+        (F.col("INCIDENTES") / F.col("HABITANTES")).alias("_each"),
+    )
+    shared = with_place(blocks, *PLACE).join(each, ["_department", "_municipality"], "left")
+    return shared.select(*[blocks[c] for c in blocks.columns], F.coalesce(residents * F.col("_each"), F.lit(0.0)).alias("HURTOS"))

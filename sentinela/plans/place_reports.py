@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 
 from sentinela.functions.calendar import local_hour, local_moment
 from sentinela.functions.labels import place_name
+from sentinela.operators.coverage import choose_sites
 from sentinela.operators.forecast import daily_forecast
 from sentinela.operators.nearest import nearest_in_time
-from sentinela.operators.places import PLACE, sensor_coverage, standardize_places, theft_history, theft_rates, with_place
+from sentinela.operators.places import PLACE, sensor_coverage, standardize_places, theft_history, theft_rates, thefts_by_block, with_place
 from sentinela.operators.surges import surge_periods
 from sentinela.plans.incident_reports import cleaned_incidents
 from sentinela.plans.sensor_reports import decoded_stream, replay_append
@@ -104,6 +105,26 @@ def theft_rates_by_population(spark: SparkSession, folder: str, year: int = 2024
     return theft_rates(thefts, read_table(spark, folder, "census_blocks"))
 
 
+def sensor_site_plan(spark: SparkSession, folder: str, sites: int = 20, reach_m: float = 500.0) -> DataFrame:
+    """Blocks on which new sensors bring the most thefts within reach, best first, to extend the network.
+
+    A municipality's thefts are spread over its blocks by residents; those
+    within reach of a sensor's events, or of an earlier site, do not count again.
+    """
+    census = read_table(spark, folder, "census_blocks")
+    blocks = thefts_by_block(census, theft_rates_by_population(spark, folder)).where("LATITUD <> 0 or LONGITUD <> 0")
+    seen = decode_messages(read_messages(spark, folder)).select(F.col("latitud").alias("LATITUD"), F.col("longitud").alias("LONGITUD"))
+    chosen = choose_sites(
+        blocks, seen, key="MANZANA_ID", weight="HURTOS", latitude="LATITUD", longitude="LONGITUD", reach_m=reach_m, sites=sites
+    )
+    plan = spark.createDataFrame(
+        [(order, row["MANZANA_ID"], row["_gain"]) for order, row in enumerate(chosen, 1)],
+        "ORDEN int, MANZANA_ID bigint, HURTOS_NUEVOS double",
+    )
+    located = census.where(F.col("MANZANA_ID").isin([row["MANZANA_ID"] for row in chosen])).select("MANZANA_ID", "LATITUD", "LONGITUD")
+    return plan.join(located, "MANZANA_ID").select("ORDEN", "MANZANA_ID", "LATITUD", "LONGITUD", "HURTOS_NUEVOS").orderBy("ORDEN")
+
+
 def theft_surge_periods(
     spark: SparkSession, folder: str, first_day: date = date(2023, 1, 1), last_day: date = date(2024, 12, 31)
 ) -> DataFrame:
