@@ -23,7 +23,7 @@ def metres(a, b) -> float:
 def try_every_block(blocks, sensors, reach, sites):
     """Greedy choice by plain loops over (key, latitude, longitude, weight)."""
     placed = [b for b in blocks if b[1] is not None and b[2] is not None]
-    left = {b[0]: b[3] for b in placed if (b[3] or 0) > 0 and all(metres(b[1:3], s) > reach for s in sensors)}
+    left = {b[0]: b[3] for b in placed if (b[3] or 0) > 0 and all(abs(b[1] - s[0]) > 0.1 or metres(b[1:3], s) > reach for s in sensors)}
     near = {b[0]: [c[0] for c in placed if c[0] in left and abs(b[1] - c[1]) < 0.1 and metres(b[1:3], c[1:3]) <= reach] for b in placed}
     plan = []
     while len(plan) < sites:
