@@ -90,10 +90,13 @@ def choose_sites(
     placed.select(key, "_weight", "_x", "_y", "_z", "_cell").write.parquet(f"{folder}/blocks")
     every = spark.read.parquet(f"{folder}/blocks")
 
-    watched = _beside(on_grid(covered_from.select(latitude, longitude).distinct(), latitude, longitude, reach_m))
+    # positions may be many more than blocks, so the blocks are copied to the touching cells
+    watched = on_grid(covered_from.select(latitude, longitude).distinct(), latitude, longitude, reach_m)
     watched = watched.select(F.col("_cell").alias("_c"), *[F.col(f"_{n}").alias(f"_s{n}") for n in "xyz"])
     within = (F.col("_cell") == F.col("_c")) & _near(F.col("_sx"), F.col("_sy"), F.col("_sz"))
-    every.where("_weight > 0").join(watched, within, "left_anti").write.parquet(f"{folder}/open")
+    weighted = every.where("_weight > 0")
+    covered = _beside(weighted).join(watched, within, "left_semi").select(key).distinct()
+    weighted.join(covered, key, "left_anti").write.parquet(f"{folder}/open")
     still_open = spark.read.parquet(f"{folder}/open")
 
     most_cells = len(_WITHIN_TWO) * sites
