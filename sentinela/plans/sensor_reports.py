@@ -21,7 +21,7 @@ from sentinela.operators.aggregates import label_consistency
 from sentinela.operators.sequences import activity_bursts, late_rate, late_records, silences
 from sentinela.schemas import EVENT_FIELDS, RECORD_TIME, WATERMARK_DELAY
 from sentinela.sources.messages import MESSAGE_TABLE, publish_message_files, read_messages, stream_message_files
-from sentinela.sources.tables import read_table
+from sentinela.sources.tables import read_table, table_path
 from sentinela.streaming import windows as W
 from sentinela.streaming.decode import (
     decode_messages,
@@ -51,10 +51,10 @@ READINGS_TABLE = "sensor_readings"
 
 
 def message_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """The landed sensor topic in ``folder``, read as a stream."""
-    return stream_message_files(
-        spark, folder, file_glob=f"{MESSAGE_TABLE}.parquet", max_files_per_trigger=max_files_per_trigger
-    )
+    """The landed sensor topic in ``folder``, one file or a folder of files, read as a stream."""
+    # A file stream takes a single file only by a pattern, here one that matches just this name.
+    table = table_path(folder, f"{{{MESSAGE_TABLE}}}")
+    return stream_message_files(spark, table, max_files_per_trigger=max_files_per_trigger)
 
 
 def decoded_stream(spark: SparkSession, folder: str, keep: tuple[str, ...] = ()) -> DataFrame:

@@ -182,7 +182,8 @@ def run_until_any_stops(
 def read_or_empty(spark: SparkSession, path: str, schema) -> DataFrame:
     """Read a Parquet folder written by a sink; an empty DataFrame if nothing was written."""
     try:
-        return spark.read.parquet(path)
+        # without the schema, a folder to which a sink has not yet added a file would fail
+        return spark.read.schema(schema).parquet(path)
     except AnalysisException as err:
         if err.getCondition() != "PATH_NOT_FOUND":
             raise

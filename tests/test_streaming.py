@@ -13,6 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from sentinela.plans import sensor_reports as S
+from sentinela.schemas import INCIDENT_SCHEMA
 from sentinela.sources.messages import read_messages, stream_message_files
 from sentinela.streaming import windows as W
 from sentinela.streaming.decode import decode_messages, risk_alerts
@@ -77,6 +78,34 @@ def _late_folder(scratch: str) -> str:
     return folder
 
 
+# Rows of each report over the made-up topic of ``_topic_table``.
+WHOLE_TOPIC = {
+    S.stream_alert_sink: 8,
+}
+
+
+def _topic_table(spark, scratch: str) -> str:
+    """A table folder whose made-up topic is stored as several files: the late events and one broken record."""
+    folder = f"{scratch}/tables"
+    os.makedirs(folder)
+    os.rename(_late_folder(scratch), f"{folder}/sensor_messages.parquet")
+    when = datetime.datetime(2024, 3, 4, 10, 20, tzinfo=datetime.timezone.utc)
+    broken = {"key": b"HURTO_PERSONA", "value": b"{", "topic": "t", "partition": 0, "offset": 99, "timestamp": when, "timestampType": 0}
+    pq.write_table(pa.Table.from_pylist([broken], schema=MESSAGE_ARROW), f"{folder}/sensor_messages.parquet/broken.parquet")
+    spark.createDataFrame([], INCIDENT_SCHEMA).write.parquet(f"{folder}/incident_reports.parquet")
+    return folder
+
+
+@pytest.mark.parametrize("report", WHOLE_TOPIC, ids=lambda report: report.__name__)
+def test_topic_stored_in_several_files_is_read_whole(spark, scratch, report):
+    assert report(spark, _topic_table(spark, scratch)).count() == WHOLE_TOPIC[report]
+
+
+def test_sink_without_files_reads_as_empty(spark, scratch):
+    os.makedirs(f"{scratch}/topic")
+    assert S.replay_append(spark, "empty", stream_message_files(spark, f"{scratch}/topic")).count() == 0
+
+
 def _counts(df) -> dict[str, int]:
     return {r["window"]["start"].strftime("%H:%M"): r["total_eventos"] for r in df.collect()}
 
