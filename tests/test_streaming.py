@@ -83,6 +83,7 @@ def _late_folder(scratch: str) -> str:
 WHOLE_TOPIC = {
     S.stream_alert_sink: 8,
     P.stream_alert_theft_history: 8,
+    P.stream_confirmed_alerts: 8,
 }
 
 
