@@ -84,6 +84,7 @@ WHOLE_TOPIC = {
     S.stream_alert_sink: 8,
     P.stream_alert_theft_history: 8,
     P.stream_confirmed_alerts: 8,
+    S.stream_decode_messages: 9,
 }
 
 
