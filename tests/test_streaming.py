@@ -85,6 +85,7 @@ WHOLE_TOPIC = {
     P.stream_alert_theft_history: 8,
     P.stream_confirmed_alerts: 8,
     S.stream_decode_messages: 9,
+    S.stream_key_payload_mismatch: 1,
 }
 
 
