@@ -86,6 +86,7 @@ WHOLE_TOPIC = {
     P.stream_confirmed_alerts: 8,
     S.stream_decode_messages: 9,
     S.stream_key_payload_mismatch: 1,
+    S.stream_malformed_messages: 1,
 }
 
 
