@@ -87,6 +87,7 @@ WHOLE_TOPIC = {
     S.stream_decode_messages: 9,
     S.stream_key_payload_mismatch: 1,
     S.stream_malformed_messages: 1,
+    S.stream_monitor: 4,
 }
 
 
