@@ -88,6 +88,7 @@ WHOLE_TOPIC = {
     S.stream_key_payload_mismatch: 1,
     S.stream_malformed_messages: 1,
     S.stream_monitor: 4,
+    S.stream_risk_alerts: 8,
 }
 
 
