@@ -89,6 +89,7 @@ WHOLE_TOPIC = {
     S.stream_malformed_messages: 1,
     S.stream_monitor: 4,
     S.stream_risk_alerts: 8,
+    S.stream_type_window_append: 4,
 }
 
 
