@@ -44,7 +44,8 @@ def archive_messages(messages: DataFrame, root: str, *, trigger: str = "10 minut
 
     def archive(batch: DataFrame, epoch: int) -> None:
         spark = batch.sparkSession
-        texts = batch.select("*", F.explode(F.array(parse_payload(F.col("value").cast("string")))).alias("parsed"))
+        # one file or topic partition may hold most of a batch, which else one task would parse and keep
+        texts = batch.hint("rebalance", "partition", "offset").select("*", F.explode(F.array(parse_payload(F.col("value").cast("string")))).alias("parsed"))
         parsed = texts.select(*batch.columns, payload_object(F.col("parsed")).alias("payload"), epoch_day(F.col("timestamp")).alias(DAY))
         parsed.persist()
         try:
