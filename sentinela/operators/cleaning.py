@@ -146,6 +146,9 @@ def duplicate_rows(raw: DataFrame, columns: list[str] = INCIDENT_COLUMNS, name:
 
     Grouping on all columns treats two nulls as equal; partial aggregation
     collapses copies inside each task before the shuffle, so even one group
-    holding a large share of the rows moves one row per task.
+    holding a large share of the rows moves one row per task. The rows are
+    dealt out evenly before, because a task collects all its different rows
+    in memory and a large file would give it too many.
     """
-    return raw.groupBy(*columns).agg(F.count(F.lit(1)).alias(name)).where(F.col(name) >= 2)
+    even = raw.select(*columns, F.xxhash64(*columns).alias("_row")).hint("rebalance", "_row")
+    return even.groupBy(*columns).agg(F.count(F.lit(1)).alias(name)).where(F.col(name) >= 2)

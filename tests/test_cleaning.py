@@ -84,3 +84,8 @@ def test_duplicate_rows_law(spark):
     assert len(dup) == 1 and dup[0]["COPIAS"] == 2
     counts = Counter(ROWS)
     assert sum(r["COPIAS"] for r in dup) - len(dup) == len(ROWS) - len(counts)
+
+
+def test_duplicate_rows_are_dealt_out_before_any_are_collected(spark):
+    plan = duplicate_rows(_raw(spark))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Aggregate") < plan.index("RebalancePartitions")  # the plan lists the last step first
