@@ -38,6 +38,25 @@ def _beside(df: DataFrame) -> DataFrame:
     return df.withColumn("_cell", F.explode(F.array(*[F.col("_cell") + F.lit(n) for n in _NEIGHBOURS])))
 
 
+def _in_reach(df: DataFrame) -> DataFrame:
+    """Each point once for every cell that may hold a place within its reach, about a third of those that touch its own.
+
+    Such a cell is at most 1 away and is cut by the globe's surface. For a place q
+    within reach of p, both on the globe, p * (q - p) lies between -1/2 and 0, and
+    q is at most half a cell from the cell's middle along each axis.
+    """
+    steps = F.array(*[F.struct(*[F.lit(s).alias(n) for n, s in zip("xyz", step)]) for step in product((-1, 0, 1), repeat=3)])
+    moved = df.withColumn("_step", F.explode(steps))
+    to_middle = {n: F.col(f"_step.{n}") + 0.5 - (F.col(f"_{n}") - F.floor(f"_{n}")) for n in "xyz"}
+    away = sum((F.pow(F.greatest(F.abs(d) - 0.5, F.lit(0.0)), 2) for d in to_middle.values()), F.lit(0.0))
+    rise = sum((F.col(f"_{n}") * d for n, d in to_middle.items()), F.lit(0.0))
+    half = sum((F.abs(f"_{n}") for n in "xyz"), F.lit(0.0)) / 2
+    rounding = 0.01
+    kept = moved.where((away <= 1 + 1e-6) & rise.between(-half - 0.5 - rounding, half + rounding))
+    cell = F.col("_cell") + (F.col("_step.x") * F.lit(_STEP).cast("long") + F.col("_step.y")) * _STEP + F.col("_step.z")
+    return kept.withColumn("_cell", cell).drop("_step")
+
+
 def _near(x: Column, y: Column, z: Column) -> Column:
     """True where the points (``_x``, ``_y``, ``_z``) and (x, y, z) are within reach."""
     return sum(((F.col(f"_{n}") - other) * (F.col(f"_{n}") - other) for n, other in zip("xyz", (x, y, z))), F.lit(0.0)) <= 1
@@ -45,7 +64,7 @@ def _near(x: Column, y: Column, z: Column) -> Column:
 
 def _best_per_cell(candidates: DataFrame, points: DataFrame, key: str) -> DataFrame:
     """The candidate of each cell that has the most weight within reach, ties going to the smallest key."""
-    around = _beside(points.select("_cell", "_weight", *[F.col(f"_{n}").alias(f"_p{n}") for n in "xyz"]))
+    around = _in_reach(points).select("_cell", "_weight", *[F.col(f"_{n}").alias(f"_p{n}") for n in "xyz"])
     reached = candidates.drop("_weight").join(around, "_cell").where(_near(F.col("_px"), F.col("_py"), F.col("_pz")))
     gains = reached.groupBy("_cell", key, "_x", "_y", "_z").agg(F.sum("_weight").alias("_gain"))
     best = F.min(F.struct((-F.col("_gain")).alias("_loss"), key, "_x", "_y", "_z")).alias("_best")
@@ -90,12 +109,12 @@ def choose_sites(
     placed.select(key, "_weight", "_x", "_y", "_z", "_cell").write.parquet(f"{folder}/blocks")
     every = spark.read.parquet(f"{folder}/blocks")
 
-    # positions may be many more than blocks, so the blocks are copied to the touching cells
+    # positions may be many more than blocks, so the blocks are copied to the cells in reach
     watched = on_grid(covered_from.select(latitude, longitude).distinct(), latitude, longitude, reach_m)
     watched = watched.select(F.col("_cell").alias("_c"), *[F.col(f"_{n}").alias(f"_s{n}") for n in "xyz"])
     within = (F.col("_cell") == F.col("_c")) & _near(F.col("_sx"), F.col("_sy"), F.col("_sz"))
     weighted = every.where("_weight > 0")
-    covered = _beside(weighted).join(watched, within, "left_semi").select(key).distinct()
+    covered = _in_reach(weighted.drop("_weight")).join(watched, within, "left_semi").select(key).distinct()
     weighted.join(covered, key, "left_anti").write.parquet(f"{folder}/open")
     still_open = spark.read.parquet(f"{folder}/open")
 

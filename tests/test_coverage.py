@@ -6,6 +6,7 @@ import math
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from sentinela.operators import coverage
 from sentinela.operators.coverage import choose_sites
@@ -93,3 +94,18 @@ def test_plan_for_the_census_equals_trying_every_block(spark, data_root, folder)
     assert [r.HURTOS_NUEVOS for r in got] == pytest.approx([gain for _, gain in expected])
     where = {b[0]: b[1:3] for b in blocks}
     assert all((r.LATITUD, r.LONGITUD) == where[r.MANZANA_ID] for r in got)
+
+
+def test_points_are_copied_only_to_cells_in_reach(spark):
+    random.seed(5)
+    # made-up places, close together in several parts of the globe
+    centres = [(4.6, -74.1), (0.0, 0.0), (89.99, 10.0), (-45.0, 135.0), (35.26, 45.0)]
+    places = [(i, a + random.uniform(-0.01, 0.01), b + random.uniform(-0.01, 0.01)) for i, (a, b) in enumerate(centres * 80)]
+    points = coverage.on_grid(spark.createDataFrame(places, "k int, lat double, lon double"), "lat", "lon", 500.0).cache()
+    other = points.select("_cell", F.col("k").alias("other"), *[F.col(f"_{n}").alias(f"_p{n}") for n in "xyz"])
+    near = coverage._near(*[F.col(f"_p{n}") for n in "xyz"])
+    copies = coverage._in_reach(points)
+    assert copies.count() < 14 * len(places)
+    found = copies.join(other, "_cell").where(near).select("k", "other").collect()
+    every = points.drop("_cell").crossJoin(other).where(near).select("k", "other").collect()
+    assert len(every) > 2 * len(places) and sorted(found) == sorted(every)
