@@ -40,12 +40,16 @@ def theft_sensor_evidence(spark: SparkSession, folder: str) -> DataFrame:
     messages = read_messages(spark, folder)
     first, last = messages.agg(F.min("timestamp"), F.max("timestamp")).first()
     moment = local_moment(F.col("FECHA"), F.col("HORA_HECHO"))
-    thefts = with_place(cleaned_incidents(spark, folder).withColumn("MOMENTO", moment), "DEPARTAMENTO", "MUNICIPIO")
+    thefts = cleaned_incidents(spark, folder).select("DEPARTAMENTO", "MUNICIPIO", moment.alias("MOMENTO"))
     thefts = thefts.where(F.col("MOMENTO").between(F.lit(first), F.lit(last)))
     events = decode_messages(messages).where((F.col("tipo_evento") == THEFT_EVENT) & F.col("sensor_id").isNotNull())
+    # The match reads both sides several times; stored, the few rows that count are cleaned and decoded once.
+    stored = new_folder(spark, "theft_sensor_evidence")
+    thefts.write.parquet(f"{stored}/thefts")
+    events.select("sensor_id", RECORD_TIME, "departamento", "municipio").write.parquet(f"{stored}/events")
     matched = nearest_in_time(
-        thefts.select("DEPARTAMENTO", "MUNICIPIO", "MOMENTO", "_department", "_municipality"),
-        with_place(events, "departamento", "municipio"),
+        with_place(spark.read.parquet(f"{stored}/thefts"), "DEPARTAMENTO", "MUNICIPIO"),
+        with_place(spark.read.parquet(f"{stored}/events"), "departamento", "municipio"),
         keys=["_department", "_municipality"], row_time="MOMENTO", event_time=RECORD_TIME, payload=["sensor_id"],
     )
     gap = F.unix_micros(f"nearest.{RECORD_TIME}") - F.unix_micros("MOMENTO")

@@ -12,7 +12,7 @@ from sentinela.functions import local_hour, local_moment, place_name
 from sentinela.operators.forecast import daily_forecast
 from sentinela.operators.nearest import nearest_in_time
 from sentinela.operators.places import sensor_coverage, standardize_places
-from sentinela.plans.place_reports import incident_forecast
+from sentinela.plans.place_reports import incident_forecast, theft_sensor_evidence
 from tests.helpers import rows, same_multiset
 
 
@@ -121,3 +121,8 @@ def test_forecast_ignores_later_rows_and_follows_weekday_and_trend(spark):
     assert got == pytest.approx(forecast(past + later * 50))
     assert len(got) == 3 * 14 and got["old", first] == 0
     assert 19 < got["a", first] < 23 and 36 < got["a", first + timedelta(5)] < 44
+
+
+def test_evidence_does_not_clean_all_incidents_for_each_side_of_the_match(spark, sf001):
+    evidence = theft_sensor_evidence(spark, sf001)
+    assert evidence.count() > 0 and not [f for f in evidence.inputFiles() if "incident_reports" in f or "sensor_messages" in f]
