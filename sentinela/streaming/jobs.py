@@ -194,12 +194,13 @@ def type_window_with_restart(
     *,
     file_glob: str | None = None,
     stop_after_batches: int = 1,
+    files_per_batch: int = 1,
     name: str = "eventos_por_tipo",
     poll_seconds: float = 0.2,
 ) -> DataFrame:
     """Run the event-type window over message files, stop it mid-stream, restart it.
 
-    The first run reads one file per micro-batch and is stopped once
+    Each micro-batch reads ``files_per_batch`` files. The first run is stopped once
     ``stop_after_batches`` batches are committed; the second run uses the
     same query name and checkpoint and reads to the end. The checkpoint's
     offset and commit logs make the final table count every record once.
@@ -213,7 +214,7 @@ def type_window_with_restart(
         agg = W.type_window(events, watermark=WATERMARK_DELAY)
         return write_snapshot(agg, table, checkpoint, trigger=trigger, name=name)
 
-    first = start("0 seconds", 1)
+    first = start("0 seconds", files_per_batch)
     try:
         while first.isActive:
             done = [p for p in first.recentProgress if p["numInputRows"] > 0]
@@ -227,6 +228,6 @@ def type_window_with_restart(
         first.stop()
     if first.exception() is not None:
         raise first.exception()
-    run_to_end(start(AVAILABLE_NOW, 1))
+    run_to_end(start(AVAILABLE_NOW, files_per_batch))
     events = decode_messages(stream_message_files(spark, folder, file_glob=file_glob))
     return read_snapshot(spark, table, W.type_window(events).schema)
